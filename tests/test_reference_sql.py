@@ -1,0 +1,76 @@
+"""Spark jobs against reference SQL run in DuckDB over the same sf0.01 tables."""
+
+import datetime as dt
+import math
+
+import duckdb
+import pytest
+
+from transitprep.operators import ridership as ops
+from transitprep.plans import ridership as jobs
+from transitprep.plans import ridership_sql as sql
+
+TABLES = ["apc_events"]
+
+CASES = {
+    "trip_load_profile": (jobs.trip_load_profile, sql.TRIP_LOAD_PROFILE_SQL),
+    "daily_route_boardings": (jobs.daily_route_boardings, sql.DAILY_ROUTE_BOARDINGS_SQL),
+    "route_boardings_rolling_7d": (jobs.route_boardings_rolling_7d, sql.ROUTE_BOARDINGS_ROLLING_7D_SQL),
+    "top_routes_by_boardings": (jobs.top_routes_by_boardings, sql.TOP_ROUTES_BY_BOARDINGS_SQL),
+    "stop_boardings_rank": (jobs.stop_boardings_rank, sql.STOP_BOARDINGS_RANK_SQL),
+    "hourly_boardings_profile": (jobs.hourly_boardings_profile, sql.HOURLY_BOARDINGS_PROFILE_SQL),
+    "boardings_rollup": (jobs.boardings_rollup, sql.BOARDINGS_ROLLUP_SQL),
+    "boardings_anomalies": (jobs.boardings_anomalies, sql.BOARDINGS_ANOMALIES_SQL),
+    "ridership_duplicates": (jobs.ridership_duplicates, sql.RIDERSHIP_DUPLICATES_SQL),
+    "late_ridership_rows": (jobs.late_ridership_rows, sql.LATE_RIDERSHIP_ROWS_SQL),
+    "disrupted_trip_share": (jobs.disrupted_trip_share, sql.DISRUPTED_TRIP_SHARE_SQL),
+}
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return None if math.isnan(v) else round(v, 6)
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return v
+
+
+def _rows(rows):
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
+
+
+@pytest.fixture(scope="module")
+def con(data_root):
+    c = duckdb.connect()
+    c.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        c.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_root}/sf0.01/{t}.parquet')")
+    return c
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_reference_sql(spark, con, data_root, name):
+    job, text = CASES[name]
+    df = job(spark, f"{data_root}/sf0.01")
+    cols = df.columns
+    got = _rows(df.collect())
+    want = _rows(con.execute(f"SELECT {', '.join(cols)} FROM ({text})").fetchall())
+    assert len(got) == len(want)
+    assert got == want
+
+
+def test_clean_ridership_matches_reference_sql(spark, con, data_root):
+    df = ops.complete_trips(jobs.apc(spark, f"{data_root}/sf0.01"))
+    got = _rows(df.select("agency", "transit_date", "trip_id", "stop_sequence", "ons", "ingested_at").collect())
+    want = _rows(con.execute(
+        f"SELECT agency, transit_date, trip_id, stop_sequence, ons, ingested_at FROM ({sql.CLEAN_RIDERSHIP_SQL})"
+    ).fetchall())
+    assert got == want
+
+
+def test_validation_matches_reference_sql(spark, con, data_root):
+    passed, failed = ops.validate(jobs.apc(spark, f"{data_root}/sf0.01"))
+    got = _rows(failed.select("agency", "transit_date", "trip_id", "stop_sequence", "problems").collect())
+    want = _rows(con.execute(sql.VALIDATE_APC_ROWS_SQL).fetchall())
+    assert got == want
+    assert passed.count() + failed.count() == jobs.apc(spark, f"{data_root}/sf0.01").count()

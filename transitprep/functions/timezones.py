@@ -9,12 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def utc_wall_clock(epoch_seconds: Column | str) -> Column:
     """UTC wall-clock time of an epoch instant."""
-    return F.timestamp_add("SECOND", F.col(epoch_seconds) if isinstance(epoch_seconds, str) else epoch_seconds, _EPOCH)
+    return F.timestamp_add("SECOND", F.col(epoch_seconds) if isinstance(epoch_seconds, str) else epoch_seconds, _epoch())
 
 
 def local_wall_clock(epoch_seconds: Column | str, zone: Column | str) -> Column:
@@ -36,4 +38,4 @@ def local_to_epoch(local: Column | str, zone: Column | str) -> Column:
     """
     z = F.col(zone) if isinstance(zone, str) else zone
     loc = F.col(local) if isinstance(local, str) else local
-    return F.timestamp_diff("SECOND", _EPOCH, F.convert_timezone(z, F.lit("UTC"), loc))
+    return F.timestamp_diff("SECOND", _epoch(), F.convert_timezone(z, F.lit("UTC"), loc))

@@ -176,18 +176,20 @@ def disruption_shares(apc: DataFrame) -> DataFrame:
             .withColumn("kept_share", F.col("kept_trips") / F.col("trips")))
 
 
-CHECKS = (
-    ("negative_load", F.col("load") < 0),
-    ("missing_counts", F.col("ons").isNull() | F.col("offs").isNull()),
-    ("missing_time", F.col("arrival_time").isNull()),
-    ("departs_before_arrival", F.col("departure_time") < F.col("arrival_time")),
-    ("null_overload", F.col("overload_id").isNull()),
-)
+def checks() -> list[tuple[str, Column]]:
+    """Validation checks in reporting order: name and the condition that fails it."""
+    return [
+        ("negative_load", F.col("load") < 0),
+        ("missing_counts", F.col("ons").isNull() | F.col("offs").isNull()),
+        ("missing_time", F.col("arrival_time").isNull()),
+        ("departs_before_arrival", F.col("departure_time") < F.col("arrival_time")),
+        ("null_overload", F.col("overload_id").isNull()),
+    ]
 
 
 def validate(apc: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split records into (passed, quarantined); quarantined rows keep every column plus ``problems``."""
-    problems = F.concat_ws(",", *[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in CHECKS])
+    problems = F.concat_ws(",", *[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in checks()])
     tagged = apc.withColumn("problems", problems)
     failed = tagged.where(F.col("problems") != "")
     passed = tagged.where(F.col("problems") == "").drop("problems")

@@ -147,7 +147,7 @@ def validate_apc_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("agency", "transit_date", "trip_id", "stop_sequence", "problems")
 
 
-def approx_distinct_trips(spark: SparkSession, data_dir: str, rsd: float = 0.005) -> DataFrame:
+def approx_distinct_trips(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimates of distinct trips and vehicles per agency and month."""
     return (apc(spark, data_dir)
             .groupBy("agency", F.trunc("transit_date", "MM").alias("month"))
