@@ -37,8 +37,15 @@ def complete_trips(apc: DataFrame) -> DataFrame:
 
 
 def write_partitioned(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Store by year, month, day and route; overwrite replaces only the partitions present in ``df``."""
-    (df.repartition(*PARTITION_COLUMNS)
+    """Store by year, month, day and route; overwrite replaces only the partitions present in ``df``.
+
+    Rows are hash-partitioned on the partition columns so each day and route is
+    written by one task as one file.  The task count is fixed to the session's
+    shuffle partitions: letting adaptive execution coalesce the shuffle would
+    funnel every output file through a single writer.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (df.repartition(n, *PARTITION_COLUMNS)
      .write.mode(mode).option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITION_COLUMNS).parquet(path))
 
