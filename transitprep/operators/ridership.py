@@ -36,8 +36,11 @@ def complete_trips(apc: DataFrame) -> DataFrame:
             .withColumn("day", F.dayofmonth("transit_date")))
 
 
-def write_partitioned(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Store by year, month, day and route; overwrite replaces only the partitions present in ``df``.
+def write_partitioned(df: DataFrame, path: str, mode: str = "overwrite", only_present: bool = True) -> None:
+    """Store by year, month, day and route.
+
+    With ``only_present`` an overwrite replaces just the partitions present in
+    ``df`` and keeps the others; without it the whole data set is replaced.
 
     Rows are hash-partitioned on the partition columns so each day and route is
     written by one task as one file.  The task count is fixed to the session's
@@ -46,7 +49,7 @@ def write_partitioned(df: DataFrame, path: str, mode: str = "overwrite") -> None
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (df.repartition(n, *PARTITION_COLUMNS)
-     .write.mode(mode).option("partitionOverwriteMode", "dynamic")
+     .write.mode(mode).option("partitionOverwriteMode", "dynamic" if only_present else "static")
      .partitionBy(*PARTITION_COLUMNS).parquet(path))
 
 
