@@ -87,3 +87,15 @@ def test_sample_keeps_whole_trips_reproducibly(spark, data_root):
     hot_total = trips.where(F.col("agency") == hot).count()
     hot_kept = kept.where(F.col("agency") == hot).count()
     assert abs(hot_kept / max(k, 1) - hot_total / total) * k <= 4 * math.sqrt(total * 0.01 * 0.99)
+
+
+def test_full_rewrite_replaces_earlier_partitions(spark, scratch):
+    first = ops.complete_trips(spark.createDataFrame([_row(1, 1, 0, False)], SCHEMA))
+    later = list(_row(2, 1, 0, False))
+    later[0] = dt.date(2023, 9, 14)
+    second = ops.complete_trips(spark.createDataFrame([tuple(later)], SCHEMA))
+    ops.write_partitioned(first, f"{scratch}/r")
+    ops.write_partitioned(second, f"{scratch}/r", only_present=False)
+    assert [r.trip_id for r in ops.read_partitioned(spark, f"{scratch}/r").collect()] == [2]
+    ops.write_partitioned(first, f"{scratch}/r")
+    assert sorted(r.trip_id for r in ops.read_partitioned(spark, f"{scratch}/r").collect()) == [1, 2]

@@ -26,8 +26,8 @@ def clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_clean_ridership(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
-    """Clean the counts and store them by year, month, day and route; returns the stored table."""
-    ops.write_partitioned(clean(spark, data_dir), path)
+    """Clean the counts and store them by year, month, day and route, replacing the stored data set."""
+    ops.write_partitioned(clean(spark, data_dir), path, only_present=False)
     return ops.read_partitioned(spark, path)
 
 
@@ -40,7 +40,7 @@ def ridership_slice(spark: SparkSession, data_dir: str, year: int = 2023, month:
                     route_id: int = 18) -> DataFrame:
     """One day and route of the stored clean ridership; only that partition is read."""
     path = f"{output_dir(spark, 'ridership_slice')}/ridership"
-    ops.write_partitioned(clean(spark, data_dir), path)
+    ops.write_partitioned(clean(spark, data_dir), path, only_present=False)
     sliced = ops.read_partitioned(spark, path, year=year, month=month, day=day, route_id=route_id)
     return sliced.select(*ops.APC_COLUMNS, "year", "month", "day")
 
@@ -60,7 +60,7 @@ def ridership_with_feed_version(spark: SparkSession, data_dir: str) -> DataFrame
     path = f"{output_dir(spark, 'ridership_with_feed_version')}/labelled"
     stored = labelled.withColumn("year", F.year("transit_date")).withColumn("month", F.month("transit_date")) \
         .withColumn("day", F.dayofmonth("transit_date"))
-    ops.write_partitioned(stored, path)
+    ops.write_partitioned(stored, path, only_present=False)
     return ops.read_partitioned(spark, path).select(*LABELLED_COLUMNS)
 
 
