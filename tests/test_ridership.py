@@ -43,8 +43,9 @@ def test_partitioned_store_and_slice(spark, scratch):
     assert "PartitionFilters" in plan and "route_id" in plan
 
 
-def test_approx_distinct_within_bounds(spark, data_root):
-    d = f"{data_root}/sf0.01"
+@pytest.mark.parametrize("sf", ["sf0.01", "sf0.1"])
+def test_approx_distinct_within_bounds(spark, data_root, sf):
+    d = f"{data_root}/{sf}"
     approx = {(r.agency, r.month): (r.trips, r.vehicles) for r in jobs.approx_distinct_trips(spark, d).collect()}
     exact = (jobs.apc(spark, d).groupBy("agency", F.trunc("transit_date", "MM").alias("month"))
              .agg(F.count_distinct("transit_date", "trip_id").alias("t"), F.count_distinct("vehicle_id").alias("v")))

@@ -147,12 +147,21 @@ def validate_apc_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("agency", "transit_date", "trip_id", "stop_sequence", "problems")
 
 
-def approx_distinct_trips(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates of distinct trips and vehicles per agency and month."""
+def approx_distinct_trips(spark: SparkSession, data_dir: str, lg_config_k: int = 16) -> DataFrame:
+    """HyperLogLog sketch estimates of distinct trips and vehicles per agency and month.
+
+    DataSketches HLL keeps an exact coupon list while a group is small and
+    switches to 2^k registers (relative standard error about 1.04 / 2^(k/2),
+    0.4% for k = 16) only when it grows, so partial aggregates stay small for
+    the many small (agency, month) groups a task sees.  A trip is hashed to one
+    64-bit key before sketching.
+    """
+    trip_key = F.xxhash64("transit_date", "trip_id")
     return (apc(spark, data_dir)
             .groupBy("agency", F.trunc("transit_date", "MM").alias("month"))
-            .agg(F.approx_count_distinct(F.struct("transit_date", "trip_id"), rsd).alias("trips"),
-                 F.approx_count_distinct("vehicle_id", rsd).alias("vehicles")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(trip_key, lg_config_k)).alias("trips"),
+                 F.hll_sketch_estimate(F.hll_sketch_agg(F.col("vehicle_id").cast("long"), lg_config_k))
+                 .alias("vehicles")))
 
 
 def approx_boardings_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
