@@ -23,11 +23,15 @@ APC_COLUMNS = ["transit_date", "agency", "route_id", "trip_id", "direction_id",
 def complete_trips(apc: DataFrame) -> DataFrame:
     """Normal records of trips with no disruption, each distinct record once, with partition columns.
 
-    The disruption test is a window over the trip; the de-duplication after it
-    reuses the trip partitioning, so the whole step costs one shuffle.
+    Rows are hash-partitioned once on (agency, transit_date).  That layout
+    satisfies the trip window, the de-duplication and every later grouping by
+    trip, by day or by day and route (and a join on agency and day), so the
+    cleaning and the summaries built on it share one shuffle.  A busy agency is
+    still spread over all its service days.
     """
     trip = Window.partitionBy(*TRIP)
-    normal = apc.select(*APC_COLUMNS).where(F.col("overload_id") == 0)
+    normal = (apc.select(*APC_COLUMNS).where(F.col("overload_id") == 0)
+              .repartition("agency", "transit_date"))
     flagged = normal.withColumn("_trip_disrupted", F.bool_or(F.coalesce("disrupted", F.lit(False))).over(trip))
     return (flagged.where(~F.col("_trip_disrupted")).drop("_trip_disrupted")
             .dropDuplicates()
