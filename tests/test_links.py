@@ -19,6 +19,7 @@ PAGE = (
     '<a href="#">4 October 2023</a>'
     '<a name="top">5 October 2023</a>'
     '<a href="/p/x/1/20231006">Oct 6, 2023 &amp; more</a>'
+    '<a class href="/p/x/1/20231005">5 October 2023</a>'
     '</td></tr></table><div><a href="/p/x/1/20231007"> 2023-10-07 </a></div></div>'
     '<div class="row"><a href="/p/x/1/20231008">8 October 2023</a></div></div></body></html>'
 )
@@ -30,11 +31,12 @@ def test_anchor_positions_and_text(spark):
     pages = spark.createDataFrame([(1, PAGE), (2, "<div class='col'></div>")], "page_id long, html string")
     rows = extract_anchors(pages).collect()
     anchors = [(r.pos, r.href, r["class"], r.text) for r in rows if r.page_id == 1]
-    assert len(anchors) == 11
+    assert len(anchors) == 12
     assert anchors[3] == (3, "/p/x/1/20231002", "btn", "2 October 2023")
     assert anchors[8] == (8, None, None, "5 October 2023")
     assert anchors[9][3] == "Oct 6, 2023 & more"
-    assert anchors[10] == (10, "/p/x/1/20231007", None, " 2023-10-07 ")
+    assert anchors[10] == (10, "/p/x/1/20231005", "", "5 October 2023")
+    assert anchors[11] == (11, "/p/x/1/20231007", None, " 2023-10-07 ")
     assert [(r.has_container, r.pos) for r in rows if r.page_id == 2] == [(False, None)]
 
 

@@ -28,6 +28,14 @@ ANCHOR_SCHEMA = T.StructType([
 ])
 
 
+def _attr(attrs, name):
+    """Value of the first ``name`` attribute; a valueless attribute is the empty string, an absent one None."""
+    for key, value in attrs:
+        if key == name:
+            return "" if value is None else value
+    return None
+
+
 class _ContainerAnchors(HTMLParser):
     """Collects the anchors inside the first ``div`` whose class list contains ``container_class``."""
 
@@ -45,16 +53,14 @@ class _ContainerAnchors(HTMLParser):
             return
         if not self.found:
             if tag == "div":
-                cls = next((v for k, v in attrs if k == "class"), None)
+                cls = _attr(attrs, "class")
                 if cls is not None and self.container_class in cls.split():
                     self.found, self.depth = True, 1
             return
         if tag == "div":
             self.depth += 1
         elif tag == "a":
-            href = next((v for k, v in attrs if k == "href"), None)
-            cls = next((v for k, v in attrs if k == "class"), None)
-            self.anchors.append([href, cls, []])
+            self.anchors.append([_attr(attrs, "href"), _attr(attrs, "class"), []])
             self.open_anchor = True
 
     def handle_endtag(self, tag):
