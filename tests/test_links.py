@@ -46,7 +46,10 @@ def test_collect_and_name_links(spark):
     sources = spark.createDataFrame([("x", BASE, "/p/x/1")], "company string, base_url string, listing_path string")
     links = ops.page_links(extract_anchors(pages), pages)
     got = {(r.link_date, r.url) for r in ops.collect_links(sources, links, "2023-10-01", "2023-10-31").collect()}
-    day = lambda n: dt.date(2023, 10, n)
+
+    def day(n):
+        return dt.date(2023, 10, n)
+
     assert got == {(day(1), f"{BASE}/p/x/1/20231001"), (day(31), f"{BASE}/p/x/1/latest"), (day(4), f"{BASE}#"),
                    (day(7), f"{BASE}/p/x/1/20231007"), (day(9), f"{BASE}/p/x/1/20231009")}
     named = {(r.name, r.url) for r in ops.name_links(ops.collect_links(sources, links, "2023-10-01"), sources).collect()}
