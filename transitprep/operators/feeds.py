@@ -242,17 +242,25 @@ def version_churn(catalog: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- date lookup
 
-def version_by_day(windows: DataFrame, start: str, end: str) -> DataFrame:
+def version_by_day(windows: DataFrame, start: str, end: str, bounds: DataFrame | None = None) -> DataFrame:
     """The version in force on each (series, day): among windows covering the day, latest start, then greatest file.
 
     ``windows`` has series_id, gtfs_file, begin_date, end_date and the window
     bounds ``start`` and ``end``.  Inverted windows never match.  The result has
     one row per series and covered day, which is bounded by agencies x calendar
-    days however large the facts to label are.
+    days however large the facts to label are.  ``bounds`` (series_id, lo, hi),
+    when given, limits the days to those that can occur in the facts, so a
+    version declared to run for decades does not expand into decades of rows;
+    the choice on each remaining day is unchanged.
     """
-    days = (windows.where(F.col(start) <= F.col(end))
+    lo, hi = F.col(start), F.col(end)
+    if bounds is not None:
+        windows = windows.join(bounds.select("series_id", F.col("lo").alias("_lo"), F.col("hi").alias("_hi")),
+                               "series_id")
+        lo, hi = F.greatest(lo, F.col("_lo")), F.least(hi, F.col("_hi"))
+    days = (windows.where(F.col(start) <= F.col(end)).where(lo <= hi)
             .select("series_id",
-                    F.explode(F.sequence(F.col(start), F.col(end))).alias("day"),
+                    F.explode(F.sequence(lo, hi)).alias("day"),
                     F.struct(F.col(start).alias("s"), F.col("gtfs_file").alias("f"),
                              F.col("begin_date").alias("b"), F.col("end_date").alias("e")).alias("v")))
     return (days.groupBy("series_id", "day").agg(F.max("v").alias("v"))
@@ -276,12 +284,18 @@ def attach_version(facts: DataFrame, by_day: DataFrame, series_col: str = "agenc
     return joined.withColumn("in_service_span", in_span).drop("_sid", "_day", "span_begin", "span_end")
 
 
-def oldest_first_days(resolved_oldest: DataFrame) -> DataFrame:
-    return version_by_day(resolved_oldest, "real_begin_date", "real_end_date")
+def oldest_first_days(resolved_oldest: DataFrame, bounds: DataFrame | None = None) -> DataFrame:
+    return version_by_day(resolved_oldest, "real_begin_date", "real_end_date", bounds)
 
 
-def newest_first_days(resolved_newest: DataFrame) -> DataFrame:
-    return version_by_day(resolved_newest, "begin_date", "real_end_date")
+def newest_first_days(resolved_newest: DataFrame, bounds: DataFrame | None = None) -> DataFrame:
+    return version_by_day(resolved_newest, "begin_date", "real_end_date", bounds)
+
+
+def date_bounds(facts: DataFrame, series_col: str = "agency", date_col: str = "transit_date") -> DataFrame:
+    """(series_id, lo, hi): the first and last date of each series' facts."""
+    return facts.groupBy(F.col(series_col).alias("series_id")).agg(F.min(date_col).alias("lo"),
+                                                                  F.max(date_col).alias("hi"))
 
 
 def resolution_disagreement(old_days: DataFrame, new_days: DataFrame) -> DataFrame:

@@ -46,11 +46,17 @@ def ridership_slice(spark: SparkSession, data_dir: str, year: int = 2023, month:
 
 
 def with_feed_version(spark: SparkSession, data_dir: str, rule: str = "oldest") -> DataFrame:
+    """Clean ridership labelled with the version in force under ``rule`` ('oldest' or 'newest').
+
+    Version days are limited to each agency's service-day range, read from two
+    columns of the raw table.
+    """
     cleaned = clean(spark, data_dir)
+    bounds = feed_ops.date_bounds(apc(spark, data_dir))
     if rule == "oldest":
-        by_day = feed_ops.oldest_first_days(feed_plans.resolved_oldest(spark, data_dir))
+        by_day = feed_ops.oldest_first_days(feed_plans.resolved_oldest(spark, data_dir), bounds)
     else:
-        by_day = feed_ops.newest_first_days(feed_plans.resolved_newest(spark, data_dir))
+        by_day = feed_ops.newest_first_days(feed_plans.resolved_newest(spark, data_dir), bounds)
     return feed_ops.attach_version(cleaned, by_day)
 
 

@@ -24,7 +24,8 @@ def agency_ridership_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     summary = feed_plans.service_summary(spark, data_dir).persist()
     cat = feed_ops.catalog_from_summary(summary)
     resolved = feed_ops.oldest_first_resolved(feed_ops.oldest_first_raw(cat))
-    labelled = feed_ops.attach_version(clean.select("agency", "transit_date"), feed_ops.oldest_first_days(resolved))
+    labelled = feed_ops.attach_version(clean.select("agency", "transit_date"),
+                                       feed_ops.oldest_first_days(resolved, feed_ops.date_bounds(apc)))
     uncovered = (labelled.groupBy("agency", "transit_date")
                  .agg(F.count_if(F.col("gtfs_file").isNotNull()).alias("_matched"))
                  .where(F.col("_matched") == 0)
