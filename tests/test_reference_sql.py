@@ -9,8 +9,10 @@ import pytest
 from transitprep.operators import ridership as ops
 from transitprep.plans import ridership as jobs
 from transitprep.plans import ridership_sql as sql
+from transitprep.plans import weather as weather_jobs
+from transitprep.plans import weather_sql
 
-TABLES = ["apc_events"]
+TABLES = ["apc_events", "weather_requests", "weather_responses"]
 
 CASES = {
     "trip_load_profile": (jobs.trip_load_profile, sql.TRIP_LOAD_PROFILE_SQL),
@@ -24,6 +26,10 @@ CASES = {
     "ridership_duplicates": (jobs.ridership_duplicates, sql.RIDERSHIP_DUPLICATES_SQL),
     "late_ridership_rows": (jobs.late_ridership_rows, sql.LATE_RIDERSHIP_ROWS_SQL),
     "disrupted_trip_share": (jobs.disrupted_trip_share, sql.DISRUPTED_TRIP_SHARE_SQL),
+    "plan_weather_backfill": (weather_jobs.plan_weather_backfill, weather_sql.PLAN_WEATHER_BACKFILL_SQL),
+    "weather_request_rejects": (weather_jobs.weather_request_rejects, weather_sql.WEATHER_REQUEST_REJECTS_SQL),
+    "pending_weather_fetches": (weather_jobs.pending_weather_fetches, weather_sql.PENDING_WEATHER_FETCHES_SQL),
+    "parse_observations": (weather_jobs.parse_observations, weather_sql.PARSE_OBSERVATIONS_SQL),
 }
 
 
@@ -39,15 +45,19 @@ def _rows(rows):
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
 
 
-@pytest.fixture(scope="module")
-def con(data_root):
+def _connect(folder):
     c = duckdb.connect()
     c.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        c.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_root}/sf0.01/{t}.parquet')")
+        c.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return c
 
 
+@pytest.fixture(scope="module")
+def con(data_root):
+    return _connect(f"{data_root}/sf0.01")
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_job_matches_reference_sql(spark, con, data_root, name):
     job, text = CASES[name]
@@ -74,3 +84,13 @@ def test_validation_matches_reference_sql(spark, con, data_root):
     want = _rows(con.execute(sql.VALIDATE_APC_ROWS_SQL).fetchall())
     assert got == want
     assert passed.count() + failed.count() == jobs.apc(spark, f"{data_root}/sf0.01").count()
+
+
+@pytest.mark.parametrize("name", ["plan_weather_backfill", "weather_request_rejects", "pending_weather_fetches",
+                                  "parse_observations"])
+def test_weather_jobs_match_reference_sql_on_sf01(spark, data_root, name):
+    job, text = CASES[name]
+    df = job(spark, f"{data_root}/sf0.1")
+    got = _rows(df.collect())
+    want = _rows(_connect(f"{data_root}/sf0.1").execute(f"SELECT {', '.join(df.columns)} FROM ({text})").fetchall())
+    assert got == want
