@@ -30,6 +30,7 @@ CASES = {
     "weather_request_rejects": (weather_jobs.weather_request_rejects, weather_sql.WEATHER_REQUEST_REJECTS_SQL),
     "pending_weather_fetches": (weather_jobs.pending_weather_fetches, weather_sql.PENDING_WEATHER_FETCHES_SQL),
     "parse_observations": (weather_jobs.parse_observations, weather_sql.PARSE_OBSERVATIONS_SQL),
+    "weather_history": (weather_jobs.weather_history, weather_sql.WEATHER_HISTORY_SQL),
 }
 
 
@@ -87,7 +88,7 @@ def test_validation_matches_reference_sql(spark, con, data_root):
 
 
 @pytest.mark.parametrize("name", ["plan_weather_backfill", "weather_request_rejects", "pending_weather_fetches",
-                                  "parse_observations"])
+                                  "parse_observations", "weather_history"])
 def test_weather_jobs_match_reference_sql_on_sf01(spark, data_root, name):
     job, text = CASES[name]
     df = job(spark, f"{data_root}/sf0.1")

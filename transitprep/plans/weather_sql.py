@@ -12,7 +12,7 @@ valid AS (
   WHERE timezone IS NOT NULL AND regexp_full_match(start_date, '[0-9]{8}') AND regexp_full_match(end_date, '[0-9]{8}')
     AND try_strptime(start_date, '%Y%m%d') IS NOT NULL AND try_strptime(end_date, '%Y%m%d') IS NOT NULL),
 months AS (
-  SELECT request_id, weather_station, country_code, number, CAST(m AS DATE) AS m, e
+  SELECT request_id, weather_station, country_code, number, timezone, CAST(m AS DATE) AS m, e
   FROM (SELECT *, unnest(generate_series(date_trunc('month', s), date_trunc('month', e), INTERVAL 1 MONTH)) AS m
         FROM valid WHERE s <= e)
   WHERE last_day(CAST(m AS DATE)) <= e)
@@ -79,3 +79,34 @@ SELECT location_id, month_start, pos, response_id, o.obs_name, o.valid_time_gmt,
        o.wdir_cardinal, o.wspd, o.gust, o.pressure, o.precip_total, o.wx_phrase
 FROM rows
 """
+
+WEATHER_HISTORY_SQL = f"""
+WITH {_VALID_MONTHS}, {_USABLE},
+chosen AS (
+  SELECT * FROM usable
+  QUALIFY row_number() OVER (PARTITION BY location_id, start_date, end_date
+                             ORDER BY fetched_at DESC, response_id DESC) = 1),
+typed AS (
+  SELECT location_id, start_date, end_date,
+         json_transform(body, '{{"observations": [{{"obs_name": "VARCHAR", "valid_time_gmt": "BIGINT",
+           "temp": "DOUBLE", "dewPt": "DOUBLE", "rh": "DOUBLE", "wdir_cardinal": "VARCHAR", "wspd": "DOUBLE",
+           "gust": "DOUBLE", "pressure": "DOUBLE", "precip_total": "DOUBLE", "wx_phrase": "VARCHAR"}}]}}')
+           .observations AS obs
+  FROM chosen),
+joined AS (
+  SELECT m.request_id, m.weather_station, m.timezone, m.m, t.obs
+  FROM months m JOIN typed t
+    ON t.location_id = upper(m.weather_station) || ':' || CAST(m.number AS VARCHAR) || ':' || m.country_code
+   AND t.start_date = strftime(m.m, '%Y%m%d') AND t.end_date = strftime(last_day(m.m), '%Y%m%d')),
+rows AS (
+  SELECT request_id, weather_station, timezone, m, unnest(obs) AS o, generate_subscripts(obs, 1) - 1 AS pos
+  FROM joined)
+SELECT request_id,
+       CAST(row_number() OVER (PARTITION BY request_id ORDER BY m, o.valid_time_gmt, pos) AS INTEGER) AS seq,
+       weather_station, o.valid_time_gmt,
+       timezone(timezone, to_timestamp(o.valid_time_gmt)) AS "Time",
+       CAST(epoch(timezone(timezone, to_timestamp(o.valid_time_gmt))) - o.valid_time_gmt AS INTEGER) AS utc_offset_s,
+       o.temp AS tempf, o.dewPt, o.rh, o.wdir_cardinal, o.wspd, coalesce(o.gust, 0.0) AS gust, o.pressure,
+       coalesce(o.precip_total, 0.0) AS precip, o.wx_phrase
+FROM rows
+"""
