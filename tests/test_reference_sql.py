@@ -31,6 +31,9 @@ CASES = {
     "pending_weather_fetches": (weather_jobs.pending_weather_fetches, weather_sql.PENDING_WEATHER_FETCHES_SQL),
     "parse_observations": (weather_jobs.parse_observations, weather_sql.PARSE_OBSERVATIONS_SQL),
     "weather_history": (weather_jobs.weather_history, weather_sql.WEATHER_HISTORY_SQL),
+    "weather_daily_summary": (weather_jobs.weather_daily_summary, weather_sql.WEATHER_DAILY_SUMMARY_SQL),
+    "weather_hourly": (weather_jobs.weather_hourly, weather_sql.WEATHER_HOURLY_SQL),
+    "weather_coverage": (weather_jobs.weather_coverage, weather_sql.WEATHER_COVERAGE_SQL),
 }
 
 
@@ -88,7 +91,8 @@ def test_validation_matches_reference_sql(spark, con, data_root):
 
 
 @pytest.mark.parametrize("name", ["plan_weather_backfill", "weather_request_rejects", "pending_weather_fetches",
-                                  "parse_observations", "weather_history"])
+                                  "parse_observations", "weather_history", "weather_daily_summary",
+                                  "weather_hourly", "weather_coverage"])
 def test_weather_jobs_match_reference_sql_on_sf01(spark, data_root, name):
     job, text = CASES[name]
     df = job(spark, f"{data_root}/sf0.1")

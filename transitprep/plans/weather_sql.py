@@ -110,3 +110,60 @@ SELECT request_id,
        coalesce(o.precip_total, 0.0) AS precip, o.wx_phrase
 FROM rows
 """
+
+_HISTORY = f"history AS ({WEATHER_HISTORY_SQL})"
+
+WEATHER_DAILY_SUMMARY_SQL = f"""
+WITH {_HISTORY},
+day AS (SELECT *, CAST("Time" AS DATE) AS local_date FROM history),
+stats AS (
+  SELECT request_id, local_date, count(*) AS reports, min(tempf) AS min_tempf, max(tempf) AS max_tempf,
+         avg(wspd) AS mean_wspd, count(*) FILTER (WHERE precip > 0) AS wet_reports
+  FROM day GROUP BY request_id, local_date),
+phrases AS (
+  SELECT request_id, local_date, wx_phrase, count(*) AS n FROM day WHERE wx_phrase IS NOT NULL GROUP BY ALL),
+top AS (
+  SELECT request_id, local_date, wx_phrase AS top_phrase FROM phrases
+  QUALIFY row_number() OVER (PARTITION BY request_id, local_date ORDER BY n DESC, wx_phrase COLLATE "C") = 1)
+SELECT s.*, t.top_phrase FROM stats s LEFT JOIN top t USING (request_id, local_date)
+"""
+
+WEATHER_HOURLY_SQL = f"""
+WITH {_HISTORY},
+tz AS (SELECT request_id, timezone FROM weather_requests),
+h AS (SELECT *, (valid_time_gmt // 3600) * 3600 AS hour_gmt FROM history),
+last AS (
+  SELECT request_id, hour_gmt, tempf, precip, wspd, wx_phrase FROM h
+  QUALIFY row_number() OVER (PARTITION BY request_id, hour_gmt ORDER BY valid_time_gmt DESC, seq DESC) = 1),
+span AS (SELECT request_id, min(hour_gmt) AS lo, max(hour_gmt) AS hi FROM h GROUP BY request_id),
+hours AS (SELECT request_id, unnest(range(lo, hi + 3600, 3600)) AS hour_gmt FROM span)
+SELECT hours.request_id, hours.hour_gmt, timezone(tz.timezone, to_timestamp(hours.hour_gmt)) AS "Time",
+       last.tempf, last.precip, last.wspd, last.wx_phrase, last.hour_gmt IS NOT NULL AS observed
+FROM hours JOIN tz USING (request_id) LEFT JOIN last USING (request_id, hour_gmt)
+"""
+
+WEATHER_COVERAGE_SQL = f"""
+WITH {_VALID_MONTHS}, {_USABLE},
+chosen AS (
+  SELECT * FROM usable
+  QUALIFY row_number() OVER (PARTITION BY location_id, start_date, end_date
+                             ORDER BY fetched_at DESC, response_id DESC) = 1),
+typed AS (
+  SELECT location_id, start_date, end_date,
+         json_transform(body, '{{"observations": [{{"valid_time_gmt": "BIGINT"}}]}}').observations AS obs
+  FROM chosen),
+joined AS (
+  SELECT m.request_id, m.m, t.obs
+  FROM months m JOIN typed t
+    ON t.location_id = upper(m.weather_station) || ':' || CAST(m.number AS VARCHAR) || ':' || m.country_code
+   AND t.start_date = strftime(m.m, '%Y%m%d') AND t.end_date = strftime(last_day(m.m), '%Y%m%d')),
+per AS (
+  SELECT request_id, m, count(*) AS reports,
+         count(DISTINCT CASE WHEN o.valid_time_gmt >= epoch(m) AND o.valid_time_gmt < epoch(m + INTERVAL 1 MONTH)
+                             THEN o.valid_time_gmt // 3600 END) AS hours_covered
+  FROM (SELECT request_id, m, unnest(obs) AS o FROM joined) GROUP BY request_id, m)
+SELECT months.request_id, strftime(months.m, '%Y%m%d') AS start_date, per.reports IS NOT NULL AS has_response,
+       coalesce(per.reports, 0) AS reports, coalesce(per.hours_covered, 0) AS hours_covered,
+       CAST(day(last_day(months.m)) * 24 AS INTEGER) AS hours_in_month
+FROM months LEFT JOIN per USING (request_id, m)
+"""
