@@ -25,9 +25,14 @@ def version_name_date(name: Column | str) -> Column:
     return F.when(stem.rlike(r"^[0-9]{8}(-[0-9]+)*$"), compact_date(F.substring(stem, 1, 8)))
 
 
+def strip_space(col: Column | str) -> Column:
+    """Remove leading and trailing white space of every kind (``trim`` only removes blanks)."""
+    return F.regexp_replace(F.col(col) if isinstance(col, str) else col, r"^\s+|\s+$", "")
+
+
 def link_date(text: Column | str, formats=LINK_DATE_FORMATS) -> Column:
-    """First of ``formats`` that parses the trimmed text; NULL when none does."""
-    c = F.trim(F.col(text) if isinstance(text, str) else text)
+    """First of ``formats`` that parses the text stripped of surrounding white space; NULL when none does."""
+    c = strip_space(text)
     parsed = [F.try_to_date(c, fmt) for fmt in formats if fmt != COMPACT_DATE]
     if COMPACT_DATE in formats:
         parsed.append(compact_date(c))

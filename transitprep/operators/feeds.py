@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from transitprep.functions.dates import compact_date, version_name_date
+from transitprep.functions.dates import compact_date, strip_space, version_name_date
 from transitprep.sources.archives import ARCHIVE, MEMBER, ROW
 
 CALENDAR = "calendar.txt"
@@ -316,7 +316,7 @@ def route_changes(resolved_oldest: DataFrame, routes: DataFrame) -> DataFrame:
     ordered = resolved_oldest.withColumn("gtfs_file_date", version_name_date("gtfs_file"))
     pairs = (ordered.withColumn("prev_file", F.lag("gtfs_file").over(w))
              .where(F.col("prev_file").isNotNull()).select("series_id", "gtfs_file", "prev_file"))
-    route_set = routes.select("series_id", "gtfs_file", F.trim("route_id").alias("route_id")).distinct()
+    route_set = routes.select("series_id", "gtfs_file", strip_space("route_id").alias("route_id")).distinct()
     cur = pairs.join(route_set, ["series_id", "gtfs_file"]).select("series_id", "gtfs_file", "route_id")
     prev = (pairs.join(route_set.withColumnRenamed("gtfs_file", "prev_file"), ["series_id", "prev_file"])
             .select("series_id", "gtfs_file", "route_id"))

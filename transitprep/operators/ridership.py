@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from transitprep.functions.dates import utc_date
+from transitprep.functions.dates import strip_space, utc_date
 
 TRIP = ["agency", "transit_date", "trip_id"]
 PARTITION_COLUMNS = ["year", "month", "day", "route_id"]
@@ -107,13 +107,9 @@ def top_routes(clean: DataFrame, k: int = 5) -> DataFrame:
             .select("agency", "rank", "route_id", "boardings"))
 
 
-def _strip(col: str) -> Column:
-    return F.regexp_replace(F.col(col), r"^\s+|\s+$", "")
-
-
 def stop_ranks(clean: DataFrame) -> DataFrame:
     """Boardings and routes per stop (codes stripped of surrounding white space), dense-ranked per agency."""
-    totals = (clean.withColumn("stop", _strip("stop_id")).groupBy("agency", "stop")
+    totals = (clean.withColumn("stop", strip_space("stop_id")).groupBy("agency", "stop")
               .agg(F.coalesce(F.sum("ons"), F.lit(0)).cast("long").alias("boardings"),
                    F.count_distinct("route_id").alias("routes")))
     w = Window.partitionBy("agency").orderBy(F.col("boardings").desc())

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitprep import tables
+from transitprep.functions.dates import strip_space
 from transitprep.io import write_table
 from transitprep.operators import feeds as feed_ops
 from transitprep.operators import ridership as ops
@@ -96,7 +97,7 @@ def boardings_by_feed_version(spark: SparkSession, data_dir: str) -> DataFrame:
 def ridership_routes_missing_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = with_feed_version(spark, data_dir, "oldest").where(F.col("gtfs_file").isNotNull())
     routes = (feed_plans.unpack_routes(spark, data_dir)
-              .select(F.col("series_id").alias("agency"), "gtfs_file", F.trim("route_id").alias("_route")).distinct())
+              .select(F.col("series_id").alias("agency"), "gtfs_file", strip_space("route_id").alias("_route")).distinct())
     missing = labelled.join(routes, (labelled.agency == routes.agency) & (labelled.gtfs_file == routes.gtfs_file)
                             & (labelled.route_id.cast("string") == routes._route), "left_anti")
     return missing.groupBy("agency", "gtfs_file", "route_id").agg(F.count(F.lit(1)).alias("records"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from transitprep import tables
+from transitprep.functions.dates import strip_space
 from transitprep.functions.timezones import local_to_epoch
 from transitprep.io import write_table
 from transitprep.operators import ridership as apc_ops
@@ -186,7 +187,7 @@ def boardings_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def boardings_by_weather_condition(spark: SparkSession, data_dir: str) -> DataFrame:
-    condition = F.coalesce(F.lower(F.trim("wx_phrase")), F.lit("unknown"))
+    condition = F.coalesce(F.lower(strip_space("wx_phrase")), F.lit("unknown"))
     return (boardings_with_weather(spark, data_dir).groupBy("agency", condition.alias("condition"))
             .agg(F.count(F.lit(1)).alias("trips"), F.avg("boardings").alias("mean_boardings")))
 
