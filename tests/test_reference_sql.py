@@ -12,7 +12,7 @@ from transitprep.plans import ridership_sql as sql
 from transitprep.plans import weather as weather_jobs
 from transitprep.plans import weather_sql
 
-TABLES = ["apc_events", "weather_requests", "weather_responses"]
+TABLES = ["apc_events", "weather_requests", "weather_responses", "feed_sources"]
 
 CASES = {
     "trip_load_profile": (jobs.trip_load_profile, sql.TRIP_LOAD_PROFILE_SQL),
@@ -34,6 +34,10 @@ CASES = {
     "weather_daily_summary": (weather_jobs.weather_daily_summary, weather_sql.WEATHER_DAILY_SUMMARY_SQL),
     "weather_hourly": (weather_jobs.weather_hourly, weather_sql.WEATHER_HOURLY_SQL),
     "weather_coverage": (weather_jobs.weather_coverage, weather_sql.WEATHER_COVERAGE_SQL),
+    "boardings_with_weather": (weather_jobs.boardings_with_weather, weather_sql.BOARDINGS_WITH_WEATHER_SQL),
+    "boardings_by_weather_condition": (weather_jobs.boardings_by_weather_condition,
+                                       weather_sql.BOARDINGS_BY_WEATHER_CONDITION_SQL),
+    "rain_vs_dry_boardings": (weather_jobs.rain_vs_dry_boardings, weather_sql.RAIN_VS_DRY_BOARDINGS_SQL),
 }
 
 
@@ -92,7 +96,7 @@ def test_validation_matches_reference_sql(spark, con, data_root):
 
 @pytest.mark.parametrize("name", ["plan_weather_backfill", "weather_request_rejects", "pending_weather_fetches",
                                   "parse_observations", "weather_history", "weather_daily_summary",
-                                  "weather_hourly", "weather_coverage"])
+                                  "weather_hourly", "weather_coverage", "boardings_with_weather"])
 def test_weather_jobs_match_reference_sql_on_sf01(spark, data_root, name):
     job, text = CASES[name]
     df = job(spark, f"{data_root}/sf0.1")

@@ -5,6 +5,8 @@ Spark jobs.  ``usable`` below is the response test shared by several jobs:
 status 200 and a JSON object whose ``observations`` is a non-empty array.
 """
 
+from transitprep.plans.ridership_sql import TRIP_LOAD_PROFILE_SQL
+
 _VALID_MONTHS = """
 valid AS (
   SELECT *, CAST(strptime(start_date, '%Y%m%d') AS DATE) AS s, CAST(strptime(end_date, '%Y%m%d') AS DATE) AS e
@@ -167,3 +169,41 @@ SELECT months.request_id, strftime(months.m, '%Y%m%d') AS start_date, per.report
        CAST(day(last_day(months.m)) * 24 AS INTEGER) AS hours_in_month
 FROM months LEFT JOIN per USING (request_id, m)
 """
+
+BOARDINGS_WITH_WEATHER_SQL = f"""
+WITH trips AS ({TRIP_LOAD_PROFILE_SQL}),
+obs AS ({PARSE_OBSERVATIONS_SQL}),
+t AS (
+  SELECT t.agency, t.transit_date, t.trip_id, t.route_id, t.boardings, upper(s.weather_station) AS station,
+         s.country_code, CAST(epoch(timezone(s.timezone, t.first_arrival)) AS BIGINT) AS start_gmt
+  FROM trips t LEFT JOIN feed_sources s ON s.company = t.agency
+  WHERE t.first_arrival IS NOT NULL),
+m AS (
+  SELECT t.agency, t.transit_date, t.trip_id, o.valid_time_gmt, o.temp, o.precip_total, o.wx_phrase
+  FROM t JOIN obs o
+    ON starts_with(o.location_id, t.station || ':') AND ends_with(o.location_id, ':' || t.country_code)
+   AND o.valid_time_gmt BETWEEN t.start_gmt - 7200 AND t.start_gmt
+  QUALIFY row_number() OVER (PARTITION BY t.agency, t.transit_date, t.trip_id
+                             ORDER BY o.valid_time_gmt DESC, o.month_start DESC, o.pos DESC) = 1)
+SELECT t.agency, t.transit_date, t.trip_id, t.route_id, t.boardings, m.valid_time_gmt AS obs_time_gmt,
+       m.temp AS tempf, CASE WHEN m.trip_id IS NOT NULL THEN coalesce(m.precip_total, 0.0) END AS precip,
+       m.wx_phrase
+FROM t LEFT JOIN m USING (agency, transit_date, trip_id)
+"""
+
+BOARDINGS_BY_WEATHER_CONDITION_SQL = f"""
+WITH bw AS ({BOARDINGS_WITH_WEATHER_SQL})
+SELECT agency, coalesce(lower(regexp_replace(wx_phrase, '^\\s+|\\s+$', '', 'g')), 'unknown') AS condition,
+       count(*) AS trips, avg(boardings) AS mean_boardings
+FROM bw GROUP BY ALL
+"""
+
+RAIN_VS_DRY_BOARDINGS_SQL = f"""
+WITH bw AS ({BOARDINGS_WITH_WEATHER_SQL}),
+agg AS (
+  SELECT agency, route_id, count(*) FILTER (WHERE precip > 0) AS wet_trips,
+         count(*) FILTER (WHERE NOT precip > 0) AS dry_trips,
+         avg(boardings) FILTER (WHERE precip > 0) AS wet_mean, avg(boardings) FILTER (WHERE NOT precip > 0) AS dry_mean
+  FROM bw WHERE obs_time_gmt IS NOT NULL GROUP BY agency, route_id)
+SELECT *, CASE WHEN dry_mean <> 0 THEN wet_mean / dry_mean END AS ratio FROM agg
+"""
