@@ -15,7 +15,7 @@ def _date(text):
         return None
 
 
-def _rows(data):
+def csv_rows(data):
     text = data.decode("utf-8-sig", errors="replace")
     lines = [ln for ln in text.splitlines() if ln.strip()]
     if not lines:
@@ -41,8 +41,8 @@ def brute_catalog(archives):
         except Exception:
             rejects[key] = "unreadable"
             continue
-        cal = _rows(members["calendar.txt"]) if "calendar.txt" in members else []
-        dates = _rows(members["calendar_dates.txt"]) if "calendar_dates.txt" in members else []
+        cal = csv_rows(members["calendar.txt"]) if "calendar.txt" in members else []
+        dates = csv_rows(members["calendar_dates.txt"]) if "calendar_dates.txt" in members else []
         if not members or not (cal or dates):
             rejects[key] = "no_service"
             continue

@@ -1,6 +1,8 @@
 """Timeline diagnostics and version labels on the stored sf0.01 tables against plain-Python restatements."""
 
 import collections
+import io
+import zipfile
 import datetime as dt
 
 import duckdb
@@ -9,7 +11,7 @@ import pytest
 from transitprep.plans import feeds as jobs
 from transitprep.plans import ridership as apc_jobs
 
-from feeds_reference import brute_catalog, brute_newest, brute_newest_deduped, brute_oldest, day_choice
+from feeds_reference import brute_catalog, brute_newest, brute_newest_deduped, brute_oldest, csv_rows, day_choice
 
 ONE = dt.timedelta(days=1)
 
@@ -93,3 +95,48 @@ def test_version_labels(spark, ref):
                                   apc_jobs.with_feed_version(spark, folder, rule)
                                   .select("agency", "transit_date", "gtfs_file", "in_service_span").collect())
         assert got == want
+
+
+def _routes(stored):
+    out = collections.defaultdict(set)
+    for path, content in stored:
+        if not content:
+            continue
+        try:
+            zf = zipfile.ZipFile(io.BytesIO(content))
+            data = zf.read("routes.txt") if "routes.txt" in zf.namelist() else None
+        except Exception:
+            continue
+        for row in csv_rows(data or b""):
+            out[(path.split("/")[-2], path.split("/")[-1])].add(row["route_id"])
+    return out
+
+
+def test_route_changes_and_missing_routes(spark, ref, data_root):
+    folder, cat, resolved, _ = ref
+    stored = duckdb.sql(f"SELECT path, content FROM '{folder}/feed_archives.parquet'").fetchall()
+    routes = _routes(stored)
+    far = dt.date.max
+    by_series = collections.defaultdict(list)
+    for (s, f) in resolved:
+        pub, b, e = cat[(s, f)]
+        by_series[s].append((pub is None, pub or far, b, e, f))
+    want = set()
+    for s, rows in by_series.items():
+        rows.sort()
+        for prev, cur in zip(rows, rows[1:]):
+            a, b = routes.get((s, prev[4]), set()), routes.get((s, cur[4]), set())
+            want |= {(s, cur[4], r, "added") for r in b - a} | {(s, cur[4], r, "removed") for r in a - b}
+    got = {tuple(r) for r in jobs.route_changes_between_versions(spark, folder).collect()}
+    assert got == want
+
+    old = day_choice([(s, f, rb, re_) for (s, f), (rb, re_, _) in resolved.items()])
+    facts = apc_jobs.clean(spark, folder).select("agency", "transit_date", "route_id").collect()
+    missing = collections.Counter()
+    for r in facts:
+        f = old.get((r.agency, r.transit_date))
+        if f is not None and str(r.route_id) not in routes.get((r.agency, f), set()):
+            missing[(r.agency, f, r.route_id)] += 1
+    got = {(r.agency, r.gtfs_file, r.route_id): r.records
+           for r in apc_jobs.ridership_routes_missing_from_feed(spark, folder).collect()}
+    assert got == dict(missing)

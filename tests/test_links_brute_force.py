@@ -1,6 +1,7 @@
 """Version links, manifests and the crawl on the stored listing pages against a plain-Python restatement."""
 
 import calendar
+import collections
 import datetime as dt
 import re
 from html.parser import HTMLParser
@@ -168,3 +169,42 @@ def test_crawl_closure(spark, site):
             frontier = nxt
     got = {(r.series_id, r.url): r.hops for r in jobs.crawl_listing_closure(spark, folder).collect()}
     assert got == want
+
+
+def test_reconciliation_and_fetch_quality(spark, site, data_root):
+    folder, sources, pages, archives = site
+    lengths = {(p.split("/")[-2], p.split("/")[-1]): n for p, n in duckdb.sql(
+        f"SELECT path, length FROM '{folder}/feed_archives.parquet'").fetchall()}
+    manifest = {(r.series_id, r.gtfs_file): r.link_date for r in jobs.manifest(spark, folder).collect()}
+    series = {s for s, _ in manifest}
+    want = {}
+    for key, d in manifest.items():
+        n = lengths.get(key)
+        want[key] = ("missing" if n is None else "empty" if n == 0 else "stored", d, n)
+    for key, n in lengths.items():
+        if key[0] in series and key not in manifest:
+            want[key] = ("unlisted", None, n)
+    got = {(r.series_id, r.gtfs_file): (r.status, r.link_date, r.length)
+           for r in jobs.manifest_vs_store(spark, folder).collect()}
+    assert got == want
+    pending = {k for k in manifest if not lengths.get(k)}
+    assert {(r.series_id, r.gtfs_file) for r in jobs.pending_downloads(spark, folder).collect()} == pending
+
+    fetches = duckdb.sql(f"SELECT url, http_status, html FROM '{folder}/listing_pages.parquet'").fetchall()
+    stats = {}
+    for url, status, html in fetches:
+        s = url.split("?")[0].split("/")[-2]
+        st = stats.setdefault(s, {"fetches": 0, "failed": 0, "urls": collections.Counter(), "no_container": 0})
+        st["fetches"] += 1
+        st["urls"][url] += 1
+        ok = status == 200 and html is not None
+        st["failed"] += not ok
+        if ok:
+            p = RowAnchors()
+            p.feed(html)
+            st["no_container"] += not (p.inside or p.done)
+    want = {s: (v["fetches"], v["failed"], len(v["urls"]), sum(1 for n in v["urls"].values() if n > 1),
+                v["no_container"]) for s, v in stats.items()}
+    got = {r.series_id: (r.fetches, r.failed, r.urls, r.refetched, r.no_container)
+           for r in jobs.listing_fetch_quality(spark, folder).collect()}
+    assert got == want
