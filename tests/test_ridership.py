@@ -100,3 +100,13 @@ def test_full_rewrite_replaces_earlier_partitions(spark, scratch):
     assert [r.trip_id for r in ops.read_partitioned(spark, f"{scratch}/r").collect()] == [2]
     ops.write_partitioned(first, f"{scratch}/r")
     assert sorted(r.trip_id for r in ops.read_partitioned(spark, f"{scratch}/r").collect()) == [1, 2]
+
+
+def test_duplicate_counts_tell_null_positions_apart(spark):
+    a = list(_row(1, 1, 0, False))
+    b = list(_row(1, 1, 0, False))
+    a[10], a[11] = 5, None
+    b[10], b[11] = None, 5
+    rows = [tuple(a), tuple(b), tuple(a), _row(2, 1, 0, False)]
+    got = [(r.rows, r.distinct_rows, r.repeated) for r in ops.duplicate_counts(spark.createDataFrame(rows, SCHEMA)).collect()]
+    assert got == [(4, 3, 1)]

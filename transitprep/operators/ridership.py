@@ -149,9 +149,30 @@ def anomalies(daily: DataFrame, min_days: int = 10, threshold: float = 3.0) -> D
                     ((b - F.col("_mean")) / F.col("_sd")).alias("z")))
 
 
+def row_fingerprint(cols: list[str]) -> list[Column]:
+    """Two independent hashes of a whole row (xxHash64 and Murmur3 over the same inputs).
+
+    Spark's hash functions skip NULL inputs, so a bitmask of which columns are
+    NULL is hashed first: rows that differ only in where a NULL sits get
+    different inputs.  Rows are then told apart by 96 bits, so two different
+    records collide with probability about n^2 / 2^97; shuffles carry 12 bytes
+    instead of the record.
+    """
+    c = [F.col(x) for x in cols]
+    mask = sum((F.col(x).isNull().cast("long") * F.lit(1 << i) for i, x in enumerate(cols)), F.lit(0).cast("long"))
+    return [F.xxhash64(mask, *c).alias("_h1"), F.hash(mask, *c).cast("long").alias("_h2")]
+
+
 def duplicate_counts(apc: DataFrame) -> DataFrame:
-    """Per agency and day, records that arrived more than once."""
-    per_row = apc.select(*APC_COLUMNS).groupBy(*APC_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    """Per agency and day, records that arrived more than once.
+
+    Rows are reduced to (agency, day, fingerprint) and hash-partitioned once on
+    (agency, day); counting copies per fingerprint and then per day both reuse
+    that partitioning.
+    """
+    keyed = (apc.select("agency", "transit_date", *row_fingerprint(APC_COLUMNS))
+             .repartition("agency", "transit_date"))
+    per_row = keyed.groupBy("agency", "transit_date", "_h1", "_h2").agg(F.count(F.lit(1)).alias("_copies"))
     return (per_row.groupBy("agency", "transit_date")
             .agg(F.sum("_copies").cast("long").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
             .withColumn("repeated", F.col("rows") - F.col("distinct_rows"))
