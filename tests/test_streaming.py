@@ -2,6 +2,7 @@
 
 import datetime as dt
 import glob
+import json
 import io
 import os
 import zipfile
@@ -14,6 +15,7 @@ from transitprep.sources.archives import unpack_members, with_archive_keys
 from transitprep.streaming import feeds as feed_stream
 from transitprep.streaming import incremental
 from transitprep.streaming import ridership as apc_stream
+from transitprep.streaming import weather as weather_stream
 
 APC = ("transit_date date, agency string, route_id int, trip_id long, direction_id int, vehicle_id int, "
        "stop_id string, stop_sequence int, arrival_time timestamp_ntz, departure_time timestamp_ntz, ons int, "
@@ -133,3 +135,35 @@ def test_upsert_ridership_days_matches_full_clean(spark, scratch):
     want = ops.complete_trips(apc)
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(
         map(tuple, want.select(*got.columns).collect()), key=repr)
+
+
+RESP = ("response_id long, location_id string, start_date string, end_date string, units string, "
+        "fetched_at timestamp, http_status int, body string")
+
+
+def _body(*times):
+    return json.dumps({"observations": [{"obs_name": "X/Y", "valid_time_gmt": t, "temp": 50} for t in times]})
+
+
+def test_observation_stream_keeps_newest_response_per_month(spark, scratch):
+    t = dt.datetime
+    # Made-up responses for one station-month: a newer refetch replaces the first; an older one arriving
+    # later and a failed fetch change nothing.
+    batches = [
+        [(1, "S:1:US", "20240101", "20240131", "e", t(2024, 2, 5), 200, _body(10, 20, 30)),
+         (2, "S:1:US", "20240201", "20240229", "e", t(2024, 3, 5), 200, _body(40))],
+        [(3, "S:1:US", "20240101", "20240131", "e", t(2024, 2, 9), 200, _body(11, 21))],
+        [(4, "S:1:US", "20240101", "20240131", "e", t(2024, 2, 7), 200, _body(99)),
+         (5, "S:1:US", "20240201", "20240229", "e", t(2024, 3, 9), 503, None)],
+    ]
+    landing = f"{scratch}/landing"
+    store, ckpt = f"{scratch}/store", f"{scratch}/ckpt"
+    for i, b in enumerate(batches):
+        land(spark.createDataFrame(b, RESP), landing, f"r{i}")
+        weather_stream.start_observation_stream(weather_stream.response_stream(spark, landing), store, ckpt) \
+            .awaitTermination()
+    got = sorted((r.month_start, r.pos, r.response_id, r.valid_time_gmt)
+                 for r in weather_stream.read_observations(spark, store).collect())
+    assert got == [(dt.date(2024, 1, 1), 0, 3, 11), (dt.date(2024, 1, 1), 1, 3, 21), (dt.date(2024, 2, 1), 0, 2, 40)]
+    rejects = [(r.response_id, r.reason) for r in spark.read.parquet(f"{store}/rejects").collect()]
+    assert rejects == [(5, "http_error")]
