@@ -6,7 +6,7 @@ import re
 import zipfile
 
 
-def _date(text):
+def compact_day(text):
     if text is None or not re.fullmatch(r"[0-9]{8}", text):
         return None
     try:
@@ -46,13 +46,13 @@ def brute_catalog(archives):
         if not members or not (cal or dates):
             rejects[key] = "no_service"
             continue
-        firsts = [_date(r.get("start_date")) for r in cal] + [_date(r.get("date")) for r in dates]
-        lasts = [_date(r.get("end_date")) for r in cal] + [_date(r.get("date")) for r in dates]
+        firsts = [compact_day(r.get("start_date")) for r in cal] + [compact_day(r.get("date")) for r in dates]
+        lasts = [compact_day(r.get("end_date")) for r in cal] + [compact_day(r.get("date")) for r in dates]
         if any(v is None for v in firsts + lasts):
             rejects[key] = "bad_date"
             continue
         stem = key[1][:-4] if key[1].endswith(".zip") else key[1]
-        pub = _date(stem[:8]) if re.fullmatch(r"[0-9]{8}(-[0-9]+)*", stem) else None
+        pub = compact_day(stem[:8]) if re.fullmatch(r"[0-9]{8}(-[0-9]+)*", stem) else None
         catalog[key] = (pub, min(firsts), max(lasts))
     return catalog, rejects
 

@@ -11,7 +11,8 @@ import pytest
 from transitprep.plans import feeds as jobs
 from transitprep.plans import ridership as apc_jobs
 
-from feeds_reference import brute_catalog, brute_newest, brute_newest_deduped, brute_oldest, csv_rows, day_choice
+from feeds_reference import (brute_catalog, brute_newest, brute_newest_deduped, brute_oldest, compact_day,
+                             csv_rows, day_choice)
 
 ONE = dt.timedelta(days=1)
 
@@ -140,3 +141,64 @@ def test_route_changes_and_missing_routes(spark, ref, data_root):
     got = {(r.agency, r.gtfs_file, r.route_id): r.records
            for r in apc_jobs.ridership_routes_missing_from_feed(spark, folder).collect()}
     assert got == dict(missing)
+
+
+def test_service_days_by_version(spark, ref):
+    folder, _, _, _ = ref
+    stored = duckdb.sql(f"SELECT path, content FROM '{folder}/feed_archives.parquet'").fetchall()
+    want = {}
+    for path, content in stored:
+        if not content:
+            continue
+        try:
+            zf = zipfile.ZipFile(io.BytesIO(content))
+            names = zf.namelist()
+            cal = csv_rows(zf.read("calendar.txt")) if "calendar.txt" in names else []
+            exc = csv_rows(zf.read("calendar_dates.txt")) if "calendar_dates.txt" in names else []
+        except Exception:
+            continue
+        key = (path.split("/")[-2], path.split("/")[-1])
+        active = collections.defaultdict(set)
+        days = ["monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday"]
+        for r in cal:
+            lo, hi = compact_day(r.get("start_date")), compact_day(r.get("end_date"))
+            if lo is None or hi is None:
+                continue
+            d = lo
+            while d <= hi:
+                if r.get(days[d.weekday()]) == "1":
+                    active[r["service_id"]].add(d)
+                d += ONE
+        for r in exc:
+            d = compact_day(r.get("date"))
+            if d is not None and r.get("exception_type") == "1":
+                active[r["service_id"]].add(d)
+        for r in exc:
+            d = compact_day(r.get("date"))
+            if d is not None and r.get("exception_type") == "2":
+                active[r["service_id"]].discard(d)
+        for sid, ds in active.items():
+            if ds:
+                want[(*key, sid)] = (len(ds), min(ds), max(ds))
+    got = {(r.series_id, r.gtfs_file, r.service_id): (r.days, r.first_day, r.last_day)
+           for r in jobs.service_days_by_version(spark, folder).collect()}
+    assert got == want
+
+
+def test_stop_boardings_by_feed_version(spark, ref):
+    folder, cat, resolved, _ = ref
+    old = day_choice([(s, f, rb, re_) for (s, f), (rb, re_, _) in resolved.items()])
+    acc = {}
+    for r in apc_jobs.clean(spark, folder).select("agency", "transit_date", "trip_id", "stop_id", "ons", "offs").collect():
+        f = old.get((r.agency, r.transit_date))
+        if f is None:
+            continue
+        a = acc.setdefault((r.agency, f, r.stop_id.strip() if r.stop_id is not None else None), [0, 0, set(), set()])
+        a[0] += r.ons or 0
+        a[1] += r.offs or 0
+        a[2].add(r.transit_date)
+        a[3].add((r.transit_date, r.trip_id))
+    want = {k: (v[0], v[1], len(v[2]), len(v[3])) for k, v in acc.items()}
+    got = {(r.agency, r.gtfs_file, r.stop): (r.boardings, r.alightings, r.service_days, r.trips)
+           for r in apc_jobs.stop_boardings_by_feed_version(spark, folder).collect()}
+    assert got == want

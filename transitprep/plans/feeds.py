@@ -151,3 +151,31 @@ def unpack_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_changes_between_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.route_changes(resolved_oldest(spark, data_dir), unpack_routes(spark, data_dir))
+
+
+def service_days_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days each service of each schedule version runs: weekly pattern within the calendar span, plus added
+    and minus removed exception dates.
+
+    One row per (series_id, gtfs_file, service_id) with at least one active
+    day: ``days`` active, ``first_day`` and ``last_day``.  Rows with an
+    unparsable date are ignored.
+    """
+    both = unpack_members(archives(spark, data_dir), {ops.CALENDAR: CALENDAR_COLUMNS,
+                                                      ops.CALENDAR_DATES: CALENDAR_DATES_COLUMNS})
+    cal = member_table(both, ops.CALENDAR, CALENDAR_COLUMNS)
+    exc = member_table(both, ops.CALENDAR_DATES, CALENDAR_DATES_COLUMNS)
+    start, end = compact_date("start_date"), compact_date("end_date")
+    flags = F.array(*[F.col(d).try_cast("int") for d in CALENDAR_COLUMNS[1:8]])
+    weekly = (cal.where(start.isNotNull() & end.isNotNull() & (start <= end))
+              .select("series_id", "gtfs_file", "service_id", flags.alias("_flags"),
+                      F.explode(F.sequence(start, end)).alias("day"))
+              .where(F.element_at("_flags", F.weekday("day") + 1) == 1)
+              .select("series_id", "gtfs_file", "service_id", "day"))
+    typed = exc.select("series_id", "gtfs_file", "service_id", compact_date("date").alias("day"),
+                       F.col("exception_type").try_cast("int").alias("kind")).where(F.col("day").isNotNull())
+    keys = ["series_id", "gtfs_file", "service_id", "day"]
+    active = (weekly.unionByName(typed.where(F.col("kind") == 1).select(*keys))
+              .join(typed.where(F.col("kind") == 2).select(*keys), keys, "left_anti").distinct())
+    return (active.groupBy("series_id", "gtfs_file", "service_id")
+            .agg(F.count(F.lit(1)).alias("days"), F.min("day").alias("first_day"), F.max("day").alias("last_day")))

@@ -183,3 +183,19 @@ def approx_boardings_quantiles(spark: SparkSession, data_dir: str, accuracy: int
 def sample_trips(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     return (ops.sample_trips(clean(spark, data_dir), fraction, seed)
             .select("transit_date", "agency", "route_id", "trip_id", "stop_sequence", "ons", "offs", "load"))
+
+
+def stop_boardings_by_feed_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boardings and alightings per stop under each schedule version, to see demand shift when timetables change.
+
+    From clean records labelled with the oldest-first version (records in no
+    version are left out).  ``stop`` is the stop code without surrounding white
+    space; ``service_days`` counts distinct days and ``trips`` distinct
+    (day, trip) pairs of the stop under that version.
+    """
+    labelled = with_feed_version(spark, data_dir, "oldest").where(F.col("gtfs_file").isNotNull())
+    return (labelled.groupBy("agency", "gtfs_file", strip_space("stop_id").alias("stop"))
+            .agg(F.coalesce(F.sum("ons"), F.lit(0)).cast("long").alias("boardings"),
+                 F.coalesce(F.sum("offs"), F.lit(0)).cast("long").alias("alightings"),
+                 F.count_distinct("transit_date").alias("service_days"),
+                 F.count_distinct("transit_date", "trip_id").alias("trips")))
