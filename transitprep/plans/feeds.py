@@ -114,7 +114,8 @@ def feed_version_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolution_disagreement_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    cat = catalog(spark, data_dir).persist()
+    # Both rules read the catalogue; checkpointing it unpacks the archives once and cuts the lineage.
+    cat = catalog(spark, data_dir).checkpoint()
     old = ops.oldest_first_days(ops.oldest_first_resolved(ops.oldest_first_raw(cat)))
     new = ops.newest_first_days(ops.newest_first_resolved(cat))
     return ops.resolution_disagreement(old, new)

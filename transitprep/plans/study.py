@@ -21,7 +21,8 @@ def agency_ridership_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = tables.load(spark, data_dir, "feed_sources")
     apc = tables.load(spark, data_dir, "apc_events")
     clean = apc_ops.complete_trips(apc)
-    summary = feed_plans.service_summary(spark, data_dir).persist()
+    # Catalogue and quarantine counts both read the archive summary; checkpoint it so archives are unpacked once.
+    summary = feed_plans.service_summary(spark, data_dir).checkpoint()
     cat = feed_ops.catalog_from_summary(summary)
     resolved = feed_ops.oldest_first_resolved(feed_ops.oldest_first_raw(cat))
     labelled = feed_ops.attach_version(clean.select("agency", "transit_date"),
