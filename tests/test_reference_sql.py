@@ -38,6 +38,7 @@ CASES = {
     "boardings_by_weather_condition": (weather_jobs.boardings_by_weather_condition,
                                        weather_sql.BOARDINGS_BY_WEATHER_CONDITION_SQL),
     "rain_vs_dry_boardings": (weather_jobs.rain_vs_dry_boardings, weather_sql.RAIN_VS_DRY_BOARDINGS_SQL),
+    "weather_response_rejects": (weather_jobs.weather_response_rejects, weather_sql.WEATHER_RESPONSE_REJECTS_SQL),
 }
 
 
@@ -96,7 +97,8 @@ def test_validation_matches_reference_sql(spark, con, data_root):
 
 @pytest.mark.parametrize("name", ["plan_weather_backfill", "weather_request_rejects", "pending_weather_fetches",
                                   "parse_observations", "weather_history", "weather_daily_summary",
-                                  "weather_hourly", "weather_coverage", "boardings_with_weather"])
+                                  "weather_hourly", "weather_coverage", "boardings_with_weather",
+                                  "weather_response_rejects"])
 def test_weather_jobs_match_reference_sql_on_sf01(spark, data_root, name):
     job, text = CASES[name]
     df = job(spark, f"{data_root}/sf0.1")

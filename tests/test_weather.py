@@ -84,3 +84,36 @@ def test_hourly_marks_empty_hours(spark):
         "timezone string")
     got = [(r.hour_gmt, r.wx_phrase, r.observed) for r in ops.hourly(series).orderBy("hour_gmt").collect()]
     assert got == [(7200, "Rain", True), (10800, "Fog", True), (14400, None, False), (18000, None, True)]
+
+
+def test_csv_exports_written_and_kept(spark, scratch):
+    import csv
+    import glob
+
+    from transitprep.plans.weather import write_exports
+
+    series = spark.createDataFrame(
+        [(1, 2, "S", 1552204800, dt.datetime(2019, 3, 10, 3, 0), -18000, 40.0, None, 30.0, "N", 5.0, 0.0, 30.1, 0.0,
+          "Fair"),
+         (1, 1, "S", 1548979200, dt.datetime(2019, 1, 31, 18, 0), -21600, 41.0, 20.0, 31.0, "S", 6.0, 2.0, 30.2, 0.1,
+          "Rain")],
+        "request_id long, seq int, weather_station string, valid_time_gmt long, Time timestamp_ntz, "
+        "utc_offset_s int, tempf double, dewPt double, rh double, wdir_cardinal string, wspd double, gust double, "
+        "pressure double, precip double, wx_phrase string")
+    names = spark.createDataFrame([(1, "Tokyo_Narita_S_JP_20190101_20190331.csv", 2)],
+                                  "request_id long, export_name string, rows long")
+    write_exports(series, names, f"{scratch}/csv")
+    files = glob.glob(f"{scratch}/csv/export_name=*/part-*.csv")
+    assert len(files) == 1 and "Tokyo_Narita_S_JP_20190101_20190331.csv" in files[0]
+    with open(files[0]) as fh:
+        rows = list(csv.reader(fh))
+    assert rows[0] == ["Time", "tempf", "dewPt", "rh", "wdir_cardinal", "wspd", "gust", "pressure", "precip",
+                       "wx_phrase"]
+    assert [r[0] for r in rows[1:]] == ["2019-01-31 18:00:00-06:00", "2019-03-10 03:00:00-05:00"]
+    # Keeping existing exports leaves the stored file alone even when the series changed.
+    write_exports(series.withColumn("tempf", F.lit(0.0)), names, f"{scratch}/csv", overwrite=False)
+    with open(glob.glob(f"{scratch}/csv/export_name=*/part-*.csv")[0]) as fh:
+        assert list(csv.reader(fh))[1][1] == "41.0"
+    write_exports(series.withColumn("tempf", F.lit(0.0)), names, f"{scratch}/csv", overwrite=True)
+    with open(glob.glob(f"{scratch}/csv/export_name=*/part-*.csv")[0]) as fh:
+        assert list(csv.reader(fh))[1][1] == "0.0"

@@ -207,3 +207,15 @@ agg AS (
   FROM bw WHERE obs_time_gmt IS NOT NULL GROUP BY agency, route_id)
 SELECT *, CASE WHEN dry_mean <> 0 THEN wet_mean / dry_mean END AS ratio FROM agg
 """
+
+WEATHER_RESPONSE_REJECTS_SQL = """
+WITH r AS (
+  SELECT response_id, location_id, start_date,
+         CASE WHEN http_status IS NULL OR http_status <> 200 THEN 'http_error'
+              WHEN body IS NULL OR body = '' THEN 'no_body'
+              WHEN NOT json_valid(body) OR json_type(body) <> 'OBJECT'
+                   OR coalesce(json_type(body, '$.observations'), 'NULL') <> 'ARRAY' THEN 'bad_json'
+              WHEN json_array_length(body, '$.observations') = 0 THEN 'empty' END AS reason
+  FROM weather_responses)
+SELECT * FROM r WHERE reason IS NOT NULL
+"""
