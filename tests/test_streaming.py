@@ -167,3 +167,17 @@ def test_observation_stream_keeps_newest_response_per_month(spark, scratch):
     assert got == [(dt.date(2024, 1, 1), 0, 3, 11), (dt.date(2024, 1, 1), 1, 3, 21), (dt.date(2024, 2, 1), 0, 2, 40)]
     rejects = [(r.response_id, r.reason) for r in spark.read.parquet(f"{store}/rejects").collect()]
     assert rejects == [(5, "http_error")]
+
+
+def test_upsert_rewrites_only_touched_partitions(spark, scratch):
+    batches = _apc_batches(spark)
+    apc = batches[0].unionByName(batches[1]).unionByName(batches[2])
+    store = f"{scratch}/store"
+    incremental.update_clean_ridership(apc, store, until=dt.datetime(2024, 1, 3, 12))
+    before = {p: os.path.getmtime(p) for p in glob.glob(f"{store}/ridership/**/*.parquet", recursive=True)}
+    # Only agency "c" rows of 2024-01-01 (and 2024-01-02 rows ingested later) arrive in the second run.
+    incremental.update_clean_ridership(apc, store, until=dt.datetime(2024, 1, 9, 12))
+    after = {p: os.path.getmtime(p) for p in glob.glob(f"{store}/ridership/**/*.parquet", recursive=True)}
+    untouched = [p for p in before if "day=2" in p]
+    assert untouched and all(after.get(p) == before[p] for p in untouched)
+    assert any(p not in before for p in after if "day=1/" in p)
