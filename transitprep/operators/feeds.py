@@ -98,49 +98,73 @@ def _by_series(order: list[Column]):
 
 # --------------------------------------------------------------------------- oldest first
 
-def oldest_first_raw(catalog: DataFrame) -> DataFrame:
-    """Every version with its oldest-first effective window and the gap to the next version.
+def effective_windows_forward(catalog: DataFrame) -> DataFrame:
+    """Oldest-first windows: ``real_begin_date`` is the later of publication and first service day;
+    ``real_end_date`` the day before the next version's ``real_begin_date`` (its own ``end_date`` on the last).
 
-    ``real_begin_date`` is the later of publication and first service day;
-    ``real_end_date`` the day before the next version's ``real_begin_date``
-    (its own ``end_date`` on the last).  Neither is capped, so windows can be
-    inverted.  ``gap`` is the next version's ``begin_date`` minus this
-    ``end_date`` in days, NULL on the last.
+    Neither bound is capped, so a window can be inverted.
     """
     w = _by_series(oldest_first_order())
-    real_begin = F.greatest("gtfs_file_date", "begin_date")
-    return (catalog.select(*CATALOG_COLUMNS)
-            .withColumn("real_begin_date", real_begin)
-            .withColumn("real_end_date", F.coalesce(F.date_sub(F.lead("real_begin_date").over(w), 1), F.col("end_date")))
-            .withColumn("gap", F.datediff(F.lead("begin_date").over(w), F.col("end_date")))
+    return (catalog.withColumn("real_begin_date", F.greatest("gtfs_file_date", "begin_date"))
+            .withColumn("real_end_date",
+                        F.coalesce(F.date_sub(F.lead("real_begin_date").over(w), 1), F.col("end_date"))))
+
+
+def gap_to_next(df: DataFrame) -> DataFrame:
+    """``gap``: the next version's ``begin_date`` minus this ``end_date`` in days, NULL on the last."""
+    w = _by_series(oldest_first_order())
+    return df.withColumn("gap", F.datediff(F.lead("begin_date").over(w), F.col("end_date")))
+
+
+def drop_empty_windows(df: DataFrame) -> DataFrame:
+    """Keep versions whose first service day is strictly before their effective end."""
+    return df.where(F.col("begin_date") < F.col("real_end_date"))
+
+
+def dedupe_windows_keep_last(df: DataFrame) -> DataFrame:
+    """Among versions equal in (begin, end, real end), keep the last in oldest-first order."""
+    last_first = Window.partitionBy("series_id", "begin_date", "end_date", "real_end_date").orderBy(
+        F.col("gtfs_file_date").desc_nulls_first(), F.col("gtfs_file").desc_nulls_first())
+    return df.withColumn("_rn", F.row_number().over(last_first)).where(F.col("_rn") == 1).drop("_rn")
+
+
+def oldest_first_raw(catalog: DataFrame) -> DataFrame:
+    """Every version with its oldest-first effective window and the gap to the next version."""
+    return (gap_to_next(effective_windows_forward(catalog.select(*CATALOG_COLUMNS)))
             .select(*CATALOG_COLUMNS, "real_begin_date", "real_end_date", "gap"))
 
 
 def oldest_first_resolved(raw: DataFrame) -> DataFrame:
-    """Prune and deduplicate the raw oldest-first timeline, then recompute gaps.
+    """Prune and deduplicate the raw oldest-first timeline, then recompute gaps over the survivors.
 
-    Keeps versions with ``begin_date < real_end_date``; among equal
-    (begin, end, real end) keeps the last in oldest-first order.  Windows are
-    not recomputed, so they may still overlap or be inverted.
+    Windows are not recomputed, so they may still overlap or be inverted.
     """
-    last_first = Window.partitionBy("series_id", "begin_date", "end_date", "real_end_date").orderBy(
-        F.col("gtfs_file_date").desc_nulls_first(), F.col("gtfs_file").desc_nulls_first())
-    w = _by_series(oldest_first_order())
-    return (raw.where(F.col("begin_date") < F.col("real_end_date"))
-            .withColumn("_rn", F.row_number().over(last_first))
-            .where(F.col("_rn") == 1)
-            .withColumn("gap", F.datediff(F.lead("begin_date").over(w), F.col("end_date")))
+    return (gap_to_next(dedupe_windows_keep_last(drop_empty_windows(raw)))
             .select("series_id", "gtfs_file", "begin_date", "end_date", "real_begin_date", "real_end_date", "gap"))
 
 
+def resolve_oldest_first(catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(raw, resolved) oldest-first timelines of a catalogue."""
+    raw = oldest_first_raw(catalog)
+    return raw, oldest_first_resolved(raw)
+
+
 # --------------------------------------------------------------------------- newest first
 
+def effective_windows_backward(df: DataFrame) -> DataFrame:
+    """``real_end_date``: the day before the next newer version begins; the newest keeps its own ``end_date``."""
+    w = _by_series(newest_first_order())
+    return df.withColumn("real_end_date", F.coalesce(F.date_sub(F.lag("begin_date").over(w), 1), F.col("end_date")))
+
+
+def gap_to_declared_end(df: DataFrame) -> DataFrame:
+    """``gap``: ``real_end_date`` minus ``end_date`` in days (0 on the newest version)."""
+    return df.withColumn("gap", F.datediff("real_end_date", "end_date"))
+
+
 def newest_first_raw(catalog: DataFrame) -> DataFrame:
     """Every version with its newest-first end: the day before the next newer version begins."""
-    w = _by_series(newest_first_order())
-    return (catalog.select(*CATALOG_COLUMNS)
-            .withColumn("real_end_date", F.coalesce(F.date_sub(F.lag("begin_date").over(w), 1), F.col("end_date")))
-            .withColumn("gap", F.datediff("real_end_date", "end_date"))
+    return (gap_to_declared_end(effective_windows_backward(catalog.select(*CATALOG_COLUMNS)))
             .select(*CATALOG_COLUMNS, "real_end_date", "gap"))
 
 
@@ -192,6 +216,11 @@ def newest_first_resolved(catalog: DataFrame) -> DataFrame:
             .select("series_id", "gtfs_file", "begin_date", "end_date", "real_end_date", "gap"))
 
 
+def resolve_newest_first(catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(raw, resolved) newest-first timelines of a catalogue."""
+    return newest_first_raw(catalog), newest_first_resolved(catalog)
+
+
 # --------------------------------------------------------------------------- timeline diagnostics
 
 def coverage_gaps(resolved_oldest: DataFrame) -> DataFrame:

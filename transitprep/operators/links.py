@@ -8,7 +8,7 @@ column expressions over the anchors table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitprep.functions.dates import compact_date, link_date
@@ -45,6 +45,32 @@ def is_pagination(href: str = "href"):
     return F.col(href).contains("p=")
 
 
+def pagination_links(links: DataFrame, base: DataFrame) -> DataFrame:
+    """Pages named by pagination anchors (``href`` containing ``p=``), made absolute by concatenation.
+
+    ``links`` is ``page_links``; ``base`` maps each ``page_url`` to its agency's
+    ``series_id`` and ``base_url``.
+    """
+    return (base.join(links.where(is_pagination()), "page_url")
+            .select("series_id", "base_url", F.concat("base_url", "href").alias("page_url")))
+
+
+def dated_links(links: DataFrame, pages: DataFrame) -> DataFrame:
+    """Non-pagination anchors of ``pages`` whose text is a date, as (series_id, link_date, url)."""
+    return (pages.join(links.where(~is_pagination()), "page_url")
+            .select("series_id", link_date("text").alias("link_date"), F.concat("base_url", "href").alias("url"))
+            .where(F.col("link_date").isNotNull()))
+
+
+def filter_link_dates(links: DataFrame, start=None, end=None) -> DataFrame:
+    """Keep links dated within [start, end]; either bound may be omitted."""
+    if start is not None:
+        links = links.where(F.col("link_date") >= F.lit(start).cast("date"))
+    if end is not None:
+        links = links.where(F.col("link_date") <= F.lit(end).cast("date"))
+    return links
+
+
 def collect_links(sources: DataFrame, links: DataFrame, start=None, end=None, hops: int = 1) -> DataFrame:
     """Dated version links reachable from each seed page within ``hops`` pagination steps.
 
@@ -54,18 +80,10 @@ def collect_links(sources: DataFrame, links: DataFrame, start=None, end=None, ho
     frontier = seeds(sources).select("series_id", "base_url", F.col("url").alias("page_url"))
     visited = frontier
     for _ in range(hops):
-        nxt = (frontier.join(links.where(is_pagination()), "page_url")
-               .select("series_id", "base_url", F.concat("base_url", "href").alias("page_url")))
+        nxt = pagination_links(links, frontier)
         frontier = nxt.join(visited, ["series_id", "base_url", "page_url"], "left_anti").distinct()
         visited = visited.unionByName(frontier)
-    dated = (visited.distinct().join(links.where(~is_pagination()), "page_url")
-             .select("series_id", link_date("text").alias("link_date"), F.concat("base_url", "href").alias("url"))
-             .where(F.col("link_date").isNotNull()))
-    if start is not None:
-        dated = dated.where(F.col("link_date") >= F.lit(start).cast("date"))
-    if end is not None:
-        dated = dated.where(F.col("link_date") <= F.lit(end).cast("date"))
-    return dated.distinct()
+    return filter_link_dates(dated_links(links, visited.distinct()), start, end).distinct()
 
 
 def name_links(links: DataFrame, sources: DataFrame) -> DataFrame:
@@ -111,8 +129,6 @@ def manifest_keep_existing(named: DataFrame, existing: DataFrame) -> DataFrame:
     suffix count, so the candidates per name are bounded by its links plus its
     stored files.
     """
-    from pyspark.sql import Window
-
     order = Window.partitionBy("series_id", "name").orderBy("link_date", "url")
     links = named.withColumn("j", F.row_number().over(order))
     stems = existing.select("series_id", F.regexp_replace("gtfs_file", r"\.zip$", "").alias("stem")).where(

@@ -73,20 +73,26 @@ def month_responses(months: DataFrame, chosen: DataFrame) -> DataFrame:
             .drop("_loc", "_first", "_last"))
 
 
-def history(months: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Typed local-time series: one row per observation of every month of every request.
-
-    ``seq`` numbers a request's rows by month, instant and array position.
-    """
-    joined = month_responses(months, chosen)
-    rows = explode_observations(joined, ["request_id", "weather_station", "timezone", "month_start"])
-    w = Window.partitionBy("request_id").orderBy("month_start", "valid_time_gmt", "pos")
-    return (rows.withColumn("seq", F.row_number().over(w))
-            .withColumn("Time", local_wall_clock("valid_time_gmt", "timezone"))
+def normalize_observations(rows: DataFrame) -> DataFrame:
+    """Local time and offset in the request's zone, ``tempf`` and ``precip`` names, zero for missing gust and precipitation."""
+    return (rows.withColumn("Time", local_wall_clock("valid_time_gmt", "timezone"))
             .withColumn("utc_offset_s", utc_offset_seconds("valid_time_gmt", "timezone"))
             .withColumn("tempf", F.col("temp"))
             .withColumn("gust", F.coalesce("gust", F.lit(0.0)))
-            .withColumn("precip", F.coalesce("precip_total", F.lit(0.0)))
+            .withColumn("precip", F.coalesce("precip_total", F.lit(0.0))))
+
+
+def assemble_series(rows: DataFrame) -> DataFrame:
+    """``seq`` numbers a request's rows by month, instant and array position; repeated instants stay."""
+    w = Window.partitionBy("request_id").orderBy("month_start", "valid_time_gmt", "pos")
+    return rows.withColumn("seq", F.row_number().over(w))
+
+
+def history(months: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Typed local-time series: one row per observation of every month of every request."""
+    joined = month_responses(months, chosen)
+    rows = explode_observations(joined, ["request_id", "weather_station", "timezone", "month_start"])
+    return (normalize_observations(assemble_series(rows))
             .select(*HISTORY_COLUMNS, "timezone", "month_start", "pos"))
 
 

@@ -34,7 +34,7 @@ def _links_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.page_links(extract_anchors(latest), latest)
 
 
-def check_companies(srcs: DataFrame, companies: list[str] | None) -> DataFrame:
+def resolve_sources(srcs: DataFrame, companies: list[str] | None) -> DataFrame:
     """Restrict the sources to ``companies``; an unknown company is an error naming it."""
     if companies is None:
         return srcs
@@ -47,7 +47,7 @@ def check_companies(srcs: DataFrame, companies: list[str] | None) -> DataFrame:
 
 def feed_links(spark: SparkSession, data_dir: str, companies: list[str] | None = None,
                start: str | None = START_DATE, end: str | None = None) -> DataFrame:
-    srcs = check_companies(sources(spark, data_dir), companies)
+    srcs = resolve_sources(sources(spark, data_dir), companies)
     return ops.collect_links(srcs, _links_in_use(spark, data_dir), start, end, hops=1)
 
 
@@ -56,7 +56,7 @@ def collect_feed_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def manifest(spark: SparkSession, data_dir: str, companies: list[str] | None = None) -> DataFrame:
-    srcs = check_companies(sources(spark, data_dir), companies)
+    srcs = resolve_sources(sources(spark, data_dir), companies)
     links = ops.collect_links(srcs, _links_in_use(spark, data_dir), START_DATE, None, hops=1)
     return ops.manifest_overwrite(ops.name_links(links, srcs))
 
