@@ -1,4 +1,4 @@
-"""Plain-Python restatements of the schedule catalogue and both timelines, used as test references."""
+"""Plain-Python restatements of the schedule catalogue and both timelines, used by the tests."""
 
 import datetime as dt
 import io

@@ -11,7 +11,7 @@ import pytest
 from transitprep.plans import feeds as jobs
 from transitprep.plans import ridership as apc_jobs
 
-from feeds_reference import (brute_catalog, brute_newest, brute_newest_deduped, brute_oldest, compact_day,
+from feeds_restated import (brute_catalog, brute_newest, brute_newest_deduped, brute_oldest, compact_day,
                              csv_rows, day_choice)
 
 ONE = dt.timedelta(days=1)

@@ -1,4 +1,4 @@
-"""Spark jobs against reference SQL run in DuckDB over the same sf0.01 tables."""
+"""Spark jobs against SQL restatements run in DuckDB over the same tables."""
 
 import datetime as dt
 import math
@@ -68,7 +68,7 @@ def con(data_root):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, con, data_root, name):
+def test_job_matches_sql_restatement(spark, con, data_root, name):
     job, text = CASES[name]
     df = job(spark, f"{data_root}/sf0.01")
     cols = df.columns
@@ -78,7 +78,7 @@ def test_job_matches_reference_sql(spark, con, data_root, name):
     assert got == want
 
 
-def test_clean_ridership_matches_reference_sql(spark, con, data_root):
+def test_clean_ridership_matches_sql_restatement(spark, con, data_root):
     df = ops.complete_trips(jobs.apc(spark, f"{data_root}/sf0.01"))
     got = _rows(df.select("agency", "transit_date", "trip_id", "stop_sequence", "ons", "ingested_at").collect())
     want = _rows(con.execute(
@@ -87,7 +87,7 @@ def test_clean_ridership_matches_reference_sql(spark, con, data_root):
     assert got == want
 
 
-def test_validation_matches_reference_sql(spark, con, data_root):
+def test_validation_matches_sql_restatement(spark, con, data_root):
     passed, failed = ops.validate(jobs.apc(spark, f"{data_root}/sf0.01"))
     got = _rows(failed.select("agency", "transit_date", "trip_id", "stop_sequence", "problems").collect())
     want = _rows(con.execute(sql.VALIDATE_APC_ROWS_SQL).fetchall())
@@ -99,7 +99,7 @@ def test_validation_matches_reference_sql(spark, con, data_root):
                                   "parse_observations", "weather_history", "weather_daily_summary",
                                   "weather_hourly", "weather_coverage", "boardings_with_weather",
                                   "weather_response_rejects"])
-def test_weather_jobs_match_reference_sql_on_sf01(spark, data_root, name):
+def test_weather_jobs_match_sql_restatement_on_sf01(spark, data_root, name):
     job, text = CASES[name]
     df = job(spark, f"{data_root}/sf0.1")
     got = _rows(df.collect())

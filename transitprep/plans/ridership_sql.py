@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) restating the ridership jobs over the raw ``apc_events`` table.
+"""SQL (DuckDB dialect) restating the ridership jobs over the raw ``apc_events`` table.
 
 Tests run these in DuckDB over the same Parquet files and compare with the
 Spark jobs.  They are a second statement of each job's result, not how the

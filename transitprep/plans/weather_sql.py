@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) restating the weather request and response jobs over the raw tables.
+"""SQL (DuckDB dialect) restating the weather jobs over the raw tables.
 
 Tests run these in DuckDB over the same Parquet files and compare with the
 Spark jobs.  ``usable`` below is the response test shared by several jobs:
