@@ -117,3 +117,32 @@ def test_csv_exports_written_and_kept(spark, scratch):
     write_exports(series.withColumn("tempf", F.lit(0.0)), names, f"{scratch}/csv", overwrite=True)
     with open(glob.glob(f"{scratch}/csv/export_name=*/part-*.csv")[0]) as fh:
         assert list(csv.reader(fh))[1][1] == "0.0"
+
+
+def test_station_gaps_match_brute_force(spark, data_root):
+    from transitprep.plans import weather as jobs
+
+    d = f"{data_root}/sf0.1"
+    obs = jobs.observations(spark, d).select("location_id", "month_start", "valid_time_gmt").collect()
+    seen, months = {}, set()
+    for r in obs:
+        months.add((r.location_id, r.month_start))
+        seen.setdefault((r.location_id, r.month_start), set()).add(r.valid_time_gmt // 3600 * 3600
+                                                                    if r.valid_time_gmt is not None else None)
+    want = set()
+    for loc, m in months:
+        start = int(dt.datetime(m.year, m.month, 1, tzinfo=dt.timezone.utc).timestamp())
+        nxt = dt.date(m.year + (m.month == 12), m.month % 12 + 1, 1)
+        end = int(dt.datetime(nxt.year, nxt.month, 1, tzinfo=dt.timezone.utc).timestamp())
+        run = []
+        for h in range(start, end, 3600):
+            if h in seen[(loc, m)]:
+                if run:
+                    want.add((loc, m, run[0], run[-1], len(run)))
+                run = []
+            else:
+                run.append(h)
+        if run:
+            want.add((loc, m, run[0], run[-1], len(run)))
+    got = {tuple(r) for r in jobs.weather_station_gaps(spark, d).collect()}
+    assert got == want

@@ -7,7 +7,7 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -74,6 +74,33 @@ def parse_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return observations(spark, data_dir)
 
 
+def weather_station_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of UTC hours without a report in each stored station-month, to target refetches finely.
+
+    Uses the chosen response per (location, month) as ``parse_observations``
+    does.  Each hour of the month (UTC) that no report falls in is missing;
+    consecutive missing hours form one run (gaps and islands: an hour minus its
+    rank is constant along a run).  One row per run with its first and last
+    hour (epoch seconds) and length.
+    """
+    obs = observations(spark, data_dir)
+    lo = F.unix_date("month_start").cast("long") * 86400
+    hi = F.unix_date(F.add_months("month_start", 1)).cast("long") * 86400
+    seen = (obs.where((F.col("valid_time_gmt") >= lo) & (F.col("valid_time_gmt") < hi))
+            .select("location_id", "month_start", (F.floor(F.col("valid_time_gmt") / 3600) * 3600).alias("hour_gmt"))
+            .distinct())
+    months = obs.select("location_id", "month_start").distinct()
+    hours = months.select("location_id", "month_start",
+                          F.explode(F.sequence(lo, hi - 3600, F.lit(3600).cast("long"))).alias("hour_gmt"))
+    missing = hours.join(seen, ["location_id", "month_start", "hour_gmt"], "left_anti")
+    w = Window.partitionBy("location_id", "month_start").orderBy("hour_gmt")
+    runs = missing.withColumn("_run", F.col("hour_gmt") - F.row_number().over(w) * 3600)
+    return (runs.groupBy("location_id", "month_start", "_run")
+            .agg(F.min("hour_gmt").alias("gap_start_gmt"), F.max("hour_gmt").alias("gap_end_gmt"),
+                 F.count(F.lit(1)).alias("hours"))
+            .drop("_run"))
+
+
 def _series(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     m = months(spark, data_dir)
     chosen = ops.chosen_month_responses(parsed_responses(spark, data_dir))
