@@ -45,14 +45,12 @@ def write_partitioned(df: DataFrame, path: str, mode: str = "overwrite", only_pr
 
     With ``only_present`` an overwrite replaces just the partitions present in
     ``df`` and keeps the others; without it the whole data set is replaced.
-
-    Rows are hash-partitioned on the partition columns so each day and route is
-    written by one task as one file.  The task count is fixed to the session's
-    shuffle partitions: letting adaptive execution coalesce the shuffle would
-    funnel every output file through a single writer.
+    Rows are rebalanced on the partition columns: adaptive execution merges
+    small day-and-route groups into one writer and splits a hot route-day over
+    several, so files come out near the advisory size instead of one task per
+    skewed partition.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (df.repartition(n, *PARTITION_COLUMNS)
+    (df.hint("rebalance", *PARTITION_COLUMNS)
      .write.mode(mode).option("partitionOverwriteMode", "dynamic" if only_present else "static")
      .partitionBy(*PARTITION_COLUMNS).parquet(path))
 
