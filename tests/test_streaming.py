@@ -181,3 +181,21 @@ def test_upsert_rewrites_only_touched_partitions(spark, scratch):
     untouched = [p for p in before if "day=2" in p]
     assert untouched and all(after.get(p) == before[p] for p in untouched)
     assert any(p not in before for p in after if "day=1/" in p)
+
+
+def test_upsert_empties_a_partition_when_a_late_row_disrupts_its_only_trip(spark, scratch):
+    day = dt.date(2024, 2, 1)
+    # Made-up trip whose disruption is logged only in a record that arrives a day later.
+    first = [(day, "a", 9, 500, 0, 7, "S", i, None, None, 3, 1, 5, 0, False, None, dt.datetime(2024, 2, 2, 3))
+             for i in range(3)]
+    late = [(day, "a", 9, 500, 0, 7, "S", 3, None, None, 3, 1, 5, 0, True, None, dt.datetime(2024, 2, 3, 3))]
+    other = [(day, "b", 8, 600, 0, 7, "S", 0, None, None, 1, 1, 5, 0, False, None, dt.datetime(2024, 2, 2, 3))]
+    apc = spark.createDataFrame(first + late + other, APC)
+    store = f"{scratch}/store"
+    incremental.update_clean_ridership(apc, store, until=dt.datetime(2024, 2, 2, 12))
+    assert incremental.read_clean_ridership(spark, store).where("route_id = 9").count() == 3
+    incremental.update_clean_ridership(apc, store)
+    got = incremental.read_clean_ridership(spark, store)
+    assert got.where("route_id = 9").count() == 0
+    assert sorted(map(tuple, got.select(*ops.APC_COLUMNS).collect())) == sorted(
+        map(tuple, ops.complete_trips(apc).select(*ops.APC_COLUMNS).collect()))

@@ -96,6 +96,7 @@ def update_clean_ridership(apc: DataFrame, store: str, until=None) -> int:
         received.where(F.col("ingested_at") <= F.lit(new_mark)).join(days, ["agency", "transit_date"], "left_semi"))
     data = f"{store}/ridership"
     staged_path = f"{store}/_staging/v={version + 1}"
+    parts = None
     if _exists(spark, data):
         stored = spark.read.option("basePath", data).parquet(data)
         parts = recomputed.select(*apc_ops.PARTITION_COLUMNS).unionByName(
@@ -103,13 +104,37 @@ def update_clean_ridership(apc: DataFrame, store: str, until=None) -> int:
         carried = (stored.join(parts, apc_ops.PARTITION_COLUMNS, "left_semi")
                    .join(days, ["agency", "transit_date"], "left_anti"))
         staged = recomputed.unionByName(carried.select(*recomputed.columns))
+        # The affected partition keys are read from the store, so they are staged before it is rewritten.
+        parts.write.mode("overwrite").parquet(f"{staged_path}-partitions")
+        parts = spark.read.parquet(f"{staged_path}-partitions")
     else:
         staged = recomputed
     staged.write.mode("overwrite").parquet(staged_path)
-    apc_ops.write_partitioned(spark.read.parquet(staged_path), data)
+    staged = spark.read.parquet(staged_path)
+    apc_ops.write_partitioned(staged, data)
+    if parts is not None:
+        _clear_emptied_partitions(spark, data, parts, staged)
     _commit(spark, store, version + 1, new_mark)
     return version + 1
 
 
+def _clear_emptied_partitions(spark: SparkSession, data: str, parts: DataFrame, staged: DataFrame) -> None:
+    """Overwrite partitions that held rows of the recomputed days but have none left with an empty file.
+
+    A partition overwrite never touches a partition it writes no rows to, so a
+    day-and-route whose only trip turned out disrupted would keep its old rows.
+    Only the keys of such partitions reach the driver; they are bounded by the
+    partitions this run touched.
+    """
+    emptied = parts.join(staged.select(*apc_ops.PARTITION_COLUMNS).distinct(), apc_ops.PARTITION_COLUMNS,
+                         "left_anti").collect()
+    if not emptied:
+        return
+    data_schema = spark.read.option("basePath", data).parquet(data).drop(*apc_ops.PARTITION_COLUMNS).schema
+    for row in emptied:
+        leaf = "/".join(f"{c}={row[c]}" for c in apc_ops.PARTITION_COLUMNS)
+        spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(f"{data}/{leaf}")
+
+
 def read_clean_ridership(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.option("basePath", f"{store}/ridership").parquet(f"{store}/ridership")
