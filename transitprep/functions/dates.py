@@ -45,6 +45,7 @@ def days_between(later: Column | str, earlier: Column | str) -> Column:
 
 
 def month_start(col: Column | str) -> Column:
+    """First day of the month of a date."""
     return F.trunc(col, "MM")
 
 

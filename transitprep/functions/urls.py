@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 
 def last_segment(path: Column | str) -> Column:
+    """Text after the last ``/`` (a file name or the last URL path segment)."""
     return F.substring_index(F.col(path) if isinstance(path, str) else path, "/", -1)
 
 
@@ -17,8 +18,10 @@ def second_last_segment(path: Column | str) -> Column:
 
 
 def without_query(url: Column | str) -> Column:
+    """URL without its ``?query`` part."""
     return F.substring_index(F.col(url) if isinstance(url, str) else url, "?", 1)
 
 
 def url_host(url: Column | str) -> Column:
+    """Host part of a URL, NULL when it does not parse."""
     return F.try_parse_url(F.col(url) if isinstance(url, str) else url, F.lit("HOST"))

@@ -237,6 +237,7 @@ def coverage_gaps(resolved_oldest: DataFrame) -> DataFrame:
 
 
 def inverted_windows(resolved_oldest: DataFrame) -> DataFrame:
+    """Resolved oldest-first versions whose effective window ends before it begins."""
     return (resolved_oldest.where(F.col("real_end_date") < F.col("real_begin_date"))
             .select("series_id", "gtfs_file", "begin_date", "end_date", "real_begin_date", "real_end_date"))
 
@@ -314,10 +315,12 @@ def attach_version(facts: DataFrame, by_day: DataFrame, series_col: str = "agenc
 
 
 def oldest_first_days(resolved_oldest: DataFrame, bounds: DataFrame | None = None) -> DataFrame:
+    """Version in force per (series, day) under the oldest-first windows."""
     return version_by_day(resolved_oldest, "real_begin_date", "real_end_date", bounds)
 
 
 def newest_first_days(resolved_newest: DataFrame, bounds: DataFrame | None = None) -> DataFrame:
+    """Version in force per (series, day) under the newest-first windows (begin date to effective end)."""
     return version_by_day(resolved_newest, "begin_date", "real_end_date", bounds)
 
 

@@ -18,6 +18,7 @@ MANIFEST_COLUMNS = ["series_id", "gtfs_file", "link_date", "url", "download_url"
 
 
 def successful(pages: DataFrame) -> DataFrame:
+    """Fetches with status 200 and a body."""
     return pages.where((F.col("http_status") == 200) & F.col("html").isNotNull())
 
 
@@ -42,6 +43,7 @@ def page_links(anchors: DataFrame, page_urls: DataFrame) -> DataFrame:
 
 
 def is_pagination(href: str = "href"):
+    """Whether an href names another listing page (contains ``p=``)."""
     return F.col(href).contains("p=")
 
 

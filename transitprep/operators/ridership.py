@@ -80,6 +80,7 @@ def trip_profile(clean: DataFrame) -> DataFrame:
 
 
 def daily_route_boardings(clean: DataFrame) -> DataFrame:
+    """Distinct trips, boardings, alightings and records per (agency, day, route); NULL counts are ignored."""
     return (clean.groupBy("agency", "transit_date", "route_id").agg(
         F.count_distinct("trip_id").alias("trips"),
         F.coalesce(F.sum("ons"), F.lit(0)).cast("long").alias("boardings"),

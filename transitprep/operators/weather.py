@@ -20,6 +20,7 @@ EXPORT_COLUMNS = ["Time", "tempf", "dewPt", "rh", "wdir_cardinal", "wspd", "gust
 
 
 def location_id(station: str = "weather_station", number: str = "number", country: str = "country_code"):
+    """Service location id ``{STATION}:{number}:{country}`` of a request."""
     return F.concat_ws(":", F.upper(F.col(station)), F.col(number).cast("string"), F.col(country))
 
 

@@ -19,6 +19,7 @@ ROUTES_COLUMNS = ["route_id", "route_short_name", "route_long_name", "route_type
 
 
 def archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored archives with their series (folder) and file name."""
     return with_archive_keys(tables.load(spark, data_dir, "feed_archives"))
 
 
@@ -28,6 +29,7 @@ def service_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue of readable archives as a lazy DataFrame (not stored)."""
     return ops.catalog_from_summary(service_summary(spark, data_dir))
 
 
@@ -40,16 +42,19 @@ def build_catalog(spark: SparkSession, data_dir: str, out: str) -> tuple[DataFra
 
 
 def feed_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per readable archive: series, file, publication date and service span; written with its quarantine."""
     cat, _ = build_catalog(spark, data_dir, output_dir(spark, "feed_catalog"))
     return cat
 
 
 def feed_catalog_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archives refused by the catalogue with the first reason that applies; written with the catalogue."""
     _, rejects = build_catalog(spark, data_dir, output_dir(spark, "feed_catalog_rejects"))
     return rejects
 
 
 def build_oldest_first(spark: SparkSession, data_dir: str, out: str) -> tuple[DataFrame, DataFrame]:
+    """Write the catalogue, quarantine and raw and resolved oldest-first timelines below ``out``."""
     cat, _ = build_catalog(spark, data_dir, out)
     raw = write_table(ops.oldest_first_raw(cat), f"{out}/timeline_oldest_first_raw")
     resolved = write_table(ops.oldest_first_resolved(raw), f"{out}/timeline_oldest_first")
@@ -57,6 +62,7 @@ def build_oldest_first(spark: SparkSession, data_dir: str, out: str) -> tuple[Da
 
 
 def build_newest_first(spark: SparkSession, data_dir: str, out: str) -> tuple[DataFrame, DataFrame]:
+    """Write the catalogue, quarantine and raw and resolved newest-first timelines below ``out``."""
     cat, _ = build_catalog(spark, data_dir, out)
     raw = write_table(ops.newest_first_raw(cat), f"{out}/timeline_newest_first_raw")
     resolved = write_table(ops.newest_first_resolved(cat), f"{out}/timeline_newest_first")
@@ -64,57 +70,69 @@ def build_newest_first(spark: SparkSession, data_dir: str, out: str) -> tuple[Da
 
 
 def feed_timeline_oldest_first_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every catalogued version with its oldest-first window, before pruning; written as a table."""
     out = output_dir(spark, "feed_timeline_oldest_first_raw")
     cat, _ = build_catalog(spark, data_dir, out)
     return write_table(ops.oldest_first_raw(cat), f"{out}/timeline_oldest_first_raw")
 
 
 def feed_timeline_oldest_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolved oldest-first timeline: which version is in force from when to when, with gaps."""
     return build_oldest_first(spark, data_dir, output_dir(spark, "feed_timeline_oldest_first"))[1]
 
 
 def feed_timeline_newest_first_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every catalogued version with its newest-first end, before pruning; written as a table."""
     out = output_dir(spark, "feed_timeline_newest_first_raw")
     cat, _ = build_catalog(spark, data_dir, out)
     return write_table(ops.newest_first_raw(cat), f"{out}/timeline_newest_first_raw")
 
 
 def feed_timeline_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolved newest-first timeline: newest versions win, contained older ones are dropped."""
     return build_newest_first(spark, data_dir, output_dir(spark, "feed_timeline_newest_first"))[1]
 
 
 # ----------------------------------------------------------------- in-memory views for analyses
 
 def resolved_oldest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolved oldest-first timeline as a lazy DataFrame."""
     return ops.oldest_first_resolved(ops.oldest_first_raw(catalog(spark, data_dir)))
 
 
 def resolved_newest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolved newest-first timeline as a lazy DataFrame."""
     return ops.newest_first_resolved(catalog(spark, data_dir))
 
 
 def feed_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of days between kept oldest-first versions when no version was declared in service."""
     return ops.coverage_gaps(resolved_oldest(spark, data_dir))
 
 
 def inverted_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolved oldest-first versions whose window ends before it begins."""
     return ops.inverted_windows(resolved_oldest(spark, data_dir))
 
 
 def overlapping_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of resolved oldest-first windows of one agency that share days, with the shared count."""
     return ops.overlapping_windows(resolved_oldest(spark, data_dir))
 
 
 def superseded_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versions the newest-first rule drops, with each newer version that contains them."""
     return ops.superseded_pairs(ops.dedupe_spans_keep_newest(catalog(spark, data_dir)))
 
 
 def feed_version_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versions published per agency and year, distinct spans and mean span length."""
     return ops.version_churn(catalog(spark, data_dir))
 
 
 def resolution_disagreement_days(spark: SparkSession, data_dir: str) -> DataFrame:
     # Both rules read the catalogue; checkpointing it unpacks the archives once and cuts the lineage.
+    """Days on which the oldest-first and newest-first rules pick different versions."""
     cat = catalog(spark, data_dir).checkpoint()
     old = ops.oldest_first_days(ops.oldest_first_resolved(ops.oldest_first_raw(cat)))
     new = ops.newest_first_days(ops.newest_first_resolved(cat))
@@ -132,6 +150,7 @@ def _int(col: str):
 
 
 def unpack_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every data line of calendar.txt in every archive that opens, typed."""
     rows = _unpacked(spark, data_dir, ops.CALENDAR, CALENDAR_COLUMNS)
     return rows.select("series_id", "gtfs_file", "service_id",
                        *[_int(d) for d in CALENDAR_COLUMNS[1:8]],
@@ -139,18 +158,21 @@ def unpack_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unpack_calendar_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every data line of calendar_dates.txt in every archive that opens, typed."""
     rows = _unpacked(spark, data_dir, ops.CALENDAR_DATES, CALENDAR_DATES_COLUMNS)
     return rows.select("series_id", "gtfs_file", "service_id", compact_date("date").alias("date"),
                        _int("exception_type"))
 
 
 def unpack_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every data line of routes.txt in every archive that opens, to know which routes a version carries."""
     rows = _unpacked(spark, data_dir, "routes.txt", ROUTES_COLUMNS)
     return rows.select("series_id", "gtfs_file", "route_id", "route_short_name", "route_long_name",
                        _int("route_type"))
 
 
 def route_changes_between_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Routes added or removed between consecutive resolved oldest-first versions."""
     return ops.route_changes(resolved_oldest(spark, data_dir), unpack_routes(spark, data_dir))
 
 

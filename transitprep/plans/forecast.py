@@ -71,6 +71,7 @@ def forecast(daily: DataFrame, weather: DataFrame, holdout_share: float = 0.2) -
 
 
 def ridership_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily route boardings with their forecast and a hold-out flag; see the module docstring."""
     clean = apc_ops.complete_trips(tables.load(spark, data_dir, "apc_events"))
     daily = apc_ops.daily_route_boardings(clean)
     weather = daily_weather(weather_plans.boardings_with_weather(spark, data_dir))

@@ -16,10 +16,12 @@ START_DATE = "2023-10-01"
 
 
 def sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The agencies whose archive listings are stored."""
     return tables.load(spark, data_dir, "feed_sources")
 
 
 def pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored fetches of listing pages."""
     return tables.load(spark, data_dir, "listing_pages")
 
 
@@ -47,15 +49,18 @@ def resolve_sources(srcs: DataFrame, companies: list[str] | None) -> DataFrame:
 
 def feed_links(spark: SparkSession, data_dir: str, companies: list[str] | None = None,
                start: str | None = START_DATE, end: str | None = None) -> DataFrame:
+    """Dated version links of the chosen companies between ``start`` and ``end``, one pagination hop."""
     srcs = resolve_sources(sources(spark, data_dir), companies)
     return ops.collect_links(srcs, _links_in_use(spark, data_dir), start, end, hops=1)
 
 
 def collect_feed_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dated version links of every agency from its seed page and the pages it paginates to."""
     return feed_links(spark, data_dir)
 
 
 def manifest(spark: SparkSession, data_dir: str, companies: list[str] | None = None) -> DataFrame:
+    """Download manifest (overwrite naming) as a lazy DataFrame."""
     srcs = resolve_sources(sources(spark, data_dir), companies)
     links = ops.collect_links(srcs, _links_in_use(spark, data_dir), START_DATE, None, hops=1)
     return ops.manifest_overwrite(ops.name_links(links, srcs))
@@ -68,6 +73,7 @@ def build_download_manifest(spark: SparkSession, data_dir: str, companies: list[
 
 
 def build_download_manifest_keep_existing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Download manifest that never replaces a stored or earlier archive: colliding names get ``-1`` suffixes."""
     srcs = sources(spark, data_dir)
     links = ops.collect_links(srcs, _links_in_use(spark, data_dir), START_DATE, None, hops=1)
     stored = ops.stored_archives(tables.load(spark, data_dir, "feed_archives"))
@@ -75,11 +81,13 @@ def build_download_manifest_keep_existing(spark: SparkSession, data_dir: str) ->
 
 
 def pending_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Manifest entries with no non-empty stored archive yet, to restart the fetcher."""
     stored = ops.stored_archives(tables.load(spark, data_dir, "feed_archives"))
     return ops.pending(manifest(spark, data_dir), stored)
 
 
 def manifest_vs_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Manifest entries and stored archives matched: missing, empty, unlisted or stored."""
     stored = ops.stored_archives(tables.load(spark, data_dir, "feed_archives"))
     return ops.reconcile(manifest(spark, data_dir), stored)
 

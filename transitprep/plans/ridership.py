@@ -18,6 +18,7 @@ LABELLED_COLUMNS = ["transit_date", "agency", "route_id", "trip_id", "stop_id",
 
 
 def apc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw passenger-count records."""
     return tables.load(spark, data_dir, "apc_events")
 
 
@@ -33,6 +34,7 @@ def store_clean_ridership(spark: SparkSession, data_dir: str, path: str) -> Data
 
 
 def clean_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete passenger-count records, stored by year, month, day and route and read back."""
     stored = store_clean_ridership(spark, data_dir, f"{output_dir(spark, 'clean_ridership')}/ridership")
     return stored.select(*ops.APC_COLUMNS, "year", "month", "day")
 
@@ -72,10 +74,12 @@ def ridership_with_feed_version(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def ridership_with_feed_version_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every clean record labelled with the version in force under the newest-first rule."""
     return with_feed_version(spark, data_dir, "newest").select(*LABELLED_COLUMNS)
 
 
 def ridership_days_without_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Service days with ridership but no version in force, per agency."""
     labelled = with_feed_version(spark, data_dir, "oldest")
     return (labelled.groupBy("agency", "transit_date")
             .agg(F.count_if(F.col("gtfs_file").isNotNull()).alias("_matched"),
@@ -84,6 +88,7 @@ def ridership_days_without_feed(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def boardings_by_feed_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Service days, trips, boardings and out-of-span records per schedule version."""
     labelled = with_feed_version(spark, data_dir, "oldest").where(F.col("gtfs_file").isNotNull())
     per_trip = (labelled.groupBy("agency", "gtfs_file", "transit_date", "trip_id")
                 .agg(F.sum("ons").alias("_ons"), F.count_if(~F.col("in_service_span")).alias("_outside")))
@@ -95,6 +100,7 @@ def boardings_by_feed_version(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ridership_routes_missing_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Routes seen in ridership that the version in force does not list."""
     labelled = with_feed_version(spark, data_dir, "oldest").where(F.col("gtfs_file").isNotNull())
     routes = (feed_plans.unpack_routes(spark, data_dir)
               .select(F.col("series_id").alias("agency"), "gtfs_file", strip_space("route_id").alias("_route")).distinct())
@@ -104,46 +110,57 @@ def ridership_routes_missing_from_feed(spark: SparkSession, data_dir: str) -> Da
 
 
 def trip_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per observed trip: stops, boardings, peak load, first arrival and last departure."""
     return ops.trip_profile(clean(spark, data_dir))
 
 
 def daily_route_boardings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily trips, boardings and alightings per agency and route."""
     return ops.daily_route_boardings(clean(spark, data_dir))
 
 
 def route_boardings_rolling_7d(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven-day trailing boardings per route for trend charts."""
     return ops.rolling_7d(ops.daily_route_boardings(clean(spark, data_dir)))
 
 
 def top_routes_by_boardings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five busiest routes of each agency."""
     return ops.top_routes(clean(spark, data_dir), 5)
 
 
 def stop_boardings_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boardings and routes per stop, dense-ranked within each agency."""
     return ops.stop_ranks(clean(spark, data_dir))
 
 
 def hourly_boardings_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boardings by ISO weekday and local hour per agency."""
     return ops.hourly_profile(clean(spark, data_dir))
 
 
 def boardings_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boardings by agency, route and month with subtotals and a grand total."""
     return ops.rollup_boardings(clean(spark, data_dir))
 
 
 def boardings_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route-days more than three standard deviations from the route mean."""
     return ops.anomalies(ops.daily_route_boardings(clean(spark, data_dir)))
 
 
 def ridership_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per agency and day, records that arrived more than once."""
     return ops.duplicate_counts(apc(spark, data_dir))
 
 
 def late_ridership_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after service records arrive, per agency and month."""
     return ops.arrival_delays(apc(spark, data_dir))
 
 
 def disrupted_trip_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per route, those disrupted and those kept by cleaning."""
     return ops.disruption_shares(apc(spark, data_dir))
 
 
@@ -181,6 +198,7 @@ def approx_boardings_quantiles(spark: SparkSession, data_dir: str, accuracy: int
 
 
 def sample_trips(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """A reproducible sample of whole trips (one percent by default)."""
     return (ops.sample_trips(clean(spark, data_dir), fraction, seed)
             .select("transit_date", "agency", "route_id", "trip_id", "stop_sequence", "ons", "offs", "load"))
 

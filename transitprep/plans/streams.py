@@ -22,6 +22,7 @@ from transitprep.streaming import weather as weather_stream
 
 
 def feed_catalog_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue built by a file stream over the stored archives, then read back."""
     base = scratch_dir(spark, "feed_catalog_stream")
     src = feed_stream.archive_stream(spark, data_dir, "feed_archives.parquet")
     feed_stream.start_catalog_stream(src, f"{base}/out", f"{base}/checkpoint").awaitTermination()
@@ -29,6 +30,7 @@ def feed_catalog_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_stream_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observation table built by a stream of stored responses, newest response per month winning."""
     base = scratch_dir(spark, "weather_stream_observations")
     src = weather_stream.response_stream(spark, data_dir, "weather_responses.parquet")
     weather_stream.start_observation_stream(src, f"{base}/store", f"{base}/checkpoint").awaitTermination()
@@ -36,6 +38,7 @@ def weather_stream_observations(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def ridership_stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct passenger-count records written once each by a checkpointed stream."""
     base = scratch_dir(spark, "ridership_stream_dedupe")
     src = apc_stream.apc_stream(spark, data_dir, "apc_events.parquet")
     apc_stream.start_dedupe_stream(src, f"{base}/store", f"{base}/checkpoint").awaitTermination()
@@ -43,6 +46,7 @@ def ridership_stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ridership_stream_daily_boardings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily boardings per route emitted by a stream as each day closes."""
     base = scratch_dir(spark, "ridership_stream_daily_boardings")
     src = apc_stream.apc_stream(spark, data_dir, "apc_events.parquet")
     apc_stream.start_daily_boardings_stream(src, f"{base}/store", f"{base}/checkpoint").awaitTermination()

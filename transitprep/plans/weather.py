@@ -28,18 +28,22 @@ OBSERVATION_COLUMNS = ["location_id", "month_start", "pos", "response_id", "obs_
 
 
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored weather requests."""
     return tables.load(spark, data_dir, "weather_requests")
 
 
 def parsed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored responses with their parsed observations and refusal reason."""
     return with_observations(tables.load(spark, data_dir, "weather_responses"))
 
 
 def months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid requests expanded to the whole months they need."""
     return ops.request_months(requests(spark, data_dir))
 
 
 def weather_request_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests that can yield no series, with the reason."""
     return ops.request_rejects(requests(spark, data_dir))
 
 
@@ -51,6 +55,7 @@ def weather_response_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plan_weather_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One fetch per request and whole month, without any credential."""
     return ops.backfill_plan(months(spark, data_dir))
 
 
@@ -71,6 +76,7 @@ def observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every element of the chosen stored response per location and month, with its position."""
     return observations(spark, data_dir)
 
 
@@ -161,14 +167,17 @@ def export_weather_csv(spark: SparkSession, data_dir: str, overwrite: bool = Tru
 
 
 def weather_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last report of every UTC hour between a request's first and last report; empty hours marked."""
     return ops.hourly(_series(spark, data_dir)[2])
 
 
 def weather_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per request and local day: temperature range, mean wind, wet reports, commonest condition."""
     return ops.daily_summary(_series(spark, data_dir)[2])
 
 
 def weather_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per request month: whether a response was used and how many UTC hours it covers."""
     m, chosen, _ = _series(spark, data_dir)
     return ops.coverage(m, chosen)
 
@@ -209,17 +218,20 @@ def trips_with_weather(trips: DataFrame, sources: DataFrame, obs: DataFrame, loo
 
 
 def boardings_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each clean trip with the last report of its agency's station in the two hours before it started."""
     trips = apc_ops.trip_profile(apc_ops.complete_trips(tables.load(spark, data_dir, "apc_events")))
     return trips_with_weather(trips, tables.load(spark, data_dir, "feed_sources"), observations(spark, data_dir))
 
 
 def boardings_by_weather_condition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean trip boardings per agency and reported condition."""
     condition = F.coalesce(F.lower(strip_space("wx_phrase")), F.lit("unknown"))
     return (boardings_with_weather(spark, data_dir).groupBy("agency", condition.alias("condition"))
             .agg(F.count(F.lit(1)).alias("trips"), F.avg("boardings").alias("mean_boardings")))
 
 
 def rain_vs_dry_boardings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per route, mean trip boardings in wet and dry weather and their ratio."""
     wet = F.col("precip") > 0
     b = F.col("boardings")
     res = (boardings_with_weather(spark, data_dir).where(F.col("obs_time_gmt").isNotNull())

@@ -30,6 +30,7 @@ def archive_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet
 
 
 def catalog_batch(out: str):
+    """The micro-batch writer: catalogue rows and rejects of one batch, under its batch id."""
     def run(batch: DataFrame, batch_id: int) -> None:
         summary = ops.archive_service_summary(
             unpack_members(with_archive_keys(batch), ops.SERVICE_MEMBERS)).persist()
@@ -41,6 +42,7 @@ def catalog_batch(out: str):
 
 
 def start_catalog_stream(archives: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start the catalogue stream; with ``available_now`` it processes every present file and stops."""
     writer = archives.writeStream.foreachBatch(catalog_batch(out)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -69,6 +69,7 @@ def update_feed_catalog(archives: DataFrame, store: str) -> int:
 
 
 def read_versioned(spark: SparkSession, store: str, name: str) -> DataFrame:
+    """The last committed version of a table kept by ``update_feed_catalog``."""
     version, _ = committed(spark, store)
     return spark.read.parquet(f"{store}/{name}/v={version}")
 
@@ -137,4 +138,5 @@ def _clear_emptied_partitions(spark: SparkSession, data: str, parts: DataFrame,
 
 
 def read_clean_ridership(spark: SparkSession, store: str) -> DataFrame:
+    """The stored clean ridership kept by ``update_clean_ridership``."""
     return spark.read.option("basePath", f"{store}/ridership").parquet(f"{store}/ridership")

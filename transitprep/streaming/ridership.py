@@ -40,6 +40,7 @@ STATE_SCHEMA = T.StructType([T.StructField("boardings", T.LongType()), T.StructF
 
 def apc_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Passenger-count files below ``folder`` as a stream, oldest files first."""
     reader = spark.readStream.option("pathGlobFilter", file_glob).schema(APC_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -92,5 +93,6 @@ def daily_boardings_stream(apc: DataFrame, disorder: str = "1 hour") -> DataFram
 
 
 def start_daily_boardings_stream(apc: DataFrame, sink: str, checkpoint: str, disorder: str = "1 hour") -> StreamingQuery:
+    """Start the day-closing stream into a Parquet sink with a checkpoint."""
     return (daily_boardings_stream(apc, disorder).writeStream.format("parquet").option("path", sink)
             .option("checkpointLocation", checkpoint).outputMode("append").trigger(availableNow=True).start())

@@ -24,6 +24,7 @@ KEYS = ["location_id", "start_date"]
 
 def response_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stored response files below ``folder`` as a stream, oldest files first."""
     reader = spark.readStream.option("pathGlobFilter", file_glob).schema(RESPONSE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -37,6 +38,7 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def observations_batch(store: str):
+    """The micro-batch writer: quarantine, then replace station-months with newer responses."""
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         parsed = with_observations(batch).persist()
@@ -64,9 +66,11 @@ def observations_batch(store: str):
 
 
 def start_observation_stream(responses: DataFrame, store: str, checkpoint: str) -> StreamingQuery:
+    """Start the observation stream; it processes every present file and stops."""
     return (responses.writeStream.foreachBatch(observations_batch(store))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def read_observations(spark: SparkSession, store: str) -> DataFrame:
+    """The current observation table."""
     return spark.read.parquet(f"{store}/observations")
