@@ -55,8 +55,9 @@ def test_approx_distinct_within_bounds(spark, data_root, sf):
             assert abs(est - true) <= tol * true
 
 
-def test_approx_quantiles_within_rank_tolerance(spark, data_root):
-    d = f"{data_root}/sf0.01"
+@pytest.mark.parametrize("sf", ["sf0.01", "sf0.1"])
+def test_approx_quantiles_within_rank_tolerance(spark, data_root, sf):
+    d = f"{data_root}/{sf}"
     trips = ops.trip_profile(jobs.clean(spark, d)).select("agency", "route_id", "boardings").collect()
     groups = {}
     for r in trips:
