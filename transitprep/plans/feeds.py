@@ -9,7 +9,7 @@ from transitprep import tables
 from transitprep.functions.dates import compact_date
 from transitprep.io import write_table
 from transitprep.operators import feeds as ops
-from transitprep.session import output_dir
+from transitprep.session import output_dir, shared_dir
 from transitprep.sources.archives import member_table, unpack_members, with_archive_keys
 
 CALENDAR_COLUMNS = ["service_id", "monday", "tuesday", "wednesday", "thursday", "friday", "saturday",
@@ -133,6 +133,7 @@ def feed_version_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolution_disagreement_days(spark: SparkSession, data_dir: str) -> DataFrame:
     # Both rules read the catalogue; checkpointing it unpacks the archives once and cuts the lineage.
     """Days on which the oldest-first and newest-first rules pick different versions."""
+    shared_dir(spark)
     cat = catalog(spark, data_dir).checkpoint()
     old = ops.oldest_first_days(ops.oldest_first_resolved(ops.oldest_first_raw(cat)))
     new = ops.newest_first_days(ops.newest_first_resolved(cat))

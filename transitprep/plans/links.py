@@ -9,7 +9,7 @@ from transitprep import tables
 from transitprep.functions.urls import second_last_segment, without_query
 from transitprep.io import write_table
 from transitprep.operators import links as ops
-from transitprep.session import output_dir
+from transitprep.session import output_dir, shared_dir
 from transitprep.sources.html import extract_anchors
 
 START_DATE = "2023-10-01"
@@ -107,6 +107,7 @@ def crawl_listing_closure(spark: SparkSession, data_dir: str, max_hops: int = 10
     edges = (links.where(ops.is_pagination()).select("page_url", "href")).persist()
     stored_urls = ops.successful(pages(spark, data_dir)).select("url").distinct()
     frontier = ops.seeds(srcs).select("series_id", "url").withColumn("hops", F.lit(0))
+    shared_dir(spark)
     reached = frontier.checkpoint()
     frontier = reached
     hop = 0

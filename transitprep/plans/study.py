@@ -13,7 +13,7 @@ from transitprep.operators import weather as weather_ops
 from transitprep.plans import feeds as feed_plans
 from transitprep.plans import links as link_plans
 from transitprep.plans import weather as weather_plans
-from transitprep.session import output_dir
+from transitprep.session import output_dir, shared_dir
 
 
 def agency_ridership_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +22,7 @@ def agency_ridership_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     apc = tables.load(spark, data_dir, "apc_events")
     clean = apc_ops.complete_trips(apc)
     # Catalogue and quarantine counts both read the archive summary; checkpoint it so archives are unpacked once.
+    shared_dir(spark)
     summary = feed_plans.service_summary(spark, data_dir).checkpoint()
     cat = feed_ops.catalog_from_summary(summary)
     resolved = feed_ops.oldest_first_resolved(feed_ops.oldest_first_raw(cat))
