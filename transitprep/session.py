@@ -6,8 +6,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the jobs are tuned for.  Arrow batches stay small because one row of
-# a schedule archive table carries a whole zip file.
+# Settings the jobs are tuned for.  Arrow batches are capped by rows and by bytes
+# because one row of a schedule archive table carries a whole zip file.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -17,6 +17,7 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "64",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "256m",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
