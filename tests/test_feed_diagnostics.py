@@ -10,6 +10,7 @@ import pytest
 
 from transitprep.plans import feeds as jobs
 from transitprep.plans import ridership as apc_jobs
+from transitprep.plans import study
 
 from feeds_restated import (brute_catalog, brute_newest, brute_newest_deduped, brute_oldest, compact_day,
                              csv_rows, day_choice)
@@ -202,3 +203,25 @@ def test_stop_boardings_by_feed_version(spark, ref):
     got = {(r.agency, r.gtfs_file, r.stop): (r.boardings, r.alightings, r.service_days, r.trips)
            for r in apc_jobs.stop_boardings_by_feed_version(spark, folder).collect()}
     assert got == want
+
+
+def test_agency_summary(spark, ref):
+    folder, cat, resolved, _ = ref
+    stored = duckdb.sql(f"SELECT path, content FROM '{folder}/feed_archives.parquet'").fetchall()
+    _, rejects = brute_catalog(stored)
+    sources = duckdb.sql(f"SELECT company, weather_station FROM '{folder}/feed_sources.parquet'").fetchall()
+    raw = dict(duckdb.sql(f"SELECT agency, count(*) FROM '{folder}/apc_events.parquet' GROUP BY agency").fetchall())
+    clean = apc_jobs.clean(spark, folder).select("agency", "transit_date").collect()
+    clean_rows = collections.Counter(r.agency for r in clean)
+    old = day_choice([(s, f, rb, re_) for (s, f), (rb, re_, _) in resolved.items()])
+    days = collections.defaultdict(set)
+    for r in clean:
+        days[r.agency].add(r.transit_date)
+    want = {}
+    for company, station in sources:
+        want[company] = (raw.get(company, 0), clean_rows.get(company, 0),
+                         sum(1 for s, _ in cat if s == company), sum(1 for s, _ in rejects if s == company),
+                         sum(1 for d in days[company] if (company, d) not in old), station is not None)
+    got = {r.company: (r.raw_rows, r.clean_rows, r.versions, r.rejected, r.uncovered_days, r.has_station)
+           for r in study.agency_ridership_summary(spark, folder).collect()}
+    assert got == want
