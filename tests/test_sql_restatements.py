@@ -39,6 +39,7 @@ CASES = {
                                        weather_sql.BOARDINGS_BY_WEATHER_CONDITION_SQL),
     "rain_vs_dry_boardings": (weather_jobs.rain_vs_dry_boardings, weather_sql.RAIN_VS_DRY_BOARDINGS_SQL),
     "weather_response_rejects": (weather_jobs.weather_response_rejects, weather_sql.WEATHER_RESPONSE_REJECTS_SQL),
+    "export_weather_csv": (weather_jobs.export_weather_csv, weather_sql.EXPORT_WEATHER_CSV_SQL),
 }
 
 
@@ -98,7 +99,7 @@ def test_validation_matches_sql_restatement(spark, con, data_root):
 @pytest.mark.parametrize("name", ["plan_weather_backfill", "weather_request_rejects", "pending_weather_fetches",
                                   "parse_observations", "weather_history", "weather_daily_summary",
                                   "weather_hourly", "weather_coverage", "boardings_with_weather",
-                                  "weather_response_rejects"])
+                                  "weather_response_rejects", "export_weather_csv"])
 def test_weather_jobs_match_sql_restatement_on_sf01(spark, data_root, name):
     job, text = CASES[name]
     df = job(spark, f"{data_root}/sf0.1")

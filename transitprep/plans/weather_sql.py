@@ -219,3 +219,23 @@ WITH r AS (
   FROM weather_responses)
 SELECT * FROM r WHERE reason IS NOT NULL
 """
+
+EXPORT_WEATHER_CSV_SQL = f"""
+WITH {_VALID_MONTHS}, {_USABLE},
+chosen AS (
+  SELECT * FROM usable
+  QUALIFY row_number() OVER (PARTITION BY location_id, start_date, end_date
+                             ORDER BY fetched_at DESC, response_id DESC) = 1),
+firsts AS (
+  SELECT m.request_id, m.m, json_extract_string(c.body, '$.observations[0].obs_name') AS obs_name
+  FROM months m JOIN chosen c
+    ON c.location_id = upper(m.weather_station) || ':' || CAST(m.number AS VARCHAR) || ':' || m.country_code
+   AND c.start_date = strftime(m.m, '%Y%m%d') AND c.end_date = strftime(last_day(m.m), '%Y%m%d')),
+last AS (SELECT request_id, arg_max(obs_name, m) AS obs_name FROM firsts GROUP BY request_id),
+counts AS (SELECT request_id, count(*) AS rows FROM ({WEATHER_HISTORY_SQL}) GROUP BY request_id)
+SELECT r.request_id,
+       replace(l.obs_name, '/', '_') || '_' || r.weather_station || '_' || r.country_code || '_' || r.start_date
+         || '_' || r.end_date || '.csv' AS export_name,
+       c.rows
+FROM weather_requests r JOIN last l USING (request_id) JOIN counts c USING (request_id)
+"""
