@@ -9,6 +9,7 @@ import pytest
 from transitprep.operators import ridership as ops
 from transitprep.plans import ridership as jobs
 from transitprep.plans import ridership_sql as sql
+from transitprep.plans import streams
 from transitprep.plans import weather as weather_jobs
 from transitprep.plans import weather_sql
 
@@ -26,6 +27,10 @@ CASES = {
     "ridership_duplicates": (jobs.ridership_duplicates, sql.RIDERSHIP_DUPLICATES_SQL),
     "late_ridership_rows": (jobs.late_ridership_rows, sql.LATE_RIDERSHIP_ROWS_SQL),
     "disrupted_trip_share": (jobs.disrupted_trip_share, sql.DISRUPTED_TRIP_SHARE_SQL),
+    "ridership_slice": (jobs.ridership_slice, sql.RIDERSHIP_SLICE_SQL),
+    "ridership_stream_dedupe": (streams.ridership_stream_dedupe, sql.RIDERSHIP_STREAM_DEDUPE_SQL),
+    "ridership_stream_daily_boardings": (streams.ridership_stream_daily_boardings,
+                                         sql.RIDERSHIP_STREAM_DAILY_BOARDINGS_SQL),
     "plan_weather_backfill": (weather_jobs.plan_weather_backfill, weather_sql.PLAN_WEATHER_BACKFILL_SQL),
     "weather_request_rejects": (weather_jobs.weather_request_rejects, weather_sql.WEATHER_REQUEST_REJECTS_SQL),
     "pending_weather_fetches": (weather_jobs.pending_weather_fetches, weather_sql.PENDING_WEATHER_FETCHES_SQL),

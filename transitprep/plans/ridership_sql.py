@@ -126,3 +126,22 @@ WITH checked AS (
   FROM apc_events)
 SELECT * FROM checked WHERE problems <> ''
 """
+
+RIDERSHIP_SLICE_SQL = f"""{_CLEAN}
+SELECT * FROM clean WHERE year = 2023 AND month = 9 AND day = 12 AND route_id = 18
+"""
+
+RIDERSHIP_STREAM_DEDUPE_SQL = """
+SELECT DISTINCT transit_date, agency, route_id, trip_id, direction_id, vehicle_id, stop_id, stop_sequence,
+       arrival_time, departure_time, ons, offs, load, overload_id, disrupted, remark, ingested_at
+FROM apc_events
+"""
+
+RIDERSHIP_STREAM_DAILY_BOARDINGS_SQL = f"""
+WITH counted AS (
+  SELECT DISTINCT * FROM ({RIDERSHIP_STREAM_DEDUPE_SQL})
+  WHERE overload_id = 0
+    AND epoch(ingested_at) < CAST(transit_date - DATE '1970-01-01' AS BIGINT) * 86400 + 4 * 86400)
+SELECT agency, transit_date, route_id, CAST(coalesce(sum(ons), 0) AS BIGINT) AS boardings, count(*) AS records
+FROM counted GROUP BY agency, transit_date, route_id
+"""
