@@ -7,7 +7,7 @@ import zipfile
 import pytest
 
 from transitprep.operators import feeds as ops
-from transitprep.sources.archives import member_table, unpack_members
+from transitprep.sources.archives import csv_lines, member_table, split_quoted_line, unpack_members
 
 
 def make_zip(members: dict[str, bytes]) -> bytes:
@@ -77,3 +77,12 @@ def test_csv_rules(archives):
     cols = ["service_id", "date", "exception_type"]
     rows = member_table(unpack_members(archives.limit(1), {"calendar_dates.txt": cols}), "calendar_dates.txt", cols)
     assert sorted((r.service_id, r.date) for r in rows.collect()) == [("WK", "20230101"), ("WK", "20230710")]
+
+
+def test_quoted_csv_fields():
+    assert split_quoted_line('a, "b, c" ,d') == ["a", "b, c", "d"]
+    assert split_quoted_line('"x""y",  z ,""') == ['x"y', "z", ""]
+    assert split_quoted_line('" keep inner ",2') == [" keep inner ", "2"]
+    rows = list(csv_lines(b'\xef\xbb\xbfid, name\r\n1, "Main St, North"\r\n\r\n 2 ,Elm\r\n'))
+    assert [(n, h, f) for n, h, f in rows] == [(1, ["id", "name"], ["1", "Main St, North"]),
+                                              (2, ["id", "name"], ["2", "Elm"])]

@@ -58,7 +58,7 @@ def with_archive_keys(archives: DataFrame) -> DataFrame:
             .withColumn("gtfs_file", last_segment("path")))
 
 
-def _split_quoted(line: str) -> list[str]:
+def split_quoted_line(line: str) -> list[str]:
     """Split one CSV line holding quotes: quotes removed, white space outside quotes dropped."""
     fields, buf, quoted_part, in_quotes, i, n = [], [], None, False, 0, len(line)
     while i < n:
@@ -88,7 +88,7 @@ def _split_quoted(line: str) -> list[str]:
     return fields
 
 
-def _csv_rows(data: bytes):
+def csv_lines(data: bytes):
     """Yield (line_no, header, fields) for each non-blank data line of a GTFS text member."""
     text = data.decode("utf-8-sig", errors="replace")
     header = None
@@ -96,7 +96,7 @@ def _csv_rows(data: bytes):
     for raw in text.splitlines():
         if not raw.strip():
             continue
-        fields = _split_quoted(raw) if '"' in raw else [f.strip() for f in raw.split(",")]
+        fields = split_quoted_line(raw) if '"' in raw else [f.strip() for f in raw.split(",")]
         if header is None:
             header = [h.strip().lstrip("\ufeff") for h in fields]
             continue
@@ -125,7 +125,7 @@ def _unpack_one(series_id, gtfs_file, content, members):
             out.append((series_id, gtfs_file, member, MEMBER, "unreadable", None, None, None))
             continue
         out.append((series_id, gtfs_file, member, MEMBER, "present", None, None, None))
-        for line_no, header, fields in _csv_rows(data):
+        for line_no, header, fields in csv_lines(data):
             pos = {name: i for i, name in enumerate(header)}
             picked = [fields[pos[c]] if c in pos and pos[c] < len(fields) else None for c in columns]
             out.append((series_id, gtfs_file, member, ROW, None, line_no, picked, None))
