@@ -17,7 +17,7 @@ from transitprep.functions.timezones import local_to_epoch
 from transitprep.io import write_table
 from transitprep.operators import ridership as apc_ops
 from transitprep.operators import weather as ops
-from transitprep.session import output_dir
+from transitprep.session import output_dir, shared_dir
 from transitprep.sources.weather import explode_observations, latest_usable, with_observations
 
 # The regression solver runs on executors; ship it by value.
@@ -33,8 +33,15 @@ def requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parsed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored responses with their parsed observations and refusal reason."""
-    return with_observations(tables.load(spark, data_dir, "weather_responses"))
+    """Stored responses with their parsed observations and refusal reason, checkpointed.
+
+    Jobs read the parsed responses in several branches (quarantine, choice of
+    the response per month, extraction of its observations).  Checkpointing
+    parses each JSON body once; each branch then reads only the Parquet columns
+    it needs, and the lineage is cut at the parsed table.
+    """
+    shared_dir(spark)
+    return with_observations(tables.load(spark, data_dir, "weather_responses")).checkpoint()
 
 
 def months(spark: SparkSession, data_dir: str) -> DataFrame:
