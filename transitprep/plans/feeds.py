@@ -185,8 +185,10 @@ def service_days_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
     day: ``days`` active, ``first_day`` and ``last_day``.  Rows with an
     unparsable date are ignored.
     """
+    shared_dir(spark)
+    # Both members come from one pass over the archives; the checkpoint lets the two branches share it.
     both = unpack_members(archives(spark, data_dir), {ops.CALENDAR: CALENDAR_COLUMNS,
-                                                      ops.CALENDAR_DATES: CALENDAR_DATES_COLUMNS})
+                                                      ops.CALENDAR_DATES: CALENDAR_DATES_COLUMNS}).checkpoint()
     cal = member_table(both, ops.CALENDAR, CALENDAR_COLUMNS)
     exc = member_table(both, ops.CALENDAR_DATES, CALENDAR_DATES_COLUMNS)
     start, end = compact_date("start_date"), compact_date("end_date")
