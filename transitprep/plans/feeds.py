@@ -165,16 +165,34 @@ def unpack_calendar_dates(spark: SparkSession, data_dir: str) -> DataFrame:
                        _int("exception_type"))
 
 
-def unpack_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every data line of routes.txt in every archive that opens, to know which routes a version carries."""
-    rows = _unpacked(spark, data_dir, "routes.txt", ROUTES_COLUMNS)
+def _typed_routes(rows: DataFrame) -> DataFrame:
     return rows.select("series_id", "gtfs_file", "route_id", "route_short_name", "route_long_name",
                        _int("route_type"))
 
 
+def unpack_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every data line of routes.txt in every archive that opens, to know which routes a version carries."""
+    return _typed_routes(_unpacked(spark, data_dir, "routes.txt", ROUTES_COLUMNS))
+
+
+def catalog_and_routes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Catalogue and routes.txt rows from one checkpointed pass over the archives.
+
+    A routes member that cannot be read does not affect the catalogue: only the
+    archive status and the calendar members feed the service summary.
+    """
+    shared_dir(spark)
+    unpacked = unpack_members(archives(spark, data_dir),
+                              {**ops.SERVICE_MEMBERS, "routes.txt": ROUTES_COLUMNS}).checkpoint()
+    service = unpacked.where(F.col("member").isNull() | F.col("member").isin(ops.CALENDAR, ops.CALENDAR_DATES))
+    cat = ops.catalog_from_summary(ops.archive_service_summary(service))
+    return cat, _typed_routes(member_table(unpacked, "routes.txt", ROUTES_COLUMNS))
+
+
 def route_changes_between_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Routes added or removed between consecutive resolved oldest-first versions."""
-    return ops.route_changes(resolved_oldest(spark, data_dir), unpack_routes(spark, data_dir))
+    cat, routes = catalog_and_routes(spark, data_dir)
+    return ops.route_changes(ops.oldest_first_resolved(ops.oldest_first_raw(cat)), routes)
 
 
 def service_days_by_version(spark: SparkSession, data_dir: str) -> DataFrame:

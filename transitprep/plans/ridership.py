@@ -101,8 +101,11 @@ def boardings_by_feed_version(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ridership_routes_missing_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Routes seen in ridership that the version in force does not list."""
-    labelled = with_feed_version(spark, data_dir, "oldest").where(F.col("gtfs_file").isNotNull())
-    routes = (feed_plans.unpack_routes(spark, data_dir)
+    cat, route_rows = feed_plans.catalog_and_routes(spark, data_dir)
+    by_day = feed_ops.oldest_first_days(feed_ops.oldest_first_resolved(feed_ops.oldest_first_raw(cat)),
+                                        feed_ops.date_bounds(apc(spark, data_dir)))
+    labelled = feed_ops.attach_version(clean(spark, data_dir), by_day).where(F.col("gtfs_file").isNotNull())
+    routes = (route_rows
               .select(F.col("series_id").alias("agency"), "gtfs_file", strip_space("route_id").alias("_route")).distinct())
     missing = labelled.join(routes, (labelled.agency == routes.agency) & (labelled.gtfs_file == routes.gtfs_file)
                             & (labelled.route_id.cast("string") == routes._route), "left_anti")
