@@ -2,7 +2,10 @@
 
 import datetime as dt
 
+import pytest
+
 from transitprep.operators import links as ops
+from transitprep.plans import links as jobs
 from transitprep.sources.html import extract_anchors
 
 # A made-up listing page: one version container with every kind of anchor, then a second container.
@@ -74,3 +77,10 @@ def test_keep_existing_suffixes(spark):
                    ("x", f"{BASE}/c", "20231001-1-1-1.zip"), ("y", f"{BASE}/d", "20231001-1.zip")]
     overwrite = {(r.series_id, r.gtfs_file): r.url for r in ops.manifest_overwrite(named).collect()}
     assert overwrite == {("x", "20231001.zip"): f"{BASE}/c", ("y", "20231001.zip"): f"{BASE}/d"}
+
+
+def test_unknown_company_is_a_clear_error(spark, data_root):
+    with pytest.raises(ValueError, match="no-such-agency"):
+        jobs.manifest(spark, f"{data_root}/sf0.001", companies=["tallowmere-mta", "no-such-agency"])
+    one = jobs.manifest(spark, f"{data_root}/sf0.001", companies=["tallowmere-mta"])
+    assert {r.series_id for r in one.collect()} <= {"tallowmere-mta"}
