@@ -208,3 +208,52 @@ def test_reconciliation_and_fetch_quality(spark, site, data_root):
     got = {r.series_id: (r.fetches, r.failed, r.urls, r.refetched, r.no_container)
            for r in jobs.listing_fetch_quality(spark, folder).collect()}
     assert got == want
+
+
+class AllAnchors(HTMLParser):
+    """Every anchor of the first div whose class list holds 'row': (href, class, text)."""
+
+    def __init__(self):
+        super().__init__()
+        self.depth, self.state, self.out, self.cur = 0, "before", [], None
+
+    def handle_starttag(self, tag, attrs):
+        first = {}
+        for k, v in attrs:
+            first.setdefault(k, "" if v is None else v)
+        if self.state == "before" and tag == "div" and "row" in first.get("class", "").split() \
+                and "class" in first:
+            self.state, self.depth = "inside", 1
+        elif self.state == "inside":
+            if tag == "div":
+                self.depth += 1
+            elif tag == "a":
+                self.cur = [first.get("href"), first.get("class"), ""]
+                self.out.append(self.cur)
+
+    def handle_endtag(self, tag):
+        if self.state != "inside":
+            return
+        if tag == "a":
+            self.cur = None
+        elif tag == "div":
+            self.depth -= 1
+            if self.depth == 0:
+                self.state, self.cur = "after", None
+
+    def handle_data(self, data):
+        if self.cur is not None:
+            self.cur[2] += data
+
+
+def test_listing_anchors(spark, site):
+    folder = site[0]
+    pages = duckdb.sql(f"SELECT page_id, html FROM '{folder}/listing_pages.parquet' "
+                       "WHERE http_status = 200 AND html IS NOT NULL").fetchall()
+    want = set()
+    for page_id, html in pages:
+        p = AllAnchors()
+        p.feed(html)
+        want |= {(page_id, i, href, cls, text) for i, (href, cls, text) in enumerate(p.out)}
+    got = {tuple(r) for r in jobs.listing_anchors(spark, folder).collect()}
+    assert got == want
