@@ -2,12 +2,14 @@
 
 import datetime as dt
 import io
+import os
 import zipfile
 
 import pytest
 
 from transitprep.operators import feeds as ops
-from transitprep.sources.archives import csv_lines, member_table, split_quoted_line, unpack_members
+from transitprep.sources.archives import (csv_lines, member_table, scan_feed_archive_files, split_quoted_line,
+                                          unpack_members, with_archive_keys)
 
 
 def make_zip(members: dict[str, bytes]) -> bytes:
@@ -86,3 +88,18 @@ def test_quoted_csv_fields():
     rows = list(csv_lines(b'\xef\xbb\xbfid, name\r\n1, "Main St, North"\r\n\r\n 2 ,Elm\r\n'))
     assert [(n, h, f) for n, h, f in rows] == [(1, ["id", "name"], ["1", "Main St, North"]),
                                               (2, ["id", "name"], ["2", "Elm"])]
+
+
+def test_scan_archive_folder(spark, scratch):
+    # Made-up archive store: two agencies, one failed (zero-byte) download.
+    for agency, name, data in (("x", "20230101.zip", GOOD), ("y", "current.zip", DATES_ONLY), ("y", "20230105.zip", b"")):
+        os.makedirs(f"{scratch}/gtfs/{agency}", exist_ok=True)
+        with open(f"{scratch}/gtfs/{agency}/{name}", "wb") as fh:
+            fh.write(data)
+    with open(f"{scratch}/gtfs/x/notes.txt", "w") as fh:
+        fh.write("not an archive")
+    scanned = with_archive_keys(scan_feed_archive_files(spark, f"{scratch}/gtfs"))
+    keys = sorted((r.series_id, r.gtfs_file, r.length) for r in scanned.select("series_id", "gtfs_file", "length").collect())
+    assert keys == [("x", "20230101.zip", len(GOOD)), ("y", "current.zip", len(DATES_ONLY))]
+    cat = ops.catalog_from_summary(ops.archive_service_summary(unpack_members(scanned, ops.SERVICE_MEMBERS)))
+    assert sorted((r.series_id, r.gtfs_file) for r in cat.collect()) == [("x", "20230101.zip"), ("y", "current.zip")]
