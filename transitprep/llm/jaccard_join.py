@@ -42,6 +42,9 @@ SHINGLE_WORDS = 5
 WIDESPREAD = 2e-4
 MAX_WIDESPREAD = 500_000
 LARGEST_SMALL = 16
+SKETCH_BITS = 2048
+# Up to so many ids are sent to every task to pick out texts; beyond that the texts are shuffled.
+MAX_SENT_IDS = 1_000_000
 
 
 def shingles(text: bytes) -> np.ndarray:
@@ -64,8 +67,14 @@ def _least_shared(n: int) -> int:
     return -(-4 * n // 5)
 
 
+def _sketch(tokens: np.ndarray) -> np.ndarray:
+    """For each bit, whether an odd number of tokens falls on it; two sketches differ in no more bits than the sets do."""
+    odd = np.bincount((tokens % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each text (id, signature, n), and one for each shingle that repeats in a batch (no id; hash, count)."""
+    """A row for each text (id, signature, n, sketch), and one for each shingle that repeats in a batch (no id; hash, count)."""
     for batch in batches:
         sets = [shingles(t) for t in texts_of(batch["text"])]
         found, counts = np.unique(np.concatenate([*sets, np.zeros(0, np.uint64)]), return_counts=True)
@@ -75,8 +84,9 @@ def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pa.concat_arrays([batch["id"].cast(pa.int64()), none]),
             pa.array([_signature(s) for s in sets] + found.tolist(), pa.int64()),
             pa.array([len(s) for s in sets] + counts.tolist(), pa.int64()),
+            pa.array([_sketch(s) for s in sets] + [None] * len(found), pa.list_(pa.int64())),
             pa.array([True] * len(sets) + [False] * len(found)),
-        ], ["id", "signature", "n", "is_text"])
+        ], ["id", "signature", "n", "sketch", "is_text"])
 
 
 def _subset_sizes(n: int, boundary: int) -> set[int]:
@@ -133,11 +143,25 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["signature"], pa.array(sets, pa.list_(pa.int64()))], ["signature", "tokens"])
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
     """Those of the pairs (a, b) whose sets are similar enough."""
+    spark = docs.sparkSession
+    sides = [classes.select(F.col("signature").alias(x), F.struct("id", "n", "sketch").alias(f"{x}_class")) for x in "ab"]
+    differing = F.aggregate(F.zip_with("a_class.sketch", "b_class.sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                            F.lit(0), lambda total, n: total + n)
+    close = (pairs.distinct().join(sides[0], "a").join(sides[1], "b")
+             .filter(9 * differing <= F.col("a_class.n") + F.col("b_class.n"))
+             .select("a", "b", F.col("a_class.id").alias("a_id"), F.col("b_class.id").alias("b_id")))
+    close = write_table(close, scratch_dir(spark, "close-pairs"))
+    wanted = close.select(F.col("a").alias("signature"), F.col("a_id").alias("id")).union(close.select("b", "b_id")).distinct()
+    wanted = write_table(wanted, scratch_dir(spark, "compared-texts"))
+    if wanted.count() <= MAX_SENT_IDS:
+        wanted = F.broadcast(wanted)
+    sets = write_table(docs.join(wanted, "id").select("signature", "text").mapInArrow(_sets, "signature long, tokens array<long>")
+                       .dropDuplicates(["signature"]), scratch_dir(spark, "compared-sets"))
     sides = [sets.select(F.col("signature").alias(x), F.col("tokens").alias(f"{x}_tokens")) for x in "ab"]
     shared = F.size(F.array_intersect("a_tokens", "b_tokens"))
-    return (pairs.distinct().join(sides[0], "a").join(sides[1], "b")
+    return (close.select("a", "b").join(sides[0], "a").join(sides[1], "b")
             .filter(9 * shared >= 4 * (F.size("a_tokens") + F.size("b_tokens"))).select("a", "b"))
 
 
@@ -161,14 +185,13 @@ def _similar_classes(docs: DataFrame, texts: DataFrame, common: DataFrame) -> Da
 
     # The original of a group of copies has no shingles of its own, so it stands in the most lists for its size.
     typical = lists.groupBy("signature").agg((F.count("*") / F.max("n")).alias("typical"))
-    needed = keep(texts.join(typical, "signature").groupBy("signature").agg(F.min("id").alias("id")), "needed")
-    sets = keep(docs.join(needed, "id").select("signature", "text").mapInArrow(_sets, "signature long, tokens array<long>")
-                .dropDuplicates(["signature"]), "sets")
+    classes = keep(texts.join(typical.select("signature"), "signature").groupBy("signature")
+                   .agg(F.min_by(F.struct("id", "n", "sketch"), "id").alias("first")).select("signature", "first.*"), "classes")
 
     lists = lists.join(typical, "signature")
     heads = lists.groupBy("key").agg(F.max(F.struct("typical", "signature", "n", "room")).alias("head"))
     to_head = lists.join(heads, "key").filter("signature != head.signature AND n <= head.room AND head.n <= room")
-    links = keep(_verified(to_head.select(F.col("head.signature").alias("a"), F.col("signature").alias("b")), sets), "links")
+    links = keep(_verified(to_head.select(F.col("head.signature").alias("a"), F.col("signature").alias("b")), classes, docs), "links")
     groups = connected_components(links)
 
     named = (lists.join(groups.withColumnRenamed("node", "signature"), "signature", "left")
@@ -179,14 +202,14 @@ def _similar_classes(docs: DataFrame, texts: DataFrame, common: DataFrame) -> Da
     apart, others = open_lists.filter("group != main").alias("x"), open_lists.alias("y")
     rest = apart.join(others, F.expr("x.key = y.key AND x.group != y.group AND x.n <= y.room AND y.n <= x.room "
                                      "AND (y.group = y.main OR x.signature < y.signature)"))
-    more = _verified(rest.select(F.col("x.signature").alias("a"), F.col("y.signature").alias("b")), sets)
+    more = _verified(rest.select(F.col("x.signature").alias("a"), F.col("y.signature").alias("b")), classes, docs)
     return connected_components(links.union(more))
 
 
 def similar_documents(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """(``id_column``, n_shingles, component_id): the smallest id that each document reaches by links, itself included."""
     docs = docs.select(F.col(f"`{id_column}`").cast("long").alias("id"), F.col(f"`{text}`").alias("text"))
-    survey = write_table(docs.mapInArrow(_survey, "id long, signature long, n long, is_text boolean"),
+    survey = write_table(docs.mapInArrow(_survey, "id long, signature long, n long, sketch array<long>, is_text boolean"),
                          scratch_dir(docs.sparkSession, "survey"))
     texts, common = survey.filter("is_text").drop("is_text"), survey.filter("NOT is_text")
     groups = _similar_classes(docs, texts, common).withColumnRenamed("node", "signature")
