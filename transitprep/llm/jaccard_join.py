@@ -37,9 +37,8 @@ from transitprep.llm.words import combined, hashed, texts_of, words_of
 from transitprep.session import scratch_dir
 
 SHINGLE_WORDS = 5
-# A shingle counts as widespread from this share of the texts on.  That and the
-# length of the list only affect the order of shingles, never the result.
-WIDESPREAD = 2e-4
+# So many of the most widespread shingles are put in order of their frequency; the
+# rest come before them.  The order affects the time taken, never the result.
 MAX_WIDESPREAD = 500_000
 LARGEST_SMALL = 16
 SKETCH_BITS = 2048
@@ -78,7 +77,7 @@ def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = [shingles(t) for t in texts_of(batch["text"])]
         found, counts = np.unique(np.concatenate([*sets, np.zeros(0, np.uint64)]), return_counts=True)
-        found, counts = found[counts > 2].astype(np.int64), counts[counts > 2]
+        found, counts = found[counts > 1].astype(np.int64), counts[counts > 1]
         none = pa.nulls(len(found), pa.int64())
         yield pa.RecordBatch.from_arrays([
             pa.concat_arrays([batch["id"].cast(pa.int64()), none]),
@@ -169,8 +168,7 @@ def _similar_classes(docs: DataFrame, texts: DataFrame, common: DataFrame) -> Da
     """(node, component) for all classes that link with a smaller one."""
     spark = docs.sparkSession
     keep = lambda df, name: write_table(df, scratch_dir(spark, name))
-    floor = WIDESPREAD * texts.count()
-    common = (common.groupBy("signature").agg(F.sum("n").alias("n")).filter(F.col("n") >= floor)
+    common = (common.groupBy("signature").agg(F.sum("n").alias("n"))
               .orderBy(F.desc("n"), "signature").limit(MAX_WIDESPREAD).toPandas())
     tokens = common["signature"].to_numpy(np.int64).astype(np.uint64)
     order = np.argsort(tokens)

@@ -41,7 +41,9 @@ from transitprep.session import scratch_dir
 ORDER = 3
 MIN_COUNT = 3
 DISCOUNT = 0.75
-BATCH_TEXTS = 8192
+# Texts taken at a time bound a task's memory.
+COUNTED_TEXTS = 4096
+SCORED_TEXTS = 1024
 # One byte holds log10 values from 0 down to -255 / 32.
 STEPS = 32
 END = np.uint64(xxhash.xxh3_64_intdigest(b"\n"))  # no word holds a line break
@@ -228,8 +230,8 @@ def _counted(docs: DataFrame, keys_of: Callable[[list[bytes]], np.ndarray], edge
     """Sorted runs of keys with their counts, one for each batch of texts and range of keys."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(0, batch.num_rows, BATCH_TEXTS):
-                keys, counts = np.unique(keys_of(texts_of(batch["text"].slice(i, BATCH_TEXTS))), return_counts=True)
+            for i in range(0, batch.num_rows, COUNTED_TEXTS):
+                keys, counts = np.unique(keys_of(texts_of(batch["text"].slice(i, COUNTED_TEXTS))), return_counts=True)
                 cuts = np.append(np.searchsorted(keys, edges), len(keys))
                 rows = [(s, _planes(keys[a:b]), _planes(counts[a:b].astype(np.uint32)))
                         for s, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
@@ -256,8 +258,8 @@ class LanguageModel:
         def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             trie = _trie(self.levels, self.n_tokens, self.n_words)
             for batch in batches:
-                for i in range(0, batch.num_rows, BATCH_TEXTS):
-                    part = batch.slice(i, BATCH_TEXTS)
+                for i in range(0, batch.num_rows, SCORED_TEXTS):
+                    part = batch.slice(i, SCORED_TEXTS)
                     hashes, starts = _tokens(texts_of(part["text"]))
                     words = trie.words(hashes)
                     sums = [np.add.reduceat(v, starts) for v in (
