@@ -183,7 +183,7 @@ def test_reconciliation_and_fetch_quality(spark, site, data_root):
         want[key] = ("missing" if n is None else "empty" if n == 0 else "stored", d, n)
     for key, n in lengths.items():
         if key[0] in series and key not in manifest:
-            want[key] = ("unlisted", None, n)
+            want[key] = ("unlisted" if n else "empty", None, n)
     got = {(r.series_id, r.gtfs_file): (r.status, r.link_date, r.length)
            for r in jobs.manifest_vs_store(spark, folder).collect()}
     assert got == want

@@ -69,7 +69,7 @@ def test_daily_boardings_stream_closes_days_once(spark, scratch):
         land(b, landing, f"a{i}")
     src = apc_stream.apc_stream(spark, landing, max_files_per_trigger=1)
     apc_stream.start_daily_boardings_stream(src, f"{scratch}/sink", f"{scratch}/ckpt").awaitTermination()
-    got = sorted(map(tuple, spark.read.parquet(f"{scratch}/sink").collect()))
+    got = sorted(map(tuple, apc_stream.read_daily_boardings(spark, f"{scratch}/sink").collect()))
     all_rows = batches[0].unionByName(batches[1]).unionByName(batches[2])
     want = (apc_stream.counted(all_rows).distinct().groupBy("agency", "transit_date", "route_id")
             .agg(F.sum("ons").cast("long").alias("boardings"), F.count(F.lit(1)).alias("records")))
@@ -199,3 +199,43 @@ def test_upsert_empties_a_partition_when_a_late_row_disrupts_its_only_trip(spark
     assert got.where("route_id = 9").count() == 0
     assert sorted(map(tuple, got.select(*ops.APC_COLUMNS).collect())) == sorted(
         map(tuple, ops.complete_trips(apc).select(*ops.APC_COLUMNS).collect()))
+
+
+def test_ridership_streams_do_not_depend_on_arrival_order(spark, scratch):
+    batches = _apc_batches(spark)
+    results = []
+    for order in ((0, 1, 2), (2, 1, 0)):
+        folder = f"{scratch}/{''.join(map(str, order))}"
+        for position, batch in enumerate(order):
+            land(batches[batch], f"{folder}/landing", f"a{position}")
+        source = lambda: apc_stream.apc_stream(spark, f"{folder}/landing", max_files_per_trigger=1)
+        apc_stream.start_dedupe_stream(source(), f"{folder}/store", f"{folder}/c1").awaitTermination()
+        apc_stream.start_daily_boardings_stream(source(), f"{folder}/daily", f"{folder}/c2").awaitTermination()
+        records = spark.read.parquet(f"{folder}/store").select(*ops.APC_COLUMNS).collect()
+        daily = apc_stream.read_daily_boardings(spark, f"{folder}/daily").collect()
+        results.append((sorted(map(repr, records)), sorted(map(tuple, daily))))
+    assert results[0] == results[1]
+
+
+def test_upsert_finishes_a_run_that_stopped_between_removing_and_writing(spark, scratch, monkeypatch):
+    batches = _apc_batches(spark)
+    apc = batches[0].unionByName(batches[1]).unionByName(batches[2])
+    store = f"{scratch}/store"
+    incremental.update_clean_ridership(apc, store, until=dt.datetime(2024, 1, 3, 12))
+
+    def stopped(staged, data):
+        # Made up for the test: the affected partitions are emptied, then the run dies.
+        ops.write_partitioned(spark.read.option("basePath", data).parquet(data).limit(0), data, only_present=False)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(incremental, "apc_ops", type("Ops", (), {**vars(ops), "write_partitioned": staticmethod(stopped)}))
+        try:
+            incremental.update_clean_ridership(apc.where("agency != 'none'"), store, until=dt.datetime(2024, 1, 5))
+        except RuntimeError:
+            pass
+    assert incremental.committed(spark, f"{store}/_staging")[0] == 2
+    assert incremental.committed(spark, store)[0] == 1
+    incremental.update_clean_ridership(apc, store)
+    got = incremental.read_clean_ridership(spark, store).select(*ops.APC_COLUMNS)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, ops.complete_trips(apc).select(*got.columns).collect()))

@@ -45,7 +45,7 @@ def archive_service_summary(unpacked: DataFrame) -> DataFrame:
     is_row = kind == ROW
     is_cal = is_row & (member == CALENDAR)
     is_dates = is_row & (member == CALENDAR_DATES)
-    f0, f1 = F.col("fields")[0], F.col("fields")[1]
+    f0, f1 = F.trim(F.col("fields")[0]), F.trim(F.col("fields")[1])
     start_d, end_d, day_d = compact_date(f0), compact_date(f1), compact_date(f0)
     bad = (is_cal & (start_d.isNull() | end_d.isNull())) | (is_dates & day_d.isNull())
     first = F.when(is_cal, start_d).when(is_dates, day_d)
@@ -183,13 +183,19 @@ def _months(start: str, end: str) -> Column:
 
 
 def _containment(versions: DataFrame) -> tuple[DataFrame, DataFrame, Column]:
-    """Join sides for 'a lies within newer b', bucketed on the month of a's first day."""
+    """Join sides for 'a lies within newer b', bucketed on the month of a's first day.
+
+    A version that ends before it begins can satisfy the comparisons without
+    lying in any month of b.  Such rare versions share a bucket per series.
+    """
+    inverted = F.lit("0001-01-01").cast("date")
     a = versions.select(F.col("series_id"), F.col("gtfs_file").alias("a_file"),
                         F.col("gtfs_file_date").alias("a_date"), F.col("begin_date").alias("a_begin"),
-                        F.col("end_date").alias("a_end"), F.trunc("begin_date", "MM").alias("bucket"))
+                        F.col("end_date").alias("a_end"), F.when(F.col("begin_date") > F.col("end_date"), inverted)
+                        .otherwise(F.trunc("begin_date", "MM")).alias("bucket"))
     b = versions.select(F.col("series_id"), F.col("gtfs_file").alias("b_file"),
                         F.col("gtfs_file_date").alias("b_date"), F.col("begin_date").alias("b_begin"),
-                        F.col("end_date").alias("b_end"), F.explode(_months("begin_date", "end_date")).alias("bucket"))
+                        F.col("end_date").alias("b_end"), F.explode(F.array_append(_months("begin_date", "end_date"), inverted)).alias("bucket"))
     cond = ((a.series_id == b.series_id) & (a.bucket == b.bucket) & (a.a_begin >= b.b_begin)
             & (a.a_end <= b.b_end) & (a.a_date < b.b_date))
     return a, b, cond

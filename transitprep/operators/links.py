@@ -8,6 +8,7 @@ column expressions over the anchors table.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -114,41 +115,29 @@ def manifest_overwrite(named: DataFrame) -> DataFrame:
                          F.col("w.url").alias("url"), F.col("w.download_url").alias("download_url"))
 
 
-def _suffix_chain(names: DataFrame, name_col: str) -> DataFrame:
-    """Every (base, k) with ``name == base || repeat('-1', k)``: one row per '-1' stripped from the end."""
-    n = F.col(name_col)
-    trailing = F.length(F.regexp_extract(n, r"((?:-1)*)$", 1)) / 2
-    return (names.withColumn("_k", F.explode(F.sequence(F.lit(0), trailing.cast("int"))))
-            .withColumn("base", F.expr(f"substring({name_col}, 1, length({name_col}) - 2 * _k)"))
-            .withColumnRenamed("_k", "k"))
-
-
 def manifest_keep_existing(named: DataFrame, existing: DataFrame) -> DataFrame:
     """Every link kept; a colliding name takes the least number of '-1' suffixes not stored nor taken earlier.
 
-    ``existing`` holds (series_id, gtfs_file) of stored archives.  Links of a
-    name are visited in (link_date, url) order; the j-th takes the j-th free
-    suffix count, so the candidates per name are bounded by its links plus its
-    stored files.
+    ``existing`` holds (series_id, gtfs_file) of stored archives.  Names that
+    differ only in such suffixes can collide, so they are given out together,
+    in (link_date, url) order; such a group is one date of one agency.
     """
-    order = Window.partitionBy("series_id", "name").orderBy("link_date", "url")
-    links = named.withColumn("j", F.row_number().over(order))
-    stems = existing.select("series_id", F.regexp_replace("gtfs_file", r"\.zip$", "").alias("stem")).where(
-        F.col("gtfs_file").endswith(".zip"))
-    taken = (_suffix_chain(stems, "stem").select("series_id", F.col("base").alias("name"), "k")
-             .join(links.select("series_id", "name").distinct(), ["series_id", "name"], "left_semi").distinct())
-    per_name = links.groupBy("series_id", "name").agg(F.count(F.lit(1)).alias("m"))
-    stored = taken.groupBy("series_id", "name").agg(F.count(F.lit(1)).alias("e"))
-    candidates = (per_name.join(stored, ["series_id", "name"], "left")
-                  .select("series_id", "name",
-                          F.explode(F.sequence(F.lit(0), (F.col("m") + F.coalesce("e", F.lit(0)) - 1).cast("int")))
-                          .alias("k")))
-    free = candidates.join(taken, ["series_id", "name", "k"], "left_anti")
-    free = free.withColumn("j", F.row_number().over(Window.partitionBy("series_id", "name").orderBy("k")))
-    return (links.join(free, ["series_id", "name", "j"])
-            .select("series_id",
-                    F.concat("name", F.expr("repeat('-1', k)"), F.lit(".zip")).alias("gtfs_file"),
-                    "link_date", "url", "download_url"))
+    def given_out(links: pd.DataFrame) -> pd.DataFrame:
+        taken, files = set(links["stored"].iloc[0]), []
+        for name in links.sort_values(["link_date", "url"])["name"]:
+            while name in taken:
+                name += "-1"
+            taken.add(name)
+            files.append(f"{name}.zip")
+        return links.sort_values(["link_date", "url"]).assign(gtfs_file=files)[MANIFEST_COLUMNS]
+
+    stem = F.regexp_replace("gtfs_file", r"\.zip$", "")
+    stored = (existing.where(F.col("gtfs_file").endswith(".zip"))
+              .groupBy("series_id", F.regexp_replace(stem, "(-1)+$", "").alias("base")).agg(F.collect_set(stem).alias("stored")))
+    links = (named.withColumn("base", F.regexp_replace("name", "(-1)+$", "")).join(stored, ["series_id", "base"], "left")
+             .withColumn("stored", F.coalesce("stored", F.array().cast("array<string>"))))
+    kinds = {**dict(links.dtypes), "gtfs_file": "string"}
+    return links.groupBy("series_id", "base").applyInPandas(given_out, ", ".join(f"{c} {kinds[c]}" for c in MANIFEST_COLUMNS))
 
 
 def stored_archives(archives: DataFrame) -> DataFrame:
@@ -170,19 +159,12 @@ def reconcile(manifest: DataFrame, stored: DataFrame) -> DataFrame:
     m = manifest.select("series_id", "gtfs_file", "link_date", F.lit(True).alias("_listed"))
     j = m.join(files, ["series_id", "gtfs_file"], "full_outer")
     status = (F.when(F.col("length").isNull(), F.lit("missing"))
-              .when(F.col("_listed").isNull(), F.lit("unlisted"))
               .when(F.col("length") == 0, F.lit("empty"))
+              .when(F.col("_listed").isNull(), F.lit("unlisted"))
               .otherwise(F.lit("stored")))
     return j.select("series_id", "gtfs_file", status.alias("status"), "link_date", F.col("length").cast("long"))
 
 
-def crawl_step(frontier: DataFrame, edges: DataFrame, reached: DataFrame) -> DataFrame:
-    """URLs first reached at the next hop: named by a pagination link of a frontier page, not reached before."""
-    nxt = (frontier.join(edges, frontier.url == edges.page_url)
-           .select(frontier.series_id, edges.target.alias("url")).distinct())
-    return nxt.join(reached.select("series_id", "url"), ["series_id", "url"], "left_anti")
-
-
 def store_archives(manifest: DataFrame, payloads: DataFrame, path: str) -> DataFrame:
     """Store fetched archive bytes under their manifest names, one folder per series.
 
@@ -194,6 +176,6 @@ def store_archives(manifest: DataFrame, payloads: DataFrame, path: str) -> DataF
             .select("series_id", "gtfs_file", "link_date", "download_url",
                     F.coalesce("content", F.lit(b"").cast("binary")).alias("content"),
                     F.length(F.coalesce("content", F.lit(b"").cast("binary"))).cast("long").alias("length")))
-    rows.repartition("series_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+    rows.hint("rebalance", "series_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy("series_id").parquet(path)
     return rows.sparkSession.read.parquet(path)

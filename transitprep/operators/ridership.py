@@ -23,15 +23,12 @@ APC_COLUMNS = ["transit_date", "agency", "route_id", "trip_id", "direction_id",
 def complete_trips(apc: DataFrame) -> DataFrame:
     """Normal records of trips with no disruption, each distinct record once, with partition columns.
 
-    Rows are hash-partitioned once on (agency, transit_date).  That layout
-    satisfies the trip window, the de-duplication and every later grouping by
-    trip, by day or by day and route (and a join on agency and day), so the
-    cleaning and the summaries built on it share one shuffle.  A busy agency is
-    still spread over all its service days.
+    Rows are shuffled once, by trip, which serves the trip window and the
+    de-duplication; no task holds more than its share of trips, however busy an
+    agency's day is.  Later summaries shuffle partial results only.
     """
     trip = Window.partitionBy(*TRIP)
-    normal = (apc.select(*APC_COLUMNS).where(F.col("overload_id") == 0)
-              .repartition("agency", "transit_date"))
+    normal = (apc.select(*APC_COLUMNS).where(F.col("overload_id") == 0))
     flagged = normal.withColumn("_trip_disrupted", F.bool_or(F.coalesce("disrupted", F.lit(False))).over(trip))
     return (flagged.where(~F.col("_trip_disrupted")).drop("_trip_disrupted")
             .dropDuplicates()
@@ -165,12 +162,10 @@ def row_fingerprint(cols: list[str]) -> list[Column]:
 def duplicate_counts(apc: DataFrame) -> DataFrame:
     """Per agency and day, records that arrived more than once.
 
-    Rows are reduced to (agency, day, fingerprint) and hash-partitioned once on
-    (agency, day); counting copies per fingerprint and then per day both reuse
-    that partitioning.
+    Rows are reduced to (agency, day, fingerprint) and spread by all three, so a
+    busy day is shared between tasks; only counts meet per day.
     """
-    keyed = (apc.select("agency", "transit_date", *row_fingerprint(APC_COLUMNS))
-             .repartition("agency", "transit_date"))
+    keyed = (apc.select("agency", "transit_date", *row_fingerprint(APC_COLUMNS)))
     per_row = keyed.groupBy("agency", "transit_date", "_h1", "_h2").agg(F.count(F.lit(1)).alias("_copies"))
     return (per_row.groupBy("agency", "transit_date")
             .agg(F.sum("_copies").cast("long").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))

@@ -41,7 +41,7 @@ def resolve_sources(srcs: DataFrame, companies: list[str] | None) -> DataFrame:
     if companies is None:
         return srcs
     wanted = srcs.sparkSession.createDataFrame([(c,) for c in companies], "company string")
-    missing = [r.company for r in wanted.join(srcs, "company", "left_anti").limit(50).collect()]
+    missing = [r.company for r in wanted.join(srcs, "company", "left_anti").collect()]
     if missing:
         raise ValueError(f"unknown companies (not in feed_sources): {', '.join(sorted(missing))}")
     return srcs.join(wanted, "company", "left_semi")
@@ -59,23 +59,26 @@ def collect_feed_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_links(spark, data_dir)
 
 
-def manifest(spark: SparkSession, data_dir: str, companies: list[str] | None = None) -> DataFrame:
-    """Download manifest (overwrite naming) as a lazy DataFrame."""
+def manifest(spark: SparkSession, data_dir: str, companies: list[str] | None = None,
+             start: str | None = START_DATE, end: str | None = None) -> DataFrame:
+    """Download manifest (overwrite naming) of the links dated from ``start`` to ``end``, as a lazy DataFrame."""
     srcs = resolve_sources(sources(spark, data_dir), companies)
-    links = ops.collect_links(srcs, _links_in_use(spark, data_dir), START_DATE, None, hops=1)
+    links = ops.collect_links(srcs, _links_in_use(spark, data_dir), start, end, hops=1)
     return ops.manifest_overwrite(ops.name_links(links, srcs))
 
 
-def build_download_manifest(spark: SparkSession, data_dir: str, companies: list[str] | None = None) -> DataFrame:
+def build_download_manifest(spark: SparkSession, data_dir: str, companies: list[str] | None = None,
+                            start: str | None = START_DATE, end: str | None = None) -> DataFrame:
     """What to fetch and what to call it; the manifest is written as a table."""
-    return write_table(manifest(spark, data_dir, companies),
+    return write_table(manifest(spark, data_dir, companies, start, end),
                        f"{output_dir(spark, 'build_download_manifest')}/manifest")
 
 
-def build_download_manifest_keep_existing(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_download_manifest_keep_existing(spark: SparkSession, data_dir: str, companies: list[str] | None = None,
+                                          start: str | None = START_DATE, end: str | None = None) -> DataFrame:
     """Download manifest that never replaces a stored or earlier archive: colliding names get ``-1`` suffixes."""
-    srcs = sources(spark, data_dir)
-    links = ops.collect_links(srcs, _links_in_use(spark, data_dir), START_DATE, None, hops=1)
+    srcs = resolve_sources(sources(spark, data_dir), companies)
+    links = ops.collect_links(srcs, _links_in_use(spark, data_dir), start, end, hops=1)
     stored = ops.stored_archives(tables.load(spark, data_dir, "feed_archives"))
     return ops.manifest_keep_existing(ops.name_links(links, srcs), stored)
 
@@ -92,7 +95,7 @@ def manifest_vs_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.reconcile(manifest(spark, data_dir), stored)
 
 
-def crawl_listing_closure(spark: SparkSession, data_dir: str, max_hops: int = 10_000) -> DataFrame:
+def crawl_listing_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages reachable from each seed through pagination links, any number of hops, with the least hop count.
 
     Breadth-first: each round is one join of the new frontier with the link
@@ -111,7 +114,7 @@ def crawl_listing_closure(spark: SparkSession, data_dir: str, max_hops: int = 10
     reached = frontier.checkpoint()
     frontier = reached
     hop = 0
-    while hop < max_hops:
+    while True:
         hop += 1
         step_edges = edges.join(frontier.select("series_id", F.col("url").alias("page_url")), "page_url") \
             .join(base, "series_id").select("series_id", "page_url", F.concat("base_url", "href").alias("target"))

@@ -21,10 +21,17 @@ from transitprep.streaming import ridership as apc_stream
 from transitprep.streaming import weather as weather_stream
 
 
+def _files_of(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    """Folder and file pattern of a stored table, which is a single file or a folder of part files."""
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    single = any(file.endswith(f"/{name}.parquet") for file in spark.read.parquet(path).inputFiles()[:1])
+    return (data_dir, f"{name}.parquet") if single else (path, "*.parquet")
+
+
 def feed_catalog_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue built by a file stream over the stored archives, then read back."""
     base = scratch_dir(spark, "feed_catalog_stream")
-    src = feed_stream.archive_stream(spark, data_dir, "feed_archives.parquet")
+    src = feed_stream.archive_stream(spark, *_files_of(spark, data_dir, "feed_archives"))
     feed_stream.start_catalog_stream(src, f"{base}/out", f"{base}/checkpoint").awaitTermination()
     return feed_stream.read_stream_catalog(spark, f"{base}/out")
 
@@ -32,7 +39,7 @@ def feed_catalog_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_stream_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observation table built by a stream of stored responses, newest response per month winning."""
     base = scratch_dir(spark, "weather_stream_observations")
-    src = weather_stream.response_stream(spark, data_dir, "weather_responses.parquet")
+    src = weather_stream.response_stream(spark, *_files_of(spark, data_dir, "weather_responses"))
     weather_stream.start_observation_stream(src, f"{base}/store", f"{base}/checkpoint").awaitTermination()
     return weather_stream.read_observations(spark, f"{base}/store").select(*OBSERVATION_COLUMNS)
 
@@ -40,7 +47,7 @@ def weather_stream_observations(spark: SparkSession, data_dir: str) -> DataFrame
 def ridership_stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct passenger-count records written once each by a checkpointed stream."""
     base = scratch_dir(spark, "ridership_stream_dedupe")
-    src = apc_stream.apc_stream(spark, data_dir, "apc_events.parquet")
+    src = apc_stream.apc_stream(spark, *_files_of(spark, data_dir, "apc_events"))
     apc_stream.start_dedupe_stream(src, f"{base}/store", f"{base}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{base}/store").select(*APC_COLUMNS)
 
@@ -48,9 +55,9 @@ def ridership_stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 def ridership_stream_daily_boardings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily boardings per route emitted by a stream as each day closes."""
     base = scratch_dir(spark, "ridership_stream_daily_boardings")
-    src = apc_stream.apc_stream(spark, data_dir, "apc_events.parquet")
+    src = apc_stream.apc_stream(spark, *_files_of(spark, data_dir, "apc_events"))
     apc_stream.start_daily_boardings_stream(src, f"{base}/store", f"{base}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{base}/store")
+    return apc_stream.read_daily_boardings(spark, f"{base}/store")
 
 
 def _cutoffs(df: DataFrame, col: str, parts: int) -> list:

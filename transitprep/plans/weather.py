@@ -202,7 +202,7 @@ def trips_with_weather(trips: DataFrame, sources: DataFrame, obs: DataFrame, loo
                          F.col("country_code").alias("country"), F.col("timezone").alias("agency_tz"))
     t = (trips.where(F.col("first_arrival").isNotNull()).join(src, "agency", "left")
          .withColumn("start_gmt", local_to_epoch("first_arrival", "agency_tz")))
-    probes = t.withColumn("bucket", F.explode(F.sequence(F.floor((F.col("start_gmt") - lookback_s) / 3600),
+    probes = t.withColumn("bucket", F.explode_outer(F.sequence(F.floor((F.col("start_gmt") - lookback_s) / 3600),
                                                          F.floor(F.col("start_gmt") / 3600))))
     o = obs.select(F.substring_index("location_id", ":", 1).alias("o_station"),
                    F.substring_index("location_id", ":", -1).alias("o_country"), "location_id",

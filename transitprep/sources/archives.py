@@ -9,6 +9,7 @@ step (date parsing, aggregation, validation) is a Spark expression.
 from __future__ import annotations
 
 import io
+import re
 import sys
 import zipfile
 
@@ -88,12 +89,23 @@ def split_quoted_line(line: str) -> list[str]:
     return fields
 
 
+def _records(text: str):
+    """Lines that end at CR or LF outside quotes."""
+    held = ""
+    for line in re.split(r"(\r\n|\r|\n)", text):
+        held += line
+        if held.count('"') % 2 == 0:
+            yield held
+            held = ""
+    yield held
+
+
 def csv_lines(data: bytes):
     """Yield (line_no, header, fields) for each non-blank data line of a GTFS text member."""
     text = data.decode("utf-8-sig", errors="replace")
     header = None
     line_no = 0
-    for raw in text.splitlines():
+    for raw in _records(text):
         if not raw.strip():
             continue
         fields = split_quoted_line(raw) if '"' in raw else [f.strip() for f in raw.split(",")]

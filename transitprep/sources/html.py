@@ -80,12 +80,13 @@ class _ContainerAnchors(HTMLParser):
 
 
 def _page_anchors(page_id, html, container_class):
+    """Anchors of one page; a page that the parser rejects counts as one without the container."""
     parser = _ContainerAnchors(container_class)
     try:
         parser.feed(html or "")
         parser.close()
-    except Exception:
-        pass
+    except AssertionError:
+        return [(page_id, False, None, None, None, None)]
     if not parser.found:
         return [(page_id, False, None, None, None, None)]
     rows = [(page_id, True, i, href, cls, "".join(text)) for i, (href, cls, text) in enumerate(parser.anchors)]

@@ -31,7 +31,9 @@ def with_observations(responses: DataFrame) -> DataFrame:
     ``http_error``, ``no_body``, ``bad_json``, ``empty``.  Fields are read by
     name; unknown fields are ignored and missing ones are NULL.
     """
-    obs = F.from_json(F.col("body"), BODY).getField("observations")
+    # Inside brackets, text after the object makes the array invalid or longer.
+    bodies = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), T.ArrayType(BODY))
+    obs = F.when(F.size(bodies) == 1, F.get(bodies, F.lit(0)).getField("observations"))
     reason = (F.when(F.col("http_status").isNull() | (F.col("http_status") != 200), F.lit("http_error"))
               .when(F.col("body").isNull() | (F.col("body") == ""), F.lit("no_body"))
               .when(F.col("obs").isNull(), F.lit("bad_json"))

@@ -82,11 +82,15 @@ def update_clean_ridership(apc: DataFrame, store: str, until=None) -> int:
     Every (agency, day) touched by new rows is recomputed from all its rows
     received so far, and only the day-and-route partitions holding those days
     are rewritten; rows of other agencies in those partitions are carried over.
-    The recomputed partitions are staged first, because Spark cannot overwrite
-    partitions it is reading.
+    The recomputed partitions are staged first.  A run that stops while it puts
+    them in place is finished from the staged copy by the next one.
     """
     spark = apc.sparkSession
     version, mark = committed(spark, store)
+    staged_version, staged_mark = committed(spark, f"{store}/_staging")
+    if staged_version > version:
+        _place_staged(spark, store, staged_version, staged_mark)
+        version, mark = staged_version, staged_mark
     received = apc if until is None else apc.where(F.col("ingested_at") <= F.lit(until))
     new = received if mark is None else received.where(F.col("ingested_at") > F.lit(mark))
     new_mark = new.agg(F.max("ingested_at")).collect()[0][0]
@@ -97,7 +101,6 @@ def update_clean_ridership(apc: DataFrame, store: str, until=None) -> int:
         received.where(F.col("ingested_at") <= F.lit(new_mark)).join(days, ["agency", "transit_date"], "left_semi"))
     data = f"{store}/ridership"
     staged_path = f"{store}/_staging/v={version + 1}"
-    parts = None
     if _exists(spark, data):
         stored = spark.read.option("basePath", data).parquet(data)
         parts = recomputed.select(*apc_ops.PARTITION_COLUMNS).unionByName(
@@ -107,16 +110,22 @@ def update_clean_ridership(apc: DataFrame, store: str, until=None) -> int:
         staged = recomputed.unionByName(carried.select(*recomputed.columns))
         # The affected partition keys are read from the store, so they are staged before it is rewritten.
         parts.write.mode("overwrite").parquet(f"{staged_path}-partitions")
-        parts = spark.read.parquet(f"{staged_path}-partitions")
     else:
         staged = recomputed
     staged.write.mode("overwrite").parquet(staged_path)
+    _commit(spark, f"{store}/_staging", version + 1, new_mark)
+    _place_staged(spark, store, version + 1, new_mark)
+    return version + 1
+
+
+def _place_staged(spark: SparkSession, store: str, version: int, mark) -> None:
+    """Put the staged partitions of ``version`` in place and commit it; repeating this changes nothing."""
+    data, staged_path = f"{store}/ridership", f"{store}/_staging/v={version}"
     staged = spark.read.parquet(staged_path)
     apc_ops.write_partitioned(staged, data)
-    if parts is not None:
-        _clear_emptied_partitions(spark, data, parts, staged)
-    _commit(spark, store, version + 1, new_mark)
-    return version + 1
+    if _exists(spark, f"{staged_path}-partitions"):
+        _clear_emptied_partitions(spark, data, spark.read.parquet(f"{staged_path}-partitions"), staged)
+    _commit(spark, store, version, mark)
 
 
 def _clear_emptied_partitions(spark: SparkSession, data: str, parts: DataFrame, staged: DataFrame) -> None:

@@ -1,24 +1,21 @@
-"""Streaming ingest of passenger counts: de-duplicated store and day-closing boardings.
-
-Both streams use ``ingested_at`` (the arrival clock) as event time.  Repeated
-records are identical in every column, ``ingested_at`` included, so the
-de-duplication state only has to outlive the allowed arrival disorder.  Daily
-boardings keep one small state row per open (agency, day, route); a day
-closes at 00:00 UTC four days after it, when the watermark passes that
-instant, and is emitted once.  Records ingested after the close never count.
+"""Streaming ingest of passenger counts: a store without repeated records, and daily boardings.
+
+Each batch is held against the stored records of the same service days, so a
+record is kept once however late or out of order its file is read.  A batch
+writes to a folder of its own number; a batch repeated after a stop overwrites
+its own output only.  A service day closes at 00:00 UTC four days after it, and
+records ingested later never count.  Reading a record that counts after its day
+was closed corrects the day.
 """
 
 from __future__ import annotations
 
 import sys
 
-import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from transitprep.functions.dates import utc_midnight_seconds
 from transitprep.operators.ridership import APC_COLUMNS
@@ -30,12 +27,7 @@ APC_SCHEMA = ("transit_date date, agency string, route_id int, trip_id bigint, d
               "ons int, offs int, load int, overload_id int, disrupted boolean, remark string, "
               "ingested_at timestamp")
 CLOSE_AFTER_DAYS = 4
-DAILY_SCHEMA = T.StructType([
-    T.StructField("agency", T.StringType()), T.StructField("transit_date", T.DateType()),
-    T.StructField("route_id", T.IntegerType()), T.StructField("boardings", T.LongType()),
-    T.StructField("records", T.LongType()),
-])
-STATE_SCHEMA = T.StructType([T.StructField("boardings", T.LongType()), T.StructField("records", T.LongType())])
+ROUTE_DAY = ["agency", "transit_date", "route_id"]
 
 
 def apc_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
@@ -47,30 +39,20 @@ def apc_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
     return reader.parquet(folder)
 
 
-def start_dedupe_stream(apc: DataFrame, sink: str, checkpoint: str, disorder: str = "1 hour") -> StreamingQuery:
-    """Append each distinct record once to a Parquet store; the file sink's log makes the output exactly-once."""
-    return (apc.withWatermark("ingested_at", disorder).dropDuplicates(APC_COLUMNS)
-            .writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
-            .outputMode("append").trigger(availableNow=True).start())
-
-
-def _close_days(key, batches, state):
-    agency, transit_date, route_id = key
-    if state.hasTimedOut:
-        boardings, records = state.get
-        state.remove()
-        yield pd.DataFrame([{"agency": agency, "transit_date": transit_date, "route_id": route_id,
-                             "boardings": boardings, "records": records}])
-        return
-    boardings, records = state.get if state.exists else (0, 0)
-    for pdf in batches:
-        boardings += int(pdf["ons"].fillna(0).sum())
-        records += len(pdf)
-    state.update((boardings, records))
-    close_ms = (pd.Timestamp(transit_date) - pd.Timestamp("1970-01-01")).days * 86_400_000 \
-        + CLOSE_AFTER_DAYS * 86_400_000
-    state.setTimeoutTimestamp(close_ms)
-    yield pd.DataFrame(columns=[f.name for f in DAILY_SCHEMA.fields])
+def _store_new(batch: DataFrame, number: int, store: str) -> None:
+    """Write the distinct records of a batch that no earlier batch holds."""
+    records = batch.select(*APC_COLUMNS).distinct()
+    if number:
+        first, last = records.agg(F.min("transit_date"), F.max("transit_date")).first()
+        earlier = batch.sparkSession.read.parquet(store).where((F.col("batch") < number) & F.col("transit_date").between(first, last))
+        records = records.subtract(earlier.select(*APC_COLUMNS))
+    records.write.mode("overwrite").parquet(f"{store}/batch={number}")
+
+
+def start_dedupe_stream(apc: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
+    """Keep each distinct record once in a Parquet store."""
+    return (apc.writeStream.foreachBatch(lambda batch, number: _store_new(batch, number, sink))
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def counted(apc: DataFrame) -> DataFrame:
@@ -79,20 +61,25 @@ def counted(apc: DataFrame) -> DataFrame:
     return apc.where((F.col("overload_id") == 0) & (F.unix_seconds("ingested_at") < close))
 
 
-def daily_boardings_stream(apc: DataFrame, disorder: str = "1 hour") -> DataFrame:
-    """Boardings and records per (agency, day, route), emitted once when the day closes.
+def _total_routes(batch: DataFrame, number: int, sink: str) -> None:
+    """Store the records of a batch and the new totals of every route and day that it adds to."""
+    _store_new(batch, number, f"{sink}/records")
+    records = counted(batch.sparkSession.read.parquet(f"{sink}/records").where(F.col("batch") <= number))
+    touched = records.where(F.col("batch") == number).select(*ROUTE_DAY).distinct()
+    totals = (records.join(touched, ROUTE_DAY, "left_semi").groupBy(*ROUTE_DAY)
+              .agg(F.coalesce(F.sum("ons"), F.lit(0)).cast("long").alias("boardings"), F.count(F.lit(1)).alias("records")))
+    totals.write.mode("overwrite").parquet(f"{sink}/totals/batch={number}")
+
 
-    The watermark is declared before the lateness filter so that every
-    arrival, counted or not, advances the clock that closes days.
-    """
-    deduped = counted(apc.withWatermark("ingested_at", disorder)).dropDuplicates(APC_COLUMNS)
-    return (deduped.select("agency", "transit_date", "route_id", "ons", "ingested_at")
-            .groupBy("agency", "transit_date", "route_id")
-            .applyInPandasWithState(_close_days, DAILY_SCHEMA, STATE_SCHEMA, "append",
-                                    GroupStateTimeout.EventTimeTimeout))
+def start_daily_boardings_stream(apc: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
+    """Keep boardings and records per agency, day and route up to date as records arrive."""
+    return (apc.writeStream.foreachBatch(lambda batch, number: _total_routes(batch, number, sink))
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-def start_daily_boardings_stream(apc: DataFrame, sink: str, checkpoint: str, disorder: str = "1 hour") -> StreamingQuery:
-    """Start the day-closing stream into a Parquet sink with a checkpoint."""
-    return (daily_boardings_stream(apc, disorder).writeStream.format("parquet").option("path", sink)
-            .option("checkpointLocation", checkpoint).outputMode("append").trigger(availableNow=True).start())
+def read_daily_boardings(spark: SparkSession, sink: str) -> DataFrame:
+    """The latest totals of all days that the newest record read has closed."""
+    clock = spark.read.parquet(f"{sink}/records").agg(F.max(F.unix_seconds("ingested_at"))).first()[0]
+    closed = utc_midnight_seconds("transit_date") + F.lit(CLOSE_AFTER_DAYS * 86400) <= F.lit(clock)
+    return (spark.read.parquet(f"{sink}/totals").where(closed).groupBy(*ROUTE_DAY)
+            .agg(F.max_by(F.struct("boardings", "records"), "batch").alias("t")).select(*ROUTE_DAY, "t.boardings", "t.records"))
