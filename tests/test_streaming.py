@@ -225,7 +225,7 @@ def test_upsert_finishes_a_run_that_stopped_between_removing_and_writing(spark,
 
     def stopped(staged, data):
         # Made up for the test: the affected partitions are emptied, then the run dies.
-        ops.write_partitioned(spark.read.option("basePath", data).parquet(data).limit(0), data, only_present=False)
+        incremental._clear_emptied_partitions(spark, data, staged.select(*ops.PARTITION_COLUMNS).distinct(), staged.limit(0))
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as patch:
