@@ -111,3 +111,27 @@ def test_duplicate_counts_tell_null_positions_apart(spark):
     rows = [tuple(a), tuple(b), tuple(a), _row(2, 1, 0, False)]
     got = [(r.rows, r.distinct_rows, r.repeated) for r in ops.duplicate_counts(spark.createDataFrame(rows, SCHEMA)).collect()]
     assert got == [(4, 3, 1)]
+
+
+def test_passing_and_failing_records_are_both_stored(spark, scratch):
+    rows = [_row(1, 1, 0, False), _row(1, 1, 0, False), _row(2, 1, None, False), _row(3, 1, 0, False, ons=None)]
+    noon = F.lit(dt.datetime(2023, 9, 12, 12)).cast("timestamp_ntz")
+    records = spark.createDataFrame(rows, SCHEMA).withColumns({"arrival_time": noon, "departure_time": noon})
+    passed, failed = jobs.store_validated(records, scratch)
+    assert passed.columns == records.columns and [r.trip_id for r in passed.collect()] == [1, 1]
+    assert {r.trip_id: r.problems for r in failed.collect()} == {2: "null_overload", 3: "missing_counts"}
+
+
+def test_results_stay_readable_after_another_run(spark, data_root):
+    first = jobs.validate_apc_rows(spark, f"{data_root}/sf0.001")
+    second = jobs.validate_apc_rows(spark, f"{data_root}/sf0.001")
+    assert first.count() == second.count() > 0
+
+
+def test_slice_reads_an_existing_store(spark, scratch):
+    rows = [_row(1, 1, 0, False), _row(2, 1, 0, False)]
+    ops.write_partitioned(ops.complete_trips(spark.createDataFrame(rows, SCHEMA)), f"{scratch}/store", only_present=False)
+    # The folder with raw counts does not exist, so only the store can be read.
+    got = jobs.ridership_slice(spark, f"{scratch}/none", store=f"{scratch}/store")
+    assert sorted(r.trip_id for r in got.collect()) == [1, 2]
+    assert jobs.ridership_slice(spark, f"{scratch}/none", day=13, store=f"{scratch}/store").count() == 0

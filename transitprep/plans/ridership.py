@@ -40,11 +40,15 @@ def clean_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ridership_slice(spark: SparkSession, data_dir: str, year: int = 2023, month: int = 9, day: int = 12,
-                    route_id: int = 18) -> DataFrame:
-    """One day and route of the stored clean ridership; only that partition is read."""
-    path = f"{output_dir(spark, 'ridership_slice')}/ridership"
-    ops.write_partitioned(clean(spark, data_dir), path, only_present=False)
-    sliced = ops.read_partitioned(spark, path, year=year, month=month, day=day, route_id=route_id)
+                    route_id: int = 18, store: str | None = None) -> DataFrame:
+    """One day and route of the clean ridership stored at ``store``; only that partition is read.
+
+    Without ``store`` the counts in ``data_dir`` are cleaned and stored first.
+    """
+    if store is None:
+        store = f"{output_dir(spark, 'ridership_slice')}/ridership"
+        ops.write_partitioned(clean(spark, data_dir), store, only_present=False)
+    sliced = ops.read_partitioned(spark, store, year=year, month=month, day=day, route_id=route_id)
     return sliced.select(*ops.APC_COLUMNS, "year", "month", "day")
 
 
@@ -167,11 +171,16 @@ def disrupted_trip_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.disruption_shares(apc(spark, data_dir))
 
 
+def store_validated(records: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Write the records that pass all checks to ``path``/passed, unchanged, and the others to ``path``/quarantine."""
+    passed, failed = ops.validate(records)
+    return write_table(passed, f"{path}/passed"), write_table(failed, f"{path}/quarantine")
+
+
 def validate_apc_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine failing records whole; the report lists their identifying columns and problems."""
-    _, failed = ops.validate(apc(spark, data_dir))
-    stored = write_table(failed, f"{output_dir(spark, 'validate_apc_rows')}/quarantine")
-    return stored.select("agency", "transit_date", "trip_id", "stop_sequence", "problems")
+    """Store passing and failing records apart; the report lists the failing ones' identifying columns and problems."""
+    _, quarantined = store_validated(apc(spark, data_dir), output_dir(spark, "validate_apc_rows"))
+    return quarantined.select("agency", "transit_date", "trip_id", "stop_sequence", "problems")
 
 
 def approx_distinct_trips(spark: SparkSession, data_dir: str, lg_config_k: int = 16) -> DataFrame:

@@ -32,16 +32,21 @@ def requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.load(spark, data_dir, "weather_requests")
 
 
+def responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored responses with their parsed observations and refusal reason, for jobs that read them once."""
+    return with_observations(tables.load(spark, data_dir, "weather_responses"))
+
+
 def parsed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored responses with their parsed observations and refusal reason, checkpointed.
+    """The same as ``responses``, checkpointed.
 
-    Jobs read the parsed responses in several branches (quarantine, choice of
+    Some jobs read the parsed responses in several branches (quarantine, choice of
     the response per month, extraction of its observations).  Checkpointing
     parses each JSON body once; each branch then reads only the Parquet columns
     it needs, and the lineage is cut at the parsed table.
     """
     shared_dir(spark)
-    return with_observations(tables.load(spark, data_dir, "weather_responses")).checkpoint()
+    return responses(spark, data_dir).checkpoint()
 
 
 def months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +61,7 @@ def weather_request_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_response_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unusable stored responses with their reason, written to a quarantine table."""
-    rejects = (parsed_responses(spark, data_dir).where(F.col("reason").isNotNull())
+    rejects = (responses(spark, data_dir).where(F.col("reason").isNotNull())
                .select("response_id", "location_id", "start_date", "reason"))
     return write_table(rejects, f"{output_dir(spark, 'weather_response_rejects')}/quarantine")
 
@@ -69,7 +74,7 @@ def plan_weather_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def pending_weather_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station-months the requests need that no usable stored response covers yet."""
     needed = ops.backfill_plan(months(spark, data_dir)).select("location_id", "start_date", "end_date").distinct()
-    usable = parsed_responses(spark, data_dir).where(F.col("reason").isNull()).select(
+    usable = responses(spark, data_dir).where(F.col("reason").isNull()).select(
         "location_id", "start_date", "end_date")
     return needed.join(usable, ["location_id", "start_date", "end_date"], "left_anti")
 

@@ -40,24 +40,24 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``, also used for ``DataFrame.checkpoint``.
 
     Written tables that cut lineage, quarantine tables and default outputs go
-    below it.  When the session names none, a folder below the session's
-    warehouse directory (the cluster's shared table storage) is registered as
-    the checkpoint directory; no machine-local temporary folder is invented.
+    below it.  On a cluster it has to be set.  A local session runs on one
+    machine, so it may go without and then uses its warehouse folder.
     """
-    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-        spark.sparkContext.setCheckpointDir(f"{warehouse}/_transitprep_checkpoints")
-        path = spark.sparkContext.getCheckpointDir()
-    elif not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(path)
-    return path.rstrip("/")
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        path = spark.conf.get("spark.checkpoint.dir", None)
+        if not path:
+            if not context.master.startswith("local"):
+                raise ValueError("spark.checkpoint.dir is not set; name a folder that the driver and all executors share")
+            path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_transitprep_checkpoints"
+        context.setCheckpointDir(path)
+    return context.getCheckpointDir().rstrip("/")
 
 
 def output_dir(spark: SparkSession, name: str) -> str:
-    """Stable output folder for a named job, below the shared folder."""
+    """Fresh folder for the results of one run of a named job, so a later run leaves earlier results readable."""
     base = spark.conf.get("spark.transitprep.output.dir", None) or f"{shared_dir(spark)}/transitprep-output"
-    return f"{base.rstrip('/')}/{name}"
+    return f"{base.rstrip('/')}/{name}/{uuid.uuid4().hex[:12]}"
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:

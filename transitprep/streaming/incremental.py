@@ -47,11 +47,10 @@ def update_feed_catalog(archives: DataFrame, store: str) -> int:
     spark = archives.sparkSession
     version, mark = committed(spark, store)
     new = archives if mark is None else archives.where(F.col("modification_time") > F.lit(mark))
-    new = with_archive_keys(new).persist()
     new_mark = new.agg(F.max("modification_time")).collect()[0][0]
     if new_mark is None:
-        new.unpersist()
         return version
+    new = with_archive_keys(new)
     summary = feed_ops.archive_service_summary(unpack_members(new, feed_ops.SERVICE_MEMBERS)).persist()
     touched = summary.select("series_id", "gtfs_file")
     nxt = version + 1
@@ -64,7 +63,6 @@ def update_feed_catalog(archives: DataFrame, store: str) -> int:
         merged.write.mode("overwrite").parquet(f"{store}/{name}/v={nxt}")
     _commit(spark, store, nxt, new_mark)
     summary.unpersist()
-    new.unpersist()
     return nxt
 
 
