@@ -37,9 +37,10 @@ from transitprep.llm.words import combined, hashed, texts_of, words_of
 from transitprep.session import scratch_dir
 
 SHINGLE_WORDS = 5
-# So many of the most widespread shingles are put in order of their frequency; the
-# rest come before them.  The order affects the time taken, never the result.
-MAX_WIDESPREAD = 500_000
+# Frequencies are counted in so many buckets of hashes, one byte each in every task.  Shingles that
+# share a bucket share its place in the order, which affects the time taken, never the result.
+FREQUENCY_BUCKETS = 1 << 22
+STEPS_PER_DOUBLING = 8
 LARGEST_SMALL = 16
 SKETCH_BITS = 2048
 # Up to so many ids are sent to every task to pick out texts; beyond that the texts are shuffled.
@@ -100,7 +101,16 @@ def _boundary(list_length: float) -> int:
     return max(cheap, default=0)
 
 
-def _postings(common: np.ndarray, rank: np.ndarray, boundary: int):
+def _frequency_levels(common: DataFrame) -> np.ndarray:
+    """How widespread the shingles of each bucket are, in logarithmic steps; 0 for those that never repeat."""
+    levels = (common.groupBy(F.col("signature").bitwiseAND(FREQUENCY_BUCKETS - 1).cast("int").alias("bucket"))
+              .agg(F.least(F.round(STEPS_PER_DOUBLING * F.log2(F.sum("n"))), F.lit(255)).cast("short").alias("level")).toArrow())
+    found = np.zeros(FREQUENCY_BUCKETS, np.uint8)
+    found[levels["bucket"].to_numpy()] = levels["level"].to_numpy()
+    return found
+
+
+def _postings(levels: np.ndarray, boundary: int):
     """Lists of keys for every class: (key, signature, n, room), ``room`` being the largest partner the key can lead to."""
     def keys(tokens: np.ndarray) -> Iterator[tuple[int, int]]:
         n = len(tokens)
@@ -110,8 +120,7 @@ def _postings(common: np.ndarray, rank: np.ndarray, boundary: int):
                     key = xxhash.xxh3_64_intdigest(np.array(subset, np.uint64).tobytes(), seed=size)
                     yield key, min(boundary, 5 * n // 4)
         if 5 * n // 4 > boundary:
-            at = np.minimum(np.searchsorted(common, tokens), len(common) - 1)
-            order = np.lexsort((tokens, np.where(common[at] == tokens, rank[at], 0)))
+            order = np.lexsort((tokens, levels[tokens & np.uint64(FREQUENCY_BUCKETS - 1)]))
             for i, key in enumerate(tokens[order[:n - _least_shared(n) + 1]].tolist()):
                 # With the first i shingles not shared, n - i are left for the overlap.
                 yield key, min(9 * (n - i) // 4 - n, 5 * n // 4)
@@ -168,15 +177,11 @@ def _similar_classes(docs: DataFrame, texts: DataFrame, common: DataFrame) -> Da
     """(node, component) for all classes that link with a smaller one."""
     spark = docs.sparkSession
     keep = lambda df, name: write_table(df, scratch_dir(spark, name))
-    common = (common.groupBy("signature").agg(F.sum("n").alias("n"))
-              .orderBy(F.desc("n"), "signature").limit(MAX_WIDESPREAD).toPandas())
-    tokens = common["signature"].to_numpy(np.int64).astype(np.uint64)
-    order = np.argsort(tokens)
-    known = np.append(tokens[order], np.uint64(0))[:max(1, len(tokens))]
-    rank = np.append(common["n"].to_numpy(np.int64)[order], 0)[:max(1, len(tokens))]
-    boundary = _boundary(float(common["n"].mean()) if len(common) else 1.0)
-
-    postings = docs.select("text").mapInArrow(_postings(known, rank, boundary), "key long, signature long, n int, room int")
+    levels = _frequency_levels(common)
+    repeated = levels[levels > 0]
+    boundary = _boundary(float(np.exp2(repeated / STEPS_PER_DOUBLING).mean()) if len(repeated) else 1.0)
+
+    postings = docs.select("text").mapInArrow(_postings(levels, boundary), "key long, signature long, n int, room int")
     listed = Window.partitionBy("key")
     lists = keep(postings.withColumns({"low": F.min("signature").over(listed), "high": F.max("signature").over(listed)})
                  .filter("low < high").select("key", "signature", "n", "room").distinct(), "lists")
