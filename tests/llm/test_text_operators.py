@@ -57,6 +57,13 @@ def test_near_duplicates_match_brute_force(spark):
     assert similar_documents(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_near_duplicates_when_different_texts_share_an_id(spark):
+    base, other = prose(1, 120), prose(2, 120)
+    rows = [(1, base), (1, other), (2, edited(base, [60])), (3, edited(other, [60])), (4, prose(3, 120))]
+    got = sorted((r.doc_id, r.component_id) for r in similar_documents(spark.createDataFrame(rows, DOCS)).collect())
+    assert got == [(1, 1), (1, 1), (2, 1), (3, 1), (4, 4)]
+
+
 def test_passages_are_found_under_edits(spark):
     items = [(1, prose(11, 40)), (2, prose(12, 16)), (3, "too short"), (4, None)]
     texts = [None, "", prose(5, 300), f"{prose(6, 33)} {items[0][1]} {prose(7, 50)}", items[1][1].upper() + "!",

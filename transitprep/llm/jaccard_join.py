@@ -146,9 +146,12 @@ def _postings(levels: np.ndarray, boundary: int):
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(signature, tokens) of the texts that have the signature asked for; others may share their id."""
     for batch in batches:
-        sets = [shingles(t).astype(np.int64) for t in texts_of(batch["text"])]
-        yield pa.RecordBatch.from_arrays([batch["signature"], pa.array(sets, pa.list_(pa.int64()))], ["signature", "tokens"])
+        sets = [(s, shingles(t)) for s, t in zip(batch["signature"].to_pylist(), texts_of(batch["text"]))]
+        sets = [(s, tokens.astype(np.int64)) for s, tokens in sets if _signature(tokens) == s]
+        yield pa.RecordBatch.from_arrays([pa.array([s for s, _ in sets], pa.int64()),
+                                          pa.array([t for _, t in sets], pa.list_(pa.int64()))], ["signature", "tokens"])
 
 
 def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
@@ -191,14 +194,14 @@ def _similar_classes(docs: DataFrame, texts: DataFrame, common: DataFrame) -> Da
     classes = keep(texts.join(typical.select("signature"), "signature").groupBy("signature")
                    .agg(F.min_by(F.struct("id", "n", "sketch"), "id").alias("first")).select("signature", "first.*"), "classes")
 
-    lists = lists.join(typical, "signature")
+    lists = keep(lists.join(typical, "signature"), "ranked-lists")
     heads = lists.groupBy("key").agg(F.max(F.struct("typical", "signature", "n", "room")).alias("head"))
     to_head = lists.join(heads, "key").filter("signature != head.signature AND n <= head.room AND head.n <= room")
     links = keep(_verified(to_head.select(F.col("head.signature").alias("a"), F.col("signature").alias("b")), classes, docs), "links")
     groups = connected_components(links)
 
-    named = (lists.join(groups.withColumnRenamed("node", "signature"), "signature", "left")
-             .withColumn("group", F.coalesce("component", "signature")).drop("component"))
+    named = keep(lists.join(groups.withColumnRenamed("node", "signature"), "signature", "left")
+                 .withColumn("group", F.coalesce("component", "signature")).drop("component"), "grouped-lists")
     heads = named.groupBy("key").agg(F.max(F.struct("typical", "signature", "group")).alias("head"),
                                      F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
     open_lists = keep(named.join(heads.select("key", F.col("head.group").alias("main")), "key"), "open")
