@@ -144,8 +144,8 @@ def test_route_changes_and_missing_routes(spark, ref, data_root):
     assert got == dict(missing)
 
 
-def test_service_days_by_version(spark, ref):
-    folder, _, _, _ = ref
+def running_days(folder):
+    """{(series, file, service): days on which it runs} of every archive that opens."""
     stored = duckdb.sql(f"SELECT path, content FROM '{folder}/feed_archives.parquet'").fetchall()
     want = {}
     for path, content in stored:
@@ -178,14 +178,41 @@ def test_service_days_by_version(spark, ref):
             d = compact_day(r.get("date"))
             if d is not None and r.get("exception_type") == "2":
                 active[r["service_id"]].discard(d)
-        for sid, ds in active.items():
-            if ds:
-                want[(*key, sid)] = (len(ds), min(ds), max(ds))
+        want.update({(*key, sid): days for sid, days in active.items() if days})
+    return want
+
+
+def test_service_days_by_version(spark, ref):
+    folder, _, _, _ = ref
+    want = {key: (len(days), min(days), max(days)) for key, days in running_days(folder).items()}
     got = {(r.series_id, r.gtfs_file, r.service_id): (r.days, r.first_day, r.last_day)
            for r in jobs.service_days_by_version(spark, folder).collect()}
     assert got == want
 
 
+def test_observed_and_planned_service(spark, ref):
+    folder, cat, resolved, _ = ref
+    trips = {(a, d): n for a, d, n in duckdb.sql(
+        f"SELECT agency, transit_date, count(DISTINCT trip_id) FROM '{folder}/apc_events.parquet' GROUP BY ALL").fetchall()}
+    observed, planning = collections.defaultdict(list), collections.defaultdict(set)
+    for agency, day in trips:
+        observed[agency].append(day)
+    for (series, file, _), days in running_days(folder).items():
+        if (series, file) in cat and series in observed:
+            for day in days:
+                if min(observed[series]) <= day <= max(observed[series]):
+                    planning[series, day].add(file)
+    in_force = day_choice([(s, f, rb, re_) for (s, f), (rb, re_, _) in resolved.items()])
+    want = {}
+    for key in trips.keys() | planning.keys():
+        file, plans = in_force.get(key), planning.get(key, set())
+        status = "both" if key in trips and plans else "observed_only" if key in trips else "planned_only"
+        want[key] = (trips.get(key, 0), len(plans), file, None if file is None else file in plans, status)
+    got = {(r.agency, r.transit_date): (r.trips, r.planning_versions, r.gtfs_file, r.in_force_plans, r.status)
+           for r in apc_jobs.observed_vs_planned_service(spark, folder).collect()}
+    assert got == want
+
+
 def test_stop_boardings_by_feed_version(spark, ref):
     folder, cat, resolved, _ = ref
     old = day_choice([(s, f, rb, re_) for (s, f), (rb, re_, _) in resolved.items()])

@@ -345,6 +345,35 @@ def resolution_disagreement(old_days: DataFrame, new_days: DataFrame) -> DataFra
             .select("series_id", "day", "oldest_file", "newest_file"))
 
 
+# --------------------------------------------------------------------------- service days
+
+WEEKDAYS = ["monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday"]
+
+
+def service_days(calendar: DataFrame, exceptions: DataFrame, bounds: DataFrame | None = None) -> DataFrame:
+    """Days on which each service runs: (series_id, gtfs_file, service_id, day).
+
+    The weekly pattern and the added days count, unless the day is also removed.
+    Lines with an unparsable date are ignored.  ``bounds`` (series_id, lo, hi),
+    when given, limits the days before they are listed.
+    """
+    start, end, day = compact_date("start_date"), compact_date("end_date"), compact_date("date")
+    calendar = calendar.withColumns({"_lo": start, "_hi": end})
+    exceptions = exceptions.withColumns({"day": day, "_kind": F.col("exception_type").try_cast("int")})
+    if bounds is not None:
+        limits = bounds.select("series_id", "lo", "hi")
+        calendar = calendar.join(limits, "series_id").withColumns({"_lo": F.greatest("_lo", "lo"), "_hi": F.least("_hi", "hi")})
+        exceptions = exceptions.join(limits, "series_id").where(F.col("day").between(F.col("lo"), F.col("hi")))
+    keys = ["series_id", "gtfs_file", "service_id", "day"]
+    weekly = (calendar.where(start.isNotNull() & end.isNotNull() & (F.col("_lo") <= F.col("_hi")))
+              .withColumn("_flags", F.array(*[F.col(d).try_cast("int") for d in WEEKDAYS]))
+              .withColumn("day", F.explode(F.sequence("_lo", "_hi")))
+              .where(F.element_at("_flags", F.weekday("day") + 1) == 1).select(*keys, F.lit(False).alias("_removed")))
+    single = (exceptions.where(F.col("day").isNotNull() & F.col("_kind").isin(1, 2))
+              .select(*keys, (F.col("_kind") == 2).alias("_removed")))
+    return weekly.union(single).groupBy(*keys).agg(F.bool_or("_removed").alias("_removed")).where("NOT _removed").drop("_removed")
+
+
 # --------------------------------------------------------------------------- routes per version
 
 def route_changes(resolved_oldest: DataFrame, routes: DataFrame) -> DataFrame:

@@ -209,17 +209,18 @@ def service_days_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
                                                       ops.CALENDAR_DATES: CALENDAR_DATES_COLUMNS}).checkpoint()
     cal = member_table(both, ops.CALENDAR, CALENDAR_COLUMNS)
     exc = member_table(both, ops.CALENDAR_DATES, CALENDAR_DATES_COLUMNS)
-    start, end = compact_date("start_date"), compact_date("end_date")
-    flags = F.array(*[F.col(d).try_cast("int") for d in CALENDAR_COLUMNS[1:8]])
-    weekly = (cal.where(start.isNotNull() & end.isNotNull() & (start <= end))
-              .select("series_id", "gtfs_file", "service_id", flags.alias("_flags"),
-                      F.explode(F.sequence(start, end)).alias("day"))
-              .where(F.element_at("_flags", F.weekday("day") + 1) == 1)
-              .select("series_id", "gtfs_file", "service_id", "day"))
-    typed = exc.select("series_id", "gtfs_file", "service_id", compact_date("date").alias("day"),
-                       F.col("exception_type").try_cast("int").alias("kind")).where(F.col("day").isNotNull())
-    keys = ["series_id", "gtfs_file", "service_id", "day"]
-    active = (weekly.unionByName(typed.where(F.col("kind") == 1).select(*keys))
-              .join(typed.where(F.col("kind") == 2).select(*keys), keys, "left_anti").distinct())
+    active = ops.service_days(cal, exc)
     return (active.groupBy("series_id", "gtfs_file", "service_id")
             .agg(F.count(F.lit(1)).alias("days"), F.min("day").alias("first_day"), F.max("day").alias("last_day")))
+
+
+def catalog_and_service_days(spark: SparkSession, data_dir: str, bounds: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Catalogue, and the days within ``bounds`` on which services of catalogued versions run, from one pass."""
+    shared_dir(spark)
+    # The columns that the catalogue reads come first.
+    calendar, dates = ["start_date", "end_date", "service_id", *ops.WEEKDAYS], ["date", "service_id", "exception_type"]
+    unpacked = unpack_members(archives(spark, data_dir), {ops.CALENDAR: calendar, ops.CALENDAR_DATES: dates}).checkpoint()
+    cat = ops.catalog_from_summary(ops.archive_service_summary(unpacked))
+    running = ops.service_days(member_table(unpacked, ops.CALENDAR, calendar),
+                               member_table(unpacked, ops.CALENDAR_DATES, dates), bounds)
+    return cat, running.join(cat.select("series_id", "gtfs_file"), ["series_id", "gtfs_file"], "left_semi")

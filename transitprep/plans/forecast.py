@@ -20,8 +20,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitprep import tables
+from transitprep.io import write_table
 from transitprep.operators import ridership as apc_ops
 from transitprep.plans import weather as weather_plans
+from transitprep.session import output_dir
+
+DAYS_AHEAD = 28
+TEST_DAYS = 365
+# A route's mean counts as much as so many recorded days of the same weekday.
+MEAN_WEIGHT = 30
 
 
 def daily_weather(bw: DataFrame) -> DataFrame:
@@ -76,3 +83,40 @@ def ridership_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     daily = apc_ops.daily_route_boardings(clean)
     weather = daily_weather(weather_plans.boardings_with_weather(spark, data_dir))
     return forecast(daily, weather)
+
+
+def expected_boardings(days: DataFrame, history: DataFrame) -> DataFrame:
+    """Add ``forecast`` to (agency, route_id, transit_date) rows of routes that ``history`` has; others go.
+
+    A route's mean on the same weekday, drawn towards its overall mean where few
+    such days are recorded.
+    """
+    route, weekday = ["agency", "route_id"], F.weekday("transit_date").alias("weekday")
+    overall = history.groupBy(*route).agg(F.avg("boardings").alias("mean"))
+    same_day = history.groupBy(*route, weekday).agg(F.sum("boardings").alias("total"), F.count("boardings").alias("n"))
+    total, n = F.coalesce("total", F.lit(0)), F.coalesce("n", F.lit(0))
+    return (days.withColumn("weekday", weekday).join(overall, route).join(same_day, [*route, "weekday"], "left")
+            .withColumn("forecast", F.greatest(F.lit(0.0), (total + MEAN_WEIGHT * F.col("mean")) / (n + MEAN_WEIGHT)))
+            .drop("weekday", "mean", "total", "n"))
+
+
+def future_and_backtest(daily: DataFrame) -> DataFrame:
+    """Forecasts for the days after the last one of ``daily``, and for its last year as learnt from the time before."""
+    last = F.lit(daily.agg(F.max("transit_date")).first()[0]).cast("date")
+    in_test = F.col("transit_date") > F.date_sub(last, TEST_DAYS)
+    daily = daily.select("agency", "route_id", "transit_date", "boardings")
+    ahead = F.explode(F.sequence(F.date_add(last, 1), F.date_add(last, DAYS_AHEAD)))
+    future = (daily.select("agency", "route_id").distinct()
+              .select("agency", "route_id", ahead.alias("transit_date"), F.lit(None).cast("long").alias("boardings")))
+    parts = {"future": expected_boardings(future, daily),
+             "backtest": expected_boardings(daily.where(in_test), daily.where(~in_test))}
+    future, backtest = (df.select(F.lit(part).alias("part"), "agency", "route_id", "transit_date", "boardings", "forecast")
+                        for part, df in parts.items())
+    return future.union(backtest)
+
+
+def forecast_future_boardings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily boardings to expect per route in the next four weeks, with a backtest over the last year."""
+    clean = apc_ops.complete_trips(tables.load(spark, data_dir, "apc_events"))
+    daily = write_table(apc_ops.daily_route_boardings(clean), f"{output_dir(spark, 'forecast_future_boardings')}/daily")
+    return future_and_backtest(daily)

@@ -116,6 +116,31 @@ def ridership_routes_missing_from_feed(spark: SparkSession, data_dir: str) -> Da
     return missing.groupBy("agency", "gtfs_file", "route_id").agg(F.count(F.lit(1)).alias("records"))
 
 
+def observed_vs_planned_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per agency and day, whether trips were observed and whether any schedule version planned service.
+
+    Covers each agency's first to last observed day.  Every stored record counts
+    as an observation, clean or not.  ``in_force_plans`` says whether the version
+    in force (oldest-first) has a running service; NULL without such a version.
+    """
+    raw = apc(spark, data_dir)
+    bounds = feed_ops.date_bounds(raw)
+    cat, running = feed_plans.catalog_and_service_days(spark, data_dir, bounds)
+    observed = raw.groupBy("agency", "transit_date").agg(F.count_distinct("trip_id").alias("trips"))
+    planned = (running.groupBy(F.col("series_id").alias("agency"), F.col("day").alias("transit_date"))
+               .agg(F.collect_set("gtfs_file").alias("versions")))
+    in_force = (feed_ops.oldest_first_days(feed_ops.oldest_first_resolved(feed_ops.oldest_first_raw(cat)), bounds)
+                .select(F.col("series_id").alias("agency"), F.col("day").alias("transit_date"), "gtfs_file"))
+    status = (F.when(F.col("versions").isNull(), "observed_only").when(F.col("trips").isNull(), "planned_only")
+              .otherwise("both"))
+    plans = F.coalesce(F.array_contains("versions", F.col("gtfs_file")), F.lit(False))
+    return (observed.join(planned, ["agency", "transit_date"], "full_outer")
+            .join(in_force, ["agency", "transit_date"], "left")
+            .select("agency", "transit_date", F.coalesce("trips", F.lit(0)).alias("trips"),
+                    F.coalesce(F.size("versions"), F.lit(0)).cast("long").alias("planning_versions"), "gtfs_file",
+                    F.when(F.col("gtfs_file").isNotNull(), plans).alias("in_force_plans"), status.alias("status")))
+
+
 def trip_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per observed trip: stops, boardings, peak load, first arrival and last departure."""
     return ops.trip_profile(clean(spark, data_dir))
