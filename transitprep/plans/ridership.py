@@ -111,9 +111,10 @@ def ridership_routes_missing_from_feed(spark: SparkSession, data_dir: str) -> Da
     labelled = feed_ops.attach_version(clean(spark, data_dir), by_day).where(F.col("gtfs_file").isNotNull())
     routes = (route_rows
               .select(F.col("series_id").alias("agency"), "gtfs_file", strip_space("route_id").alias("_route")).distinct())
-    missing = labelled.join(routes, (labelled.agency == routes.agency) & (labelled.gtfs_file == routes.gtfs_file)
-                            & (labelled.route_id.cast("string") == routes._route), "left_anti")
-    return missing.groupBy("agency", "gtfs_file", "route_id").agg(F.count(F.lit(1)).alias("records"))
+    # Counting first leaves one row per version and route to join.
+    counted = labelled.groupBy("agency", "gtfs_file", "route_id").agg(F.count(F.lit(1)).alias("records"))
+    return (counted.withColumn("_route", F.col("route_id").cast("string"))
+            .join(routes, ["agency", "gtfs_file", "_route"], "left_anti").drop("_route"))
 
 
 def observed_vs_planned_service(spark: SparkSession, data_dir: str) -> DataFrame:
