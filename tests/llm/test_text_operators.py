@@ -7,13 +7,14 @@ import pytest
 
 from transitprep.llm import byte_bpe, monotone, pii, toxicity
 from transitprep.llm.chat_format import preference_examples
-from transitprep.llm.decontamination import find_benchmark_passages
+from transitprep.llm.decontamination import best_match, find_benchmark_passages
 from transitprep.llm.html_extraction import content_path, extract, extract_main_text, infer_wrapper
 from transitprep.llm.jaccard_join import similar_documents
 from transitprep.llm.license_scan import scan_licenses
 from transitprep.llm.ngram_model import fit_language_model
 from transitprep.llm.pivot_search import PivotIndex
 from transitprep.llm.queries import rank_path
+from transitprep.llm.words import hashed
 
 DOCS = "doc_id long, text string"
 WORDS = [f"w{i}" for i in range(400)]
@@ -73,6 +74,22 @@ def test_passages_are_found_under_edits(spark):
     assert got == {(3, 1): (33, 73, 1.0), (4, 2): (0, 16, 1.0), (5, 1): (21, 61, 0.925)}
 
 
+def test_no_copy_within_the_edits_is_missed(spark):
+    rng, items, texts = np.random.default_rng(3), [], []
+    for i, size in enumerate([5, 15, 40, 59, 120] * 20):
+        items.append((i, prose(100 + i, size)))
+        words = items[i][1].split()
+        for _ in range(size // 5):
+            place, kind = rng.integers(len(words)), rng.integers(3)
+            words[place:place + (kind != 1)] = [] if kind == 0 else ["new"]
+        texts.append((i, " ".join([prose(300 + i, 30), *words, prose(500 + i, 30)])))
+    found = find_benchmark_passages(spark.createDataFrame(texts, DOCS), spark.createDataFrame(items, "item_id long, text string"))
+    got = {r.doc_id: (r.start_word, r.end_word, round(r.similarity, 6)) for r in found.collect() if r.doc_id == r.item_id}
+    for (i, item), (_, text) in zip(items, texts):
+        edits, start, end = best_match(*(hashed(t.encode().split()) for t in (item, text)))
+        assert got[i] == (start, end, round(1 - edits / len(item.split()), 6))
+
+
 def test_nearest_vectors_match_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = rng.integers(-9, 9, (600, 6)).astype(float)

@@ -1,15 +1,10 @@
 """Benchmark passages in texts, found under edits.
 
-An item may stand in a text with words changed, added or left out.  The CGK
-walk maps such windows to strings that agree in most places: it reads the words
-of a window one after the other, and a shared random bit for the step and the
-word says whether to repeat the word or to go on, so that two walks fall into
-step again after an edit.  Sampled places of the walk form a key, several times
-over with new random bits; windows with an equal key are compared by exact edit
-distance.
-
-Texts are sampled at every ``stride``-th word.  Items are entered from each of
-their words, so a passage meets its item several times, at different words.
+An item may stand in a text with words changed, added or left out.  Each item is
+cut into one piece more than the edits it may have.  An edit spoils one piece at
+most, so every copy within the edits holds a piece unchanged, and no copy is
+missed.  Texts are searched for the pieces by hash; around each piece found, the
+item and the text are compared by exact edit distance.
 
 Null texts count as empty.  Items of fewer than ``MIN_ITEM_WORDS`` words are too
 common to show leakage and match nothing.  Repeated rows are reported once.
@@ -18,6 +13,7 @@ common to show leakage and match nothing.  Repeated rows are reported once.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +24,9 @@ from transitprep.llm.words import combined, hashed, plain_words_of, texts_of
 
 MIN_ITEM_WORDS = 5
 MIN_SIMILARITY = 0.8
-REPEATS = 10
-SAMPLED = 7
-MAX_STRIDE = 8
 ITEMS_IN_BLOCK = 5_000
+# Texts taken at a time bound a task's memory.
+SEARCHED_TEXTS = 256
 _TABLE_BITS = 22
 
 
@@ -40,29 +35,31 @@ class _Item:
         self.id, self.words, self.list = item_id, words, words.tolist()
         self.edits = int(len(words) * (1 - MIN_SIMILARITY) + 1e-9)
 
+    def pieces(self) -> Iterator[tuple[int, int]]:
+        """Start and end of each piece."""
+        cuts = [i * len(self.words) // (self.edits + 1) for i in range(self.edits + 2)]
+        return zip(cuts, cuts[1:])
+
+    def stretches(self, places: list[int], begin: int, end: int) -> Iterator[tuple[int, int]]:
+        """The parts of a text from ``begin`` to ``end`` that can hold the item near the given rising places; touching parts are one."""
+        reach, low, high = 2 * self.edits, None, None
+        for place in places:
+            if low is not None and place - reach > high:
+                yield max(begin, low), min(end, high)
+                low = None
+            low, high = place - reach if low is None else low, place + len(self.words) + reach
+        yield max(begin, low), min(end, high)
+
     def may_stand_in(self, words: np.ndarray) -> bool:
         """Whether ``words`` hold enough of the item's words, as each edit loses one at most."""
         there = set(words.tolist())
         return sum(w in there for w in self.list) >= len(self.list) - self.edits
 
 
-def _walk_bits(repeat: int) -> np.ndarray:
-    return np.random.default_rng(repeat).integers(1, 2**63, 64, dtype=np.uint64) | np.uint64(1)
-
-
-def walk_keys(words: np.ndarray, starts: np.ndarray, steps: int, repeat: int) -> np.ndarray:
-    """A key for the walk from each start over ``words``, which must reach ``steps`` words past the last start.
-
-    A walk goes on at every second step on average.
-    """
-    odd, at, seen = _walk_bits(repeat), starts.copy(), []
-    places = set(np.random.default_rng(1000 + repeat).choice(steps, min(SAMPLED, steps), replace=False).tolist())
-    for step in range(max(places) + 1):
-        now = words[at]
-        if step in places:
-            seen.append(now)
-        at += ((now * odd[step % 64]) >> np.uint64(63)).astype(np.int64)
-    return combined([np.full(len(starts), repeat + 1, np.uint64), *seen])
+def run_keys(words: np.ndarray, length: int) -> np.ndarray:
+    """A key for every run of ``length`` neighbouring words, by its first word."""
+    count = max(0, len(words) - length + 1)
+    return combined([np.full(count, length, np.uint64), *(words[i:i + count] for i in range(length))])
 
 
 def best_match(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
@@ -88,71 +85,60 @@ def best_match(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
 
 
 class ItemIndex:
-    """The walk keys of a block of benchmark items, small enough for every task."""
+    """The pieces of a block of benchmark items, small enough for every task."""
 
     def __init__(self, items: list[tuple[int, bytes]]):
         read = [(i, hashed(plain_words_of(t))) for i, t in items]
         self.items = [_Item(i, w) for i, w in read if len(w) >= MIN_ITEM_WORDS]
-        shortest = min((len(x.words) for x in self.items), default=MIN_ITEM_WORDS)
-        self.stride = min(MAX_STRIDE, max(1, shortest // 2))
-        reach = shortest - self.stride + 1
-        self.steps = 2 * reach
-        keys, owners = [np.zeros(0, np.uint64)], [np.zeros((0, 2), np.int64)]
-        for number, item in enumerate(self.items):
-            starts = np.arange(len(item.words) - reach + 1)
-            words = np.append(item.words, np.zeros(self.steps, np.uint64))
-            for repeat in range(REPEATS):
-                keys.append(walk_keys(words, starts, self.steps, repeat))
-                owners.append(np.stack([np.full(len(starts), number), starts], 1))
-        keys, owners = np.concatenate(keys), np.concatenate(owners)
+        pieces = [(number, start, end) for number, item in enumerate(self.items) for start, end in item.pieces()]
+        self.lengths = sorted({end - start for _, start, end in pieces})
+        keys = np.array([run_keys(self.items[n].words[a:b], b - a)[0] for n, a, b in pieces], np.uint64)
         order = np.argsort(keys, kind="stable")
-        self.keys, self.owners = keys[order], owners[order]
+        self.keys, self.owners = keys[order], np.array(pieces, np.int64).reshape(-1, 3)[order, :2]
         self.known = np.zeros(1 << _TABLE_BITS, bool)
         self.known[(self.keys >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)] = True
 
-    def candidates(self, words: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """(item number, start, words of the item before it) of every window whose key an item has."""
-        for repeat in range(REPEATS):
-            keys = walk_keys(words, starts, self.steps, repeat)
+    def candidates(self, words: np.ndarray) -> np.ndarray:
+        """(place of a piece, item number, place of the item's first word if nothing was edited) of every piece in ``words``."""
+        found = [np.zeros((0, 3), np.int64)]
+        for length in self.lengths:
+            keys = run_keys(words, length)
             maybe = np.flatnonzero(self.known[(keys >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)])
             low, high = (np.searchsorted(self.keys, keys[maybe], side) for side in ("left", "right"))
-            for i in np.flatnonzero(low < high):
-                for number, offset in self.owners[low[i]:high[i]].tolist():
-                    yield number, int(starts[maybe[i]]), offset
+            shared = high - low
+            at = np.repeat(maybe, shared)
+            number, offset = self.owners[np.arange(len(at)) + np.repeat(low - np.cumsum(shared) + shared, shared)].T
+            found.append(np.stack([at, number, at - offset], 1))
+        return np.concatenate(found)
 
 
 def _search(index: ItemIndex):
     def matched(ids: list, texts: list[bytes]) -> list[tuple]:
-        pad = np.zeros(index.steps + 1, np.uint64)
-        parts, begins, ends, size = [], [], [], 0
-        for words in (hashed(plain_words_of(t)) for t in texts):
-            parts += [words, pad]
-            begins.append(size)
-            ends.append(size + len(words))
-            size += len(words) + len(pad)
-        words, firsts = np.concatenate([*parts, pad]), np.array(begins, np.int64)
-        starts = np.concatenate([np.arange(a, b, index.stride) for a, b in zip(begins, ends)] + [np.zeros(0, np.int64)])
-        best: dict[tuple[int, int], tuple[int, int, int]] = {}
-        places = {(int(np.searchsorted(firsts, start, "right")) - 1, number, start - offset)
-                  for number, start, offset in index.candidates(words, starts)}
-        for row, number, place in sorted(places):
-            item = index.items[number]
-            if best.get((row, number), (1,))[0] == 0:
-                continue
-            low, high = max(begins[row], place - item.edits), min(ends[row], place + len(item.words) + item.edits)
-            if not item.may_stand_in(words[low:high]):
-                continue
-            edits, start, end = best_match(item.words, words[low:high])
-            hit = edits, low + start - begins[row], low + end - begins[row]
-            if edits <= item.edits and hit < best.get((row, number), (item.edits + 1,)):
-                best[row, number] = hit
-        return [(ids[row], index.items[number].id, start, end, 1 - edits / len(index.items[number].words))
-                for (row, number), (edits, start, end) in best.items()]
+        # A zero after each text keeps runs from crossing into the next one.
+        split = [hashed(plain_words_of(t)) for t in texts]
+        words = np.concatenate([part for w in split for part in (w, np.zeros(1, np.uint64))])
+        begins = np.cumsum([0, *(len(w) + 1 for w in split)])
+        places = index.candidates(words)
+        places[:, 0] = np.searchsorted(begins, places[:, 0], "right") - 1
+        found = []
+        for (row, number), near in groupby(np.unique(places, axis=0).tolist(), lambda p: p[:2]):
+            item, begin, best = index.items[number], int(begins[row]), None
+            for low, high in item.stretches([p[2] for p in near], begin, begin + len(split[row])):
+                if not item.may_stand_in(words[low:high]):
+                    continue
+                edits, start, end = best_match(item.words, words[low:high])
+                if edits <= item.edits and (best is None or edits < best[0]):
+                    best = edits, low + start - begin, low + end - begin
+                if edits == 0:
+                    break
+            if best:
+                found.append((ids[row], item.id, best[1], best[2], 1 - best[0] / len(item.words)))
+        return found
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(0, batch.num_rows, 2000):
-                part = batch.slice(i, 2000)
+            for i in range(0, batch.num_rows, SEARCHED_TEXTS):
+                part = batch.slice(i, SEARCHED_TEXTS)
                 rows = matched(part["id"].to_pylist(), texts_of(part["text"]))
                 columns = list(zip(*rows)) or [[]] * 5
                 kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.float64())
