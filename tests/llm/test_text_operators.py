@@ -90,6 +90,14 @@ def test_no_copy_within_the_edits_is_missed(spark):
         assert got[i] == (start, end, round(1 - edits / len(item.split()), 6))
 
 
+def test_short_passages_and_scripts_without_spaces(spark):
+    items = [(1, "Name the capital"), (2, "水的化学式是什么？"), (3, "น้ำเดือดที่กี่องศา"), (4, "..."), (5, "東京")]
+    texts = ["Now name the CAPITAL!", "name a capital", "问题：水的化学式是什么。答案", "水的化学式叫什么", "ถามว่าน้ำเดือดที่กี่องศาครับ", "京東"]
+    found = find_benchmark_passages(spark.createDataFrame(list(enumerate(texts)), DOCS), spark.createDataFrame(items, "item_id long, text string"))
+    got = {(r.doc_id, r.item_id): (r.start_word, r.end_word, round(r.similarity, 3)) for r in found.collect()}
+    assert got == {(0, 1): (1, 4, 1.0), (2, 2): (2, 10, 1.0), (3, 2): (0, 8, 0.875), (4, 3): (6, 24, 1.0)}
+
+
 def test_nearest_vectors_match_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = rng.integers(-9, 9, (600, 6)).astype(float)

@@ -6,8 +6,11 @@ most, so every copy within the edits holds a piece unchanged, and no copy is
 missed.  Texts are searched for the pieces by hash; around each piece found, the
 item and the text are compared by exact edit distance.
 
-Null texts count as empty.  Items of fewer than ``MIN_ITEM_WORDS`` words are too
-common to show leakage and match nothing.  Repeated rows are reported once.
+Items of fewer than five words may have no edits: they match word for word.  In
+scripts without spaces between words, every character counts as a word.
+
+Null texts count as empty, and items without any word match nothing.  Repeated
+rows are reported once.
 """
 
 from __future__ import annotations
@@ -20,9 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transitprep.llm.words import combined, hashed, plain_words_of, texts_of
+from transitprep.llm.words import combined, hashed, texts_of, words_or_characters_of
 
-MIN_ITEM_WORDS = 5
 MIN_SIMILARITY = 0.8
 ITEMS_IN_BLOCK = 5_000
 # Texts taken at a time bound a task's memory.
@@ -88,8 +90,8 @@ class ItemIndex:
     """The pieces of a block of benchmark items, small enough for every task."""
 
     def __init__(self, items: list[tuple[int, bytes]]):
-        read = [(i, hashed(plain_words_of(t))) for i, t in items]
-        self.items = [_Item(i, w) for i, w in read if len(w) >= MIN_ITEM_WORDS]
+        read = [(i, hashed(words_or_characters_of(t))) for i, t in items]
+        self.items = [_Item(i, w) for i, w in read if len(w)]
         pieces = [(number, start, end) for number, item in enumerate(self.items) for start, end in item.pieces()]
         self.lengths = sorted({end - start for _, start, end in pieces})
         keys = np.array([run_keys(self.items[n].words[a:b], b - a)[0] for n, a, b in pieces], np.uint64)
@@ -115,7 +117,7 @@ class ItemIndex:
 def _search(index: ItemIndex):
     def matched(ids: list, texts: list[bytes]) -> list[tuple]:
         # A zero after each text keeps runs from crossing into the next one.
-        split = [hashed(plain_words_of(t)) for t in texts]
+        split = [hashed(words_or_characters_of(t)) for t in texts]
         words = np.concatenate([part for w in split for part in (w, np.zeros(1, np.uint64))])
         begins = np.cumsum([0, *(len(w) + 1 for w in split)])
         places = index.candidates(words)
