@@ -186,6 +186,16 @@ def test_main_text_of_pages(spark):
     assert got[7].main_text == got[8].main_text == ""
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<body class='single no-sidebar'><article>Story</article><div class=sidebar>Links</div>", "Story"),
+    ("<article>One <div class='elementor-widget-container'>two</div><div class='comment-list'>No</div></article>", "One two"),
+    ("<div class=widget><article class=sponsored>Story</article></div>", "Story"),
+    ("<article>Story</article><div class='related-posts'><article>Other</article></div>", "Story"),
+    ("<div id=menu><main class=notice>Story</main></div><p>Rest", "Story")])
+def test_names_hide_boilerplate_only(page, text):
+    assert extract(page, []) == extract(page, content_path(infer_wrapper([page]))) == text
+
+
 def test_toxicity_ignores_which_group_is_named(spark):
     # Made-up sentences in which one group is mentioned mostly in toxic ones.
     rows = [(i, f"{prose(i, 12)} {'muslim ' if i % 2 else 'christian '}{'idiot' if i % 2 else ''}", i % 2) for i in range(200)]

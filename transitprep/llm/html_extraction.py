@@ -8,7 +8,8 @@ The result is a regular expression without alternatives, the host's wrapper.
 The wrapper tells where a host keeps its main text: in the element it marks as
 article, or else in the one that holds most of the text that changes from page to
 page.  Menus, headers, footers, sidebars, notices, adverts, forms and reader
-comments are left out by their element or by the words of their class and id.
+comments are left out by their element or by a class or id that means nothing else.
+Such a name never hides a page's main element, or all of its articles.
 
 A wrapper is inferred from up to ``SAMPLE`` pages of each host, chosen by a hash
 of their source.  A page that departs from its host's wrapper is read by its own
@@ -21,6 +22,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 from html import unescape
 
 import pandas as pd
@@ -41,6 +43,8 @@ LEFT_OUT = frozenset("aside button canvas datalist dialog footer form head heade
 LEFT_OUT_NAMES = frozenset("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent "
                            "cookie cookies footer header menu modal nav navbar navigation newsletter notice notices popup "
                            "promo related share sharing sidebar social sponsor sponsored subscribe widget".split())
+# Words that leave the meaning of a name as it is: "site-footer" is a footer, "no-sidebar" is no sidebar.
+PLAIN_NAMES = frozenset("area bar block box buttons container links list posts section site wrapper".split())
 LEFT_OUT_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert".split())
 # Elements whose end tag may be missing, and what ends them.
 CLOSED_BY = {"p": frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main "
@@ -62,22 +66,48 @@ class Element:
     names: frozenset[str] = frozenset()
     role: str = ""
     parts: list = field(default_factory=list)
+    parent: Element | None = field(default=None, repr=False, compare=False)
+    named_out: bool = False
 
     @property
     def label(self) -> str:
         return " ".join([self.tag, *sorted(self.names)])
 
     def left_out(self) -> bool:
-        return self.tag in LEFT_OUT or bool(self.names & LEFT_OUT_NAMES) or self.role in LEFT_OUT_ROLES
+        return self.tag in LEFT_OUT or self.named_out or self.role in LEFT_OUT_ROLES
 
     def elements(self) -> Iterator[Element]:
         return (p for p in self.parts if isinstance(p, Element))
 
 
+@lru_cache(maxsize=10_000)
+def _means_boilerplate(name: str) -> bool:
+    words = set(re.findall(r"[a-z]+", name))
+    return bool(words & LEFT_OUT_NAMES) and words <= LEFT_OUT_NAMES | PLAIN_NAMES
+
+
+def _holders(element: Element) -> Iterator[Element]:
+    """The element and all that it stands in."""
+    while element is not None:
+        yield element
+        element = element.parent
+
+
+def _show_main_text(marked: list[Element]) -> None:
+    """Take back names that would hide a main element, or every article."""
+    marked = [m for m in marked if not any(e.tag in LEFT_OUT or e.role in LEFT_OUT_ROLES for e in _holders(m))]
+    shown = [m for m in marked if m.tag == "main"]
+    if not shown and all(any(e.named_out for e in _holders(m)) for m in marked):
+        shown = marked
+    for element in shown:
+        for holder in _holders(element):
+            holder.named_out = False
+
+
 def parse(html: str) -> Element:
     """The tree of a page.  Missing end tags are supplied; stray ones are passed over."""
     root = Element("")
-    open_elements, at = [root], 0
+    open_elements, at, marked = [root], 0, []
     for token in _TOKEN.finditer(html):
         if token.start() > at:
             open_elements[-1].parts.append(unescape(html[at:token.start()]))
@@ -98,12 +128,17 @@ def parse(html: str) -> Element:
         if tag in CLOSED_BY.get(open_elements[depth].tag, ()):
             del open_elements[depth:]
         named = {k.lower(): v.strip("\"'").lower() for k, v in _NAMED.findall(token[4])} if "=" in token[4] else {}
-        element = Element(tag, frozenset(re.findall(r"[a-z]+", f"{named.get('class', '')} {named.get('id', '')}")), named.get("role", ""))
+        names = f"{named.get('class', '')} {named.get('id', '')}"
+        element = Element(tag, frozenset(re.findall(r"[a-z]+", names)), named.get("role", ""), parent=open_elements[-1],
+                          named_out=tag not in ("html", "body") and any(map(_means_boilerplate, names.split())))
+        if tag in ("article", "main"):
+            marked.append(element)
         open_elements[-1].parts.append(element)
         if tag not in VOID and len(open_elements) < MAX_DEPTH:
             open_elements.append(element)
     if at < len(html):
         open_elements[-1].parts.append(unescape(html[at:]))
+    _show_main_text(marked)
     return root
 
 
@@ -116,6 +151,7 @@ class Group:
     repeated: bool = False
     groups: list[Group] = field(default_factory=list)
     texts: set[str] = field(default_factory=set)
+    left_out: bool = False
 
     def expression(self) -> str:
         inner = "".join(g.expression() for g in self.groups) + "#" * bool(self.texts)
@@ -128,7 +164,7 @@ class Group:
 
 def generalised(element: Element) -> Group:
     """The wrapper of a single page: neighbours with one label become a repeated group."""
-    group = Group(element.label)
+    group = Group(element.label, left_out=element.left_out())
     text = " ".join("".join(p for p in element.parts if isinstance(p, str)).split())
     if text:
         group.texts.add(text)
@@ -144,7 +180,7 @@ def generalised(element: Element) -> Group:
 
 def aligned(a: Group, b: Group) -> Group:
     """A wrapper for everything that ``a`` or ``b`` describes; groups without a counterpart become optional."""
-    merged = Group(a.label, a.optional or b.optional, a.repeated or b.repeated, texts=a.texts | b.texts)
+    merged = Group(a.label, a.optional or b.optional, a.repeated or b.repeated, texts=a.texts | b.texts, left_out=a.left_out and b.left_out)
     rest = list(b.groups)
     for group in a.groups:
         at = next((i for i, other in enumerate(rest) if other.label == group.label), None)
@@ -169,16 +205,11 @@ def infer_wrapper(pages: list[str]) -> Group:
     return wrapper
 
 
-def _is_left_out(group: Group) -> bool:
-    tag, *names = group.label.split(" ")
-    return tag in LEFT_OUT or bool(LEFT_OUT_NAMES & set(names))
-
-
 def _marked(group: Group) -> list[str] | None:
     """Labels down to the first group marked as main text, articles before others."""
     for tag in ("article", "main"):
         for inner in group.groups:
-            if _is_left_out(inner):
+            if inner.left_out:
                 continue
             if inner.label.split(" ")[0] == tag:
                 return [inner.label]
@@ -193,7 +224,7 @@ def content_path(wrapper: Group) -> list[str]:
         return path
 
     def weight(group: Group) -> int:
-        return 0 if _is_left_out(group) else group.varying() + sum(map(weight, group.groups))
+        return 0 if group.left_out else group.varying() + sum(map(weight, group.groups))
 
     path, group = [], wrapper
     while True:
