@@ -4,6 +4,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from transitprep.llm import byte_bpe, monotone, pii, toxicity
 from transitprep.llm.chat_format import preference_examples
@@ -163,6 +164,15 @@ def test_personal_data_spans(spark):
     assert got[4].text == "card [CARD] not 4111 1111 1111 1112" and got[5].text == "😀 call [PHONE]!" and got[0].text is None
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Public sample account numbers.
+    texts = ["GB82 WEST 1234 5698 7654 32 Thanks", "DE89 3704 0044 0532 0130 00 BIC COBADEFFXXX", "DE89370400440532013000 2024",
+             "NO93 8601 1117 947 BE68 5390 0754 7034", "DE89 3704 0044 0532 0130 01 BIC"]
+    found = pii.find_personal_data(spark.createDataFrame(list(enumerate(texts)), DOCS))
+    got = by_id(found.select("doc_id", pii.redact(found.text, F.filter("pii_spans", lambda s: s["kind"] == 4)).alias("text")))
+    assert [got[i].text for i in range(5)] == ["[IBAN] Thanks", "[IBAN] BIC COBADEFFXXX", "[IBAN] 2024", "[IBAN] [IBAN]", texts[4]]
+
+
 def test_license_statements(spark):
     texts = [None, "", "MIT  License mit-license", "GNU General Public\nLicense", "Licensed under the Apache License, Version 2.0.",
              "Permission is hereby granted, free of all charge, to any person obtaining a copy of this software and its associated documentation files",

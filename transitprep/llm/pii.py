@@ -13,6 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+# Length of the account numbers of each country.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}
+_ACCOUNT = "|".join(f"(?:{'|'.join(c.split())})[0-9]{{2}}(?:\\x20?+[A-Z0-9]){{{n - 4}}}" for n, c in ACCOUNT_LENGTHS.items())
+
+
 @dataclass(frozen=True)
 class Kind:
     """A kind of personal data.
@@ -37,7 +47,7 @@ KINDS = (
     Kind("ip", r"(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]++){3}", r"[0-9]\.[0-9]", "ip|host|server|address|login", 0.7),
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", r"[0-9](?:[\x20-]?[0-9]){11}", "card|visa|credit|pay|carte|tarjeta|karte", 0.8),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", r"\+[0-9]", "phone|call|tel|mobile|fax|whatsapp", 0.8),
-    Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+\b", r"\b[A-Z]{2}[0-9]{2}", "iban|account|bank|konto|compte", 0.8),
+    Kind("iban", rf"\b(?=[A-Z]{{2}}[0-9]{{2}})(?:{_ACCOUNT})\b", r"\b[A-Z]{2}[0-9]{2}", "iban|account|bank|konto|compte", 0.8),
     # A number without a country prefix is too common to count on its own.
     Kind("local_phone", r"(?<![0-9.+-])[0-9]{3}[.\x20-][0-9]{3}[.\x20-][0-9]{4}(?![0-9-])",
          r"[0-9]{3}[.\x20-][0-9]{3}[.\x20-][0-9]{4}", "phone|call|tel|mobile|fax|whatsapp", 0.3),
