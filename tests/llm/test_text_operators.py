@@ -185,6 +185,13 @@ def test_license_statements(spark):
     assert not got[6].phrases and not got[6].notices and (got[0].n_words, got[1].n_words) == (0, 0)
 
 
+def test_license_notices_with_an_added_word(spark):
+    texts = ["Licensed under the CC BY-NC 4.0", "It is licensed under CC BY-NC 4.0.", "licensed under a contract by 4 people"]
+    got = by_id(scan_licenses(spark.createDataFrame(list(enumerate(texts)), DOCS)))
+    assert [[(n.start, n.label, round(n.cover, 2)) for n in got[i].notices] for i in range(3)] == [
+        [(0, "cc-by-nc", 0.83)], [(2, "cc-by-nc", 1.0)], []]
+
+
 def test_main_text_of_pages(spark):
     page = "<html><nav>Menu</nav><div class='ad'>Buy</div><article><h1>T{0} &amp; x</h1><p>On<b>e</b>  {0}<br>two<p>three<div id=comments>No</div></article><footer>F"
     plain = "<body><div class=top>Site</div><div class=story><p>Long changing text number {0} {0} {0}</p><p>more {0}</p></div><form>Find</form></body>"

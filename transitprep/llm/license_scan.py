@@ -77,9 +77,8 @@ def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text: str = "text"
     votes = (pairs.join(F.broadcast(template_pairs(docs.sparkSession)), "pair")
              .groupBy("id", "template", "label", "exact", "n_pairs", (F.col("pos") - F.col("at")).alias("diagonal"))
              .agg(F.bit_or(F.expr("shiftleft(1L, at)")).alias("found")))
-    # A phrase needs all its votes on one diagonal.  Lone votes for a notice are chance.
-    places = F.bit_count("found")
-    votes = votes.filter((F.col("template") < 0) | F.when(F.col("exact"), places == F.col("n_pairs")).otherwise(places >= 2))
+    # A phrase needs all its votes on one diagonal.  A notice may have a lone vote on one, next to the others.
+    votes = votes.filter(~F.col("exact") | (F.bit_count("found") == F.col("n_pairs")))
     near = Window.partitionBy("id", "template").orderBy("diagonal")
     apart = F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(near) > MAX_SHIFT)
     runs = votes.withColumn("run", F.sum(F.coalesce(apart, F.lit(True)).cast("int")).over(near))
