@@ -143,6 +143,14 @@ def test_language_model_probabilities(spark):
     assert (new[0].n_tokens, new[0].n_known) == (4, 3) and new[0].score < new[1].score
 
 
+def test_passages_seen_once_or_twice_are_known_in_context(spark):
+    texts = ["one two three four", "one two three four", "five six seven", "four three two one", "seven five six"]
+    model = fit_language_model(spark.createDataFrame(list(enumerate(texts[:3])), DOCS))
+    got = by_id(model.score(spark.createDataFrame(list(enumerate(texts)), DOCS)))
+    assert got[0].base_score == pytest.approx(got[3].base_score) and got[0].score > got[3].score + 1
+    assert got[2].base_score == pytest.approx(got[4].base_score) and got[2].score > got[4].score + 1
+
+
 @pytest.mark.parametrize("leaf", [1, 7, 64])
 def test_encoding_in_halves_equals_encoding_at_once(leaf):
     with open(rank_path(), "rb") as lines:

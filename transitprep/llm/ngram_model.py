@@ -7,8 +7,9 @@ after a context is a successor search among that context's children.  Each node
 holds its smoothed log-probability in one byte, each context its back-off weight.
 
 Counts come from all training texts.  Every task counts what it reads and passes
-on sorted runs, cut by ranges of parents; one task merges a range.  N-grams under
-``min_count`` are pruned, and their weight goes to the back-off.
+on sorted runs, cut by ranges of parents; one task merges a range.  All n-grams are
+kept, unless a ``min_count`` is asked for; the weight of those under it goes to the
+back-off.
 
 Levels are written to the shared folder and handed to the executors as files.
 An executor unpacks a level once and maps it into memory.
@@ -39,7 +40,6 @@ from transitprep.llm.words import hashed, texts_of, words_of
 from transitprep.session import scratch_dir
 
 ORDER = 3
-MIN_COUNT = 3
 DISCOUNT = 0.75
 # Texts taken at a time bound a task's memory.
 COUNTED_TEXTS = 4096
@@ -285,7 +285,7 @@ def _stored(level: DataFrame, shards: int) -> tuple[tuple[str, ...], int, int]:
     return tuple(names), size[0] or 0, size[1] or 0
 
 
-def fit_language_model(docs: DataFrame, text: str = "text", order: int = ORDER, min_count: int = MIN_COUNT) -> LanguageModel:
+def fit_language_model(docs: DataFrame, text: str = "text", order: int = ORDER, min_count: int = 1) -> LanguageModel:
     """Count the n-grams of all ``docs`` and build the trie, level by level."""
     docs = docs.select(F.col(f"`{text}`").alias("text"))
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
