@@ -221,6 +221,11 @@ def test_names_hide_boilerplate_only(page, text):
     assert extract(page, []) == extract(page, content_path(infer_wrapper([page]))) == text
 
 
+def test_text_after_very_deep_elements_is_kept():
+    deep = "<div>" * 5000 + "deep<nav>No</nav><p>er</p>" + "</div>" * 5000
+    assert extract(f"<div><article>One {deep}<p>two</p></article></div><div>Rest</div>", []) == "One deep er two"
+
+
 def test_toxicity_ignores_which_group_is_named(spark):
     # Made-up sentences in which one group is mentioned mostly in toxic ones.
     rows = [(i, f"{prose(i, 12)} {'muslim ' if i % 2 else 'christian '}{'idiot' if i % 2 else ''}", i % 2) for i in range(200)]

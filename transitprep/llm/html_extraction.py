@@ -20,6 +20,7 @@ one output row.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -105,9 +106,12 @@ def _show_main_text(marked: list[Element]) -> None:
 
 
 def parse(html: str) -> Element:
-    """The tree of a page.  Missing end tags are supplied; stray ones are passed over."""
+    """The tree of a page.  Missing end tags are supplied; stray ones are passed over.
+
+    The tree is ``MAX_DEPTH`` elements deep at most; deeper ones add their text to the last element above them.
+    """
     root = Element("")
-    open_elements, at, marked = [root], 0, []
+    open_elements, at, marked, n_open = [root], 0, [], Counter()
     for token in _TOKEN.finditer(html):
         if token.start() > at:
             open_elements[-1].parts.append(unescape(html[at:token.start()]))
@@ -116,26 +120,39 @@ def parse(html: str) -> Element:
         if not tag:
             continue
         if token[2]:
-            for depth in range(len(open_elements) - 1, 0, -1):
-                if open_elements[depth].tag == tag:
-                    del open_elements[depth:]
-                    break
+            if n_open[tag]:
+                while n_open[tag]:
+                    closed = open_elements.pop()
+                    n_open[closed.tag] -= 1
+                    if closed.tag == tag:
+                        break
+                if len(open_elements) >= MAX_DEPTH and tag not in INLINE:
+                    open_elements[-1].parts.append("\n")
             continue
         # An inline element left open does not keep its paragraph from ending.
         depth = len(open_elements) - 1
-        while depth and open_elements[depth].tag in INLINE:
+        lowest = max(0, depth - MAX_DEPTH)
+        while depth > lowest and open_elements[depth].tag in INLINE:
             depth -= 1
         if tag in CLOSED_BY.get(open_elements[depth].tag, ()):
+            n_open.subtract(e.tag for e in open_elements[depth:])
             del open_elements[depth:]
         named = {k.lower(): v.strip("\"'").lower() for k, v in _NAMED.findall(token[4])} if "=" in token[4] else {}
         names = f"{named.get('class', '')} {named.get('id', '')}"
         element = Element(tag, frozenset(re.findall(r"[a-z]+", names)), named.get("role", ""), parent=open_elements[-1],
                           named_out=tag not in ("html", "body") and any(map(_means_boilerplate, names.split())))
-        if tag in ("article", "main"):
-            marked.append(element)
-        open_elements[-1].parts.append(element)
-        if tag not in VOID and len(open_elements) < MAX_DEPTH:
+        if len(open_elements) < MAX_DEPTH:
+            open_elements[-1].parts.append(element)
+            if tag in ("article", "main"):
+                marked.append(element)
+        else:
+            if tag not in INLINE:
+                open_elements[-1].parts.append("\n")
+            if not element.left_out():
+                element.parts = open_elements[-1].parts
+        if tag not in VOID:
             open_elements.append(element)
+            n_open[tag] += 1
     if at < len(html):
         open_elements[-1].parts.append(unescape(html[at:]))
     _show_main_text(marked)
