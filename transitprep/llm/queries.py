@@ -12,11 +12,15 @@ from pyspark.sql import functions as F
 
 from transitprep.llm import byte_bpe, license_scan, pii
 from transitprep.llm.decontamination import find_benchmark_passages
+from transitprep.llm.hard_negatives import hard_negatives
 from transitprep.llm.html_extraction import extract_main_text
 from transitprep.llm.jaccard_join import similar_documents
+from transitprep.llm.line_dedup import drop_repeated_lines
+from transitprep.llm.matrix_blocks import finite
 from transitprep.llm.ngram_model import fit_language_model
 from transitprep.llm.pivot_search import PivotIndex, usable
 from transitprep.llm.toxicity import fit_toxicity
+from transitprep.llm.whitening import whiten
 from transitprep.tables import load
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -105,3 +109,28 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     base = pii.span_list(F.filter(spans, lambda s: s["kind"] < pii.BASE_KINDS))
     return found.select("doc_id", *[count(i).alias(f"n_{k.name}") for i, k in enumerate(pii.KINDS[:pii.BASE_KINDS])],
                         F.sha2(base.cast("binary"), 256).alias("base_sha256"), pii.span_list(spans).alias("spans"))
+
+
+def unique_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line counts of every document before and after lines that documents share are dropped, and a digest of what stays."""
+    return drop_repeated_lines(load(spark, data_dir, "documents")).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def _in_steps(vectors: DataFrame, steps: int, offset: int = 0) -> DataFrame:
+    """The usable embeddings as (id, label, vector) with whole components, counted in parts of one."""
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * steps) + offset)
+    return vectors.filter(finite(F.col("embedding"))).select(
+        F.col("vec_id").alias("id"), F.col("label").try_cast("long").alias("label"), whole.alias("vector"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings on their first 32 principal components, each scaled to variance 1."""
+    return whiten(_in_steps(load(spark, data_dir, "embeddings"), 64, offset=1_000_000)).withColumnRenamed("id", "vec_id")
+
+
+def mined_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every 50th embedding; every 7th embedding carries a wrong label, as noisy data does."""
+    vectors = _in_steps(load(spark, data_dir, "embeddings"), 256)
+    noisy = vectors.withColumn("label", F.when(F.col("id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")))
+    return hard_negatives(noisy, noisy.filter("id % 50 = 0"))
