@@ -8,8 +8,8 @@ import zipfile
 import pytest
 
 from transitprep.operators import feeds as ops
-from transitprep.sources.archives import (csv_lines, member_table, scan_feed_archive_files, split_quoted_line,
-                                          unpack_members, with_archive_keys)
+from transitprep.sources.archives import (csv_lines, csv_records, member_table, scan_feed_archive_files, unpack_members,
+                                          with_archive_keys)
 
 
 def make_zip(members: dict[str, bytes]) -> bytes:
@@ -81,10 +81,21 @@ def test_csv_rules(archives):
     assert sorted((r.service_id, r.date) for r in rows.collect()) == [("WK", "20230101"), ("WK", "20230710")]
 
 
-def test_quoted_csv_fields():
-    assert split_quoted_line('a, "b, c" ,d') == ["a", "b, c", "d"]
-    assert split_quoted_line('"x""y",  z ,""') == ['x"y', "z", ""]
-    assert split_quoted_line('" keep inner ",2') == [" keep inner ", "2"]
+@pytest.mark.parametrize("text, expected", [
+    ('a, "b, c" ,d', [["a", "b, c", "d"]]),
+    ('"x""y",  z ,""', [['x"y', "z", ""]]),
+    ('" keep inner ",2', [[" keep inner ", "2"]]),
+    ('1,5" gun\n2,b\n3,c', [["1", '5" gun'], ["2", "b"], ["3", "c"]]),
+    ('1,"never closed\n2,"b"\n', [["1", '"never closed'], ["2", "b"]]),
+    ('1,"two\r\nlines"\r\n\r\n  \r\n2,"b"', [["1", "two\r\nlines"], ["2", "b"]]),
+    ('"a"b,c\r""\r', [['"a"b', "c"], [""]]),
+    ("", []), ('"', [['"']]), (",\n", [["", ""]]),
+])
+def test_quoted_csv_fields(text, expected):
+    assert list(csv_records(text)) == expected
+
+
+def test_csv_lines_skip_byte_order_mark_and_blank_lines():
     rows = list(csv_lines(b'\xef\xbb\xbfid, name\r\n1, "Main St, North"\r\n\r\n 2 ,Elm\r\n'))
     assert [(n, h, f) for n, h, f in rows] == [(1, ["id", "name"], ["1", "Main St, North"]),
                                               (2, ["id", "name"], ["2", "Elm"])]

@@ -85,19 +85,3 @@ def test_unknown_company_is_a_clear_error(spark, data_root):
         jobs.manifest(spark, f"{data_root}/sf0.001", companies=["tallowmere-mta", "no-such-agency"])
     one = jobs.manifest(spark, f"{data_root}/sf0.001", companies=["tallowmere-mta"])
     assert {r.series_id for r in one.collect()} <= {"tallowmere-mta"}
-
-
-def test_store_archives_groups_by_agency(spark, scratch):
-    manifest = spark.createDataFrame(
-        [("x", "20231001.zip", dt.date(2023, 10, 1), f"{BASE}/a", f"{BASE}/a/download"),
-         ("x", "20231002.zip", dt.date(2023, 10, 2), f"{BASE}/b", f"{BASE}/b/download"),
-         ("y", "20231001.zip", dt.date(2023, 10, 1), f"{BASE}/c", f"{BASE}/c/download")],
-        "series_id string, gtfs_file string, link_date date, url string, download_url string")
-    # Made-up fetched bytes; the second download came back without content.
-    payloads = spark.createDataFrame([(f"{BASE}/a/download", b"PK-one"), (f"{BASE}/b/download", None),
-                                      (f"{BASE}/c/download", b"PK-three")], "download_url string, content binary")
-    stored = ops.store_archives(manifest, payloads, f"{scratch}/store")
-    got = sorted((r.series_id, r.gtfs_file, bytes(r.content), r.length) for r in stored.collect())
-    assert got == [("x", "20231001.zip", b"PK-one", 6), ("x", "20231002.zip", b"", 0), ("y", "20231001.zip", b"PK-three", 8)]
-    assert sorted(d for d in os.listdir(f"{scratch}/store") if d.startswith("series_id=")) == [
-        "series_id=x", "series_id=y"]

@@ -163,19 +163,3 @@ def reconcile(manifest: DataFrame, stored: DataFrame) -> DataFrame:
               .when(F.col("_listed").isNull(), F.lit("unlisted"))
               .otherwise(F.lit("stored")))
     return j.select("series_id", "gtfs_file", status.alias("status"), "link_date", F.col("length").cast("long"))
-
-
-def store_archives(manifest: DataFrame, payloads: DataFrame, path: str) -> DataFrame:
-    """Store fetched archive bytes under their manifest names, one folder per series.
-
-    ``payloads`` holds (download_url, content) of fetched archives; a fetch
-    that returned no bytes is stored as an empty archive, as a failed download
-    leaves one.
-    """
-    rows = (manifest.join(payloads.select("download_url", "content"), "download_url")
-            .select("series_id", "gtfs_file", "link_date", "download_url",
-                    F.coalesce("content", F.lit(b"").cast("binary")).alias("content"),
-                    F.length(F.coalesce("content", F.lit(b"").cast("binary"))).cast("long").alias("length")))
-    rows.hint("rebalance", "series_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("series_id").parquet(path)
-    return rows.sparkSession.read.parquet(path)

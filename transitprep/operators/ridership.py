@@ -62,8 +62,11 @@ def read_partitioned(spark, path: str, year: int | None = None, month: int | Non
     return df
 
 
-def trip_profile(clean: DataFrame) -> DataFrame:
-    """Per trip: least route, stops recorded, boardings, peak non-negative load, first and last times."""
+def trip_profile(clean: DataFrame, *more: Column) -> DataFrame:
+    """Per trip: least route, stops recorded, boardings, peak non-negative load, first and last times.
+
+    ``more`` adds further aggregates of a trip's records at the end.
+    """
     load = F.col("load")
     return (clean.groupBy(*TRIP).agg(
         F.min("route_id").alias("route_id"),
@@ -72,8 +75,7 @@ def trip_profile(clean: DataFrame) -> DataFrame:
         F.max(F.when(load >= 0, load)).alias("max_load"),
         F.min("arrival_time").alias("first_arrival"),
         F.max("departure_time").alias("last_departure"),
-    ).select("agency", "transit_date", "trip_id", "route_id", "stops", "boardings", "max_load",
-             "first_arrival", "last_departure"))
+        *more))
 
 
 def daily_route_boardings(clean: DataFrame) -> DataFrame:

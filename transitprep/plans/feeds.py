@@ -9,6 +9,7 @@ from transitprep import tables
 from transitprep.functions.dates import compact_date
 from transitprep.io import write_table
 from transitprep.operators import feeds as ops
+from transitprep.operators.feed_checks import CHECKED_MEMBERS, content_problems
 from transitprep.session import output_dir, shared_dir
 from transitprep.sources.archives import member_table, unpack_members, with_archive_keys
 
@@ -35,7 +36,12 @@ def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_catalog(spark: SparkSession, data_dir: str, out: str) -> tuple[DataFrame, DataFrame]:
     """Unpack every archive once, then write the catalogue and the quarantine of refused archives."""
-    summary = write_table(service_summary(spark, data_dir), f"{out}/archive_summary")
+    return write_catalog(archives(spark, data_dir), out)
+
+
+def write_catalog(stored: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+    """The same for any archives with (series_id, gtfs_file, content)."""
+    summary = write_table(ops.archive_service_summary(unpack_members(stored, ops.SERVICE_MEMBERS)), f"{out}/archive_summary")
     cat = write_table(ops.catalog_from_summary(summary), f"{out}/catalog")
     rejects = write_table(ops.rejects_from_summary(summary), f"{out}/rejects")
     return cat, rejects
@@ -56,6 +62,11 @@ def feed_catalog_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_oldest_first(spark: SparkSession, data_dir: str, out: str) -> tuple[DataFrame, DataFrame]:
     """Write the catalogue, quarantine and raw and resolved oldest-first timelines below ``out``."""
     cat, _ = build_catalog(spark, data_dir, out)
+    return write_oldest_first(cat, out)
+
+
+def write_oldest_first(cat: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+    """Write the raw and resolved oldest-first timelines of a catalogue below ``out``."""
     raw = write_table(ops.oldest_first_raw(cat), f"{out}/timeline_oldest_first_raw")
     resolved = write_table(ops.oldest_first_resolved(raw), f"{out}/timeline_oldest_first")
     return raw, resolved
@@ -224,3 +235,9 @@ def catalog_and_service_days(spark: SparkSession, data_dir: str, bounds: DataFra
     running = ops.service_days(member_table(unpacked, ops.CALENDAR, calendar),
                                member_table(unpacked, ops.CALENDAR_DATES, dates), bounds)
     return cat, running.join(cat.select("series_id", "gtfs_file"), ["series_id", "gtfs_file"], "left_semi")
+
+
+def validate_feed_contents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is wrong in the lines of every stored archive that opens: missing members, empty or repeated keys,
+    bad values and reversed dates, with the number of lines concerned."""
+    return content_problems(unpack_members(archives(spark, data_dir), CHECKED_MEMBERS))

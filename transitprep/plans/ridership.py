@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from transitprep import tables
 from transitprep.functions.dates import strip_space
 from transitprep.io import write_table
+from transitprep.operators import calls as call_ops
 from transitprep.operators import feeds as feed_ops
 from transitprep.operators import ridership as ops
 from transitprep.plans import feeds as feed_plans
@@ -255,3 +256,8 @@ def stop_boardings_by_feed_version(spark: SparkSession, data_dir: str) -> DataFr
                  F.coalesce(F.sum("offs"), F.lit(0)).cast("long").alias("alightings"),
                  F.count_distinct("transit_date").alias("service_days"),
                  F.count_distinct("transit_date", "trip_id").alias("trips")))
+
+
+def stop_to_stop_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many riders travel between each pair of stops of a route, estimated from boardings and alightings."""
+    return call_ops.stop_flows(call_ops.trip_calls(clean(spark, data_dir)))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitprep import tables
+from transitprep.functions.dates import strip_space
 from transitprep.io import write_table
 from transitprep.operators import feeds as feed_ops
 from transitprep.operators import ridership as apc_ops
@@ -53,8 +54,8 @@ def prepare_study_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     Writes the weather series with its CSV exports and response quarantine,
     the download manifest, the raw and resolved oldest-first timelines with the
     catalogue and archive quarantine, and clean ridership partitioned by day
-    and route.  Every output is overwritten in place, so a rerun after a
-    failure replaces partial results.
+    and route.  Each run writes to a folder of its own, so a rerun after a
+    failure starts afresh and never mixes with partial results.
     """
     out = output_dir(spark, "prepare_study_inputs")
     counts = []
@@ -87,3 +88,30 @@ def prepare_study_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     counts.append(("clean_ridership", apc_ops.read_partitioned(spark, f"{out}/clean_ridership").count()))
 
     return spark.createDataFrame(counts, "output_name string, rows long")
+
+
+STUDY_COLUMNS = ["agency", "transit_date", "trip_id", "route_id", "direction_id", "stops", "boardings", "max_load", "first_arrival",
+                 "last_departure", "gtfs_file", "in_service_span", "route_long_name", "obs_time_gmt", "tempf", "precip", "wx_phrase"]
+
+
+def build_study_table(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """The study's merged table: every clean trip with the schedule version and route name in force and the weather at its start.
+
+    Each lookup finds one row at most, so no trip is lost or doubled.  Trips are
+    aggregated first; versions, names and reports are joined to those, never to
+    single records.  The table is stored by year, month, day and route at
+    ``store``, where a later run replaces the days and routes that it holds.
+    """
+    apc = tables.load(spark, data_dir, "apc_events")
+    trips = apc_ops.trip_profile(apc_ops.complete_trips(apc), F.min("direction_id").alias("direction_id"))
+    catalog, routes = feed_plans.catalog_and_routes(spark, data_dir)
+    timeline = feed_ops.oldest_first_resolved(feed_ops.oldest_first_raw(catalog))
+    labelled = feed_ops.attach_version(trips, feed_ops.oldest_first_days(timeline, feed_ops.date_bounds(apc)))
+    names = (routes.where(F.col("route_long_name") != "").groupBy(F.col("series_id").alias("agency"), "gtfs_file", strip_space("route_id").alias("_route"))
+             .agg(F.min("route_long_name").alias("route_long_name")))
+    named = labelled.withColumn("_route", F.col("route_id").cast("string")).join(names, ["agency", "gtfs_file", "_route"], "left")
+    merged = weather_plans.attach_weather(named, tables.load(spark, data_dir, "feed_sources"), weather_plans.observations(spark, data_dir))
+    path = store or f"{output_dir(spark, 'build_study_table')}/trips"
+    day = F.col("transit_date")
+    apc_ops.write_partitioned(merged.select(*STUDY_COLUMNS, F.year(day).alias("year"), F.month(day).alias("month"), F.dayofmonth(day).alias("day")), path)
+    return apc_ops.read_partitioned(spark, path).select(*STUDY_COLUMNS)

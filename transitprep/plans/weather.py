@@ -196,43 +196,37 @@ def weather_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ ridership with weather
 
-def trips_with_weather(trips: DataFrame, sources: DataFrame, obs: DataFrame, lookback_s: int = 7200) -> DataFrame:
-    """Each trip with the last report of its agency's station in [start - lookback, start].
+def attach_weather(trips: DataFrame, sources: DataFrame, obs: DataFrame, lookback_s: int = 7200) -> DataFrame:
+    """Add to every trip the last report of its agency's station in [start - lookback, start]; trips without one keep NULL.
 
-    An as-of join written as an equi-join on (station, country, hour bucket):
-    a trip probes the few hour buckets its look-back window touches, so each
-    join key holds about one hour of reports.
+    An as-of join written as an equi-join on (station, country, hour).  Each hour
+    gets a list of the reports that a trip starting in it may need, so every trip
+    finds one row at most, and only the small table of reports is multiplied.
     """
-    src = sources.select(F.col("company").alias("agency"), F.upper("weather_station").alias("station"),
-                         F.col("country_code").alias("country"), F.col("timezone").alias("agency_tz"))
-    t = (trips.where(F.col("first_arrival").isNotNull()).join(src, "agency", "left")
-         .withColumn("start_gmt", local_to_epoch("first_arrival", "agency_tz")))
-    probes = t.withColumn("bucket", F.explode_outer(F.sequence(F.floor((F.col("start_gmt") - lookback_s) / 3600),
-                                                         F.floor(F.col("start_gmt") / 3600))))
-    o = obs.select(F.substring_index("location_id", ":", 1).alias("o_station"),
-                   F.substring_index("location_id", ":", -1).alias("o_country"), "location_id",
-                   F.floor(F.col("valid_time_gmt") / 3600).alias("o_bucket"),
-                   F.struct("valid_time_gmt", "month_start", "pos", "temp", "precip_total", "wx_phrase").alias("o"))
-    cond = ((probes.station == o.o_station) & (probes.country == o.o_country) & (probes.bucket == o.o_bucket)
-            & o.location_id.startswith(F.concat(probes.station, F.lit(":")))
-            & o.location_id.endswith(F.concat(F.lit(":"), probes.country))
-            & (o.o.getField("valid_time_gmt") >= probes.start_gmt - lookback_s)
-            & (o.o.getField("valid_time_gmt") <= probes.start_gmt))
-    matched = (probes.join(o, cond, "left")
-               .groupBy("agency", "transit_date", "trip_id")
-               .agg(F.first("route_id").alias("route_id"), F.first("boardings").alias("boardings"),
-                    F.max("o").alias("o")))
-    return matched.select(
-        "agency", "transit_date", "trip_id", "route_id", "boardings",
-        F.col("o.valid_time_gmt").alias("obs_time_gmt"), F.col("o.temp").alias("tempf"),
-        F.when(F.col("o").isNotNull(), F.coalesce(F.col("o.precip_total"), F.lit(0.0))).alias("precip"),
-        F.col("o.wx_phrase").alias("wx_phrase"))
+    station = sources.select(F.col("company").alias("agency"), F.upper("weather_station").alias("_station"),
+                             F.col("country_code").alias("_country"), F.col("timezone").alias("_zone"))
+    started = (trips.join(station, "agency", "left").withColumn("_start", local_to_epoch("first_arrival", "_zone"))
+               .withColumn("_hour", F.floor(F.col("_start") / 3600)))
+    first = F.floor(F.col("valid_time_gmt") / 3600)
+    last = F.floor((F.col("valid_time_gmt") + lookback_s) / 3600)
+    reports = (obs.where(F.col("valid_time_gmt").isNotNull())
+               .select(F.substring_index("location_id", ":", 1).alias("_station"), F.substring_index("location_id", ":", -1).alias("_country"),
+                       F.explode(F.sequence(first, last)).alias("_hour"),
+                       F.struct("valid_time_gmt", "month_start", "pos", "temp", "precip_total", "wx_phrase").alias("report"))
+               .groupBy("_station", "_country", "_hour").agg(F.collect_list("report").alias("_reports")))
+    in_time = lambda r: (r["valid_time_gmt"] <= F.col("_start")) & (r["valid_time_gmt"] >= F.col("_start") - lookback_s)
+    found = (started.join(reports, ["_station", "_country", "_hour"], "left")
+             .withColumn("_report", F.array_max(F.filter("_reports", in_time))))
+    return found.select(*trips.columns, F.col("_report.valid_time_gmt").alias("obs_time_gmt"), F.col("_report.temp").alias("tempf"),
+                        F.when(F.col("_report").isNotNull(), F.coalesce("_report.precip_total", F.lit(0.0))).alias("precip"),
+                        F.col("_report.wx_phrase").alias("wx_phrase"))
 
 
 def boardings_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean trip with the last report of its agency's station in the two hours before it started."""
     trips = apc_ops.trip_profile(apc_ops.complete_trips(tables.load(spark, data_dir, "apc_events")))
-    return trips_with_weather(trips, tables.load(spark, data_dir, "feed_sources"), observations(spark, data_dir))
+    started = trips.where(F.col("first_arrival").isNotNull()).select("agency", "transit_date", "trip_id", "route_id", "boardings", "first_arrival")
+    return attach_weather(started, tables.load(spark, data_dir, "feed_sources"), observations(spark, data_dir)).drop("first_arrival")
 
 
 def boardings_by_weather_condition(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,60 +59,42 @@ def with_archive_keys(archives: DataFrame) -> DataFrame:
             .withColumn("gtfs_file", last_segment("path")))
 
 
-def split_quoted_line(line: str) -> list[str]:
-    """Split one CSV line holding quotes: quotes removed, white space outside quotes dropped."""
-    fields, buf, quoted_part, in_quotes, i, n = [], [], None, False, 0, len(line)
-    while i < n:
-        ch = line[i]
-        if in_quotes:
-            if ch == '"':
-                if i + 1 < n and line[i + 1] == '"':
-                    quoted_part.append('"')
-                    i += 1
-                else:
-                    in_quotes = False
-            else:
-                quoted_part.append(ch)
-        elif ch == '"':
-            in_quotes = True
-            quoted_part = []
-        elif ch == ",":
-            fields.append("".join(quoted_part) if quoted_part is not None else "".join(buf).strip())
-            buf, quoted_part = [], None
-        else:
-            if quoted_part is None:
-                buf.append(ch)
-            elif not ch.isspace():
-                quoted_part.append(ch)
-        i += 1
-    fields.append("".join(quoted_part) if quoted_part is not None else "".join(buf).strip())
-    return fields
-
-
-def _records(text: str):
-    """Lines that end at CR or LF outside quotes."""
-    held = ""
-    for line in re.split(r"(\r\n|\r|\n)", text):
-        held += line
-        if held.count('"') % 2 == 0:
-            yield held
-            held = ""
-    yield held
+# A field in quotes, with white space around them, or else the text up to the next comma or line end.
+_FIELD = re.compile(r'[^\S\r\n]*"((?:[^"]|"")*+)"[^\S\r\n]*(?=[,\r\n]|\Z)|([^,\r\n]*)')
+
+
+def csv_records(text: str):
+    """Fields of each non-blank line of a CSV text.
+
+    A quote opens only at the start of a field and only if another one closes
+    the field; any other quote is part of the text.  Quoted fields may hold
+    commas, line ends and doubled quotes.  White space around fields is dropped.
+    """
+    if '"' not in text:
+        for line in text.replace("\r\n", "\n").replace("\r", "\n").split("\n"):
+            if line and not line.isspace():
+                yield [field.strip() for field in line.split(",")]
+        return
+    fields, at, start = [], 0, 0
+    while at <= len(text):
+        match = _FIELD.match(text, at)
+        quoted, plain = match.groups()
+        fields.append(plain.strip() if quoted is None else quoted.replace('""', '"'))
+        at = match.end()
+        if text.startswith(",", at):
+            at += 1
+            continue
+        if text[start:at].strip():
+            yield fields
+        at += 2 if text.startswith("\r\n", at) else 1
+        fields, start = [], at
 
 
 def csv_lines(data: bytes):
     """Yield (line_no, header, fields) for each non-blank data line of a GTFS text member."""
-    text = data.decode("utf-8-sig", errors="replace")
-    header = None
-    line_no = 0
-    for raw in _records(text):
-        if not raw.strip():
-            continue
-        fields = split_quoted_line(raw) if '"' in raw else [f.strip() for f in raw.split(",")]
-        if header is None:
-            header = [h.strip().lstrip("\ufeff") for h in fields]
-            continue
-        line_no += 1
+    records = csv_records(data.decode("utf-8-sig", errors="replace"))
+    header = [name.lstrip("\ufeff") for name in next(records, [])]
+    for line_no, fields in enumerate(records, 1):
         yield line_no, header, fields
 
 

@@ -8,6 +8,7 @@ RAW_TABLES = (
     "feed_sources",
     "feed_archives",
     "listing_pages",
+    "archive_downloads",
     "weather_requests",
     "weather_responses",
     "apc_events",
