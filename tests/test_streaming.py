@@ -69,7 +69,7 @@ def test_daily_boardings_stream_closes_days_once(spark, scratch):
         land(b, landing, f"a{i}")
     src = apc_stream.apc_stream(spark, landing, max_files_per_trigger=1)
     apc_stream.start_daily_boardings_stream(src, f"{scratch}/sink", f"{scratch}/ckpt").awaitTermination()
-    got = sorted(map(tuple, apc_stream.read_daily_boardings(spark, f"{scratch}/sink").collect()))
+    got = sorted(map(tuple, apc_stream.read_daily_boardings(spark, f"{scratch}/sink", f"{scratch}/ckpt").collect()))
     all_rows = batches[0].unionByName(batches[1]).unionByName(batches[2])
     want = (apc_stream.counted(all_rows).distinct().groupBy("agency", "transit_date", "route_id")
             .agg(F.sum("ons").cast("long").alias("boardings"), F.count(F.lit(1)).alias("records")))
@@ -78,6 +78,28 @@ def test_daily_boardings_stream_closes_days_once(spark, scratch):
     assert not [r for r in got if r[0] == "c"]
 
 
+def test_closed_days_are_emitted_once_and_leave_the_state(spark, scratch):
+    landing, sink, ckpt = f"{scratch}/landing", f"{scratch}/sink", f"{scratch}/ckpt"
+    day = lambda n: dt.date(2024, 1, 1) + dt.timedelta(n)
+    ingested = lambda n: dt.datetime(2024, 1, 2, 3) + dt.timedelta(n)
+
+    def run(number, *batch):
+        land(spark.createDataFrame([r for part in batch for r in part], APC), landing, f"a{number}")
+        apc_stream.start_daily_boardings_stream(apc_stream.apc_stream(spark, landing), sink, ckpt).awaitTermination()
+        dates = lambda df: sorted({r.transit_date for r in df.collect()})
+        return dates(apc_stream.closed_days(spark, sink)), dates(apc_stream.open_days(spark, ckpt))
+
+    first = rows(day(0), ingested(0), 6)
+    assert run(0, first, rows(day(1), ingested(1), 6)) == ([], [day(0), day(1)])
+    # Repeated records of an open day don't count again, late ones do.
+    assert run(1, first, rows(day(0), ingested(2), 2, "late"), rows(day(4), ingested(4), 2)) == ([day(0)], [day(1), day(4)])
+    assert run(2, rows(day(9), ingested(9), 2), rows(day(0), ingested(9), 2)) == ([day(0), day(1), day(4)], [day(9)])
+    got = sorted((r.transit_date, r.agency, r.route_id, r.boardings, r.records)
+                 for r in apc_stream.read_daily_boardings(spark, sink, ckpt).collect())
+    assert got == [(day(0), "a", 1, 4, 2), (day(0), "a", 2, 4, 2), (day(0), "late", 2, 2, 1), (day(1), "a", 1, 4, 2), (day(1), "a", 2, 4, 2),
+                   (day(4), "a", 2, 2, 1), (day(9), "a", 2, 2, 1)]
+
+
 def _zip(start, end):
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w") as zf:
@@ -212,7 +234,7 @@ def test_ridership_streams_do_not_depend_on_arrival_order(spark, scratch):
         apc_stream.start_dedupe_stream(source(), f"{folder}/store", f"{folder}/c1").awaitTermination()
         apc_stream.start_daily_boardings_stream(source(), f"{folder}/daily", f"{folder}/c2").awaitTermination()
         records = spark.read.parquet(f"{folder}/store").select(*ops.APC_COLUMNS).collect()
-        daily = apc_stream.read_daily_boardings(spark, f"{folder}/daily").collect()
+        daily = apc_stream.read_daily_boardings(spark, f"{folder}/daily", f"{folder}/c2").collect()
         results.append((sorted(map(repr, records)), sorted(map(tuple, daily))))
     assert results[0] == results[1]
 

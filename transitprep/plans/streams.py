@@ -53,11 +53,11 @@ def ridership_stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ridership_stream_daily_boardings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily boardings per route emitted by a stream as each day closes."""
+    """Daily boardings per route from a stream that emits each day as it closes, with the days still open at its end."""
     base = scratch_dir(spark, "ridership_stream_daily_boardings")
     src = apc_stream.apc_stream(spark, *_files_of(spark, data_dir, "apc_events"))
     apc_stream.start_daily_boardings_stream(src, f"{base}/store", f"{base}/checkpoint").awaitTermination()
-    return apc_stream.read_daily_boardings(spark, f"{base}/store")
+    return apc_stream.read_daily_boardings(spark, f"{base}/store", f"{base}/checkpoint")
 
 
 def _cutoffs(df: DataFrame, col: str, parts: int) -> list:
