@@ -8,6 +8,7 @@ import zipfile
 import pytest
 
 from transitprep.operators import feeds as ops
+from transitprep.plans.feeds import catalog_folder
 from transitprep.sources.archives import (csv_lines, csv_records, member_table, scan_feed_archive_files, unpack_members,
                                           with_archive_keys)
 
@@ -114,3 +115,16 @@ def test_scan_archive_folder(spark, scratch):
     assert keys == [("x", "20230101.zip", len(GOOD)), ("y", "current.zip", len(DATES_ONLY))]
     cat = ops.catalog_from_summary(ops.archive_service_summary(unpack_members(scanned, ops.SERVICE_MEMBERS)))
     assert sorted((r.series_id, r.gtfs_file) for r in cat.collect()) == [("x", "20230101.zip"), ("y", "current.zip")]
+
+
+def test_catalogue_of_a_folder_finds_failed_downloads(spark, scratch):
+    for agency, name, data in (("x", "20230101.zip", GOOD), ("x", "20230102.zip", b""), ("x", "20230103.zip", TRUNCATED), ("y", "current.zip", DATES_ONLY)):
+        os.makedirs(f"{scratch}/gtfs/{agency}", exist_ok=True)
+        with open(f"{scratch}/gtfs/{agency}/{name}", "wb") as fh:
+            fh.write(data)
+    listed = [("x", "20230101.zip"), ("x", "20230102.zip"), ("x", "20230103.zip"), ("z", "20230101.zip")]
+    manifest = spark.createDataFrame(listed, "series_id string, gtfs_file string")
+    catalog, rejects = catalog_folder(spark, f"{scratch}/gtfs", manifest, f"{scratch}/out")
+    assert sorted((r.series_id, r.gtfs_file) for r in catalog.collect()) == [("x", "20230101.zip"), ("y", "current.zip")]
+    assert sorted(map(tuple, rejects.collect())) == [
+        ("x", "20230102.zip", "missing_or_empty", 0), ("x", "20230103.zip", "unreadable", len(TRUNCATED)), ("z", "20230101.zip", "missing_or_empty", 0)]

@@ -11,7 +11,7 @@ from transitprep.io import write_table
 from transitprep.operators import feeds as ops
 from transitprep.operators.feed_checks import CHECKED_MEMBERS, content_problems
 from transitprep.session import output_dir, shared_dir
-from transitprep.sources.archives import member_table, unpack_members, with_archive_keys
+from transitprep.sources.archives import member_table, scan_feed_archive_files, unpack_members, with_archive_keys
 
 CALENDAR_COLUMNS = ["service_id", "monday", "tuesday", "wednesday", "thursday", "friday", "saturday",
                     "sunday", "start_date", "end_date"]
@@ -53,6 +53,21 @@ def feed_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat
 
 
+def catalog_folder(spark: SparkSession, folder: str, manifest: DataFrame, out: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Catalogue and quarantine of the zip files below ``folder``, held against the download manifest.
+
+    A file scan passes over files without bytes, which failed downloads leave.
+    So every manifest entry that the scan lacks is quarantined as
+    ``missing_or_empty``.
+    """
+    out = out or output_dir(spark, "catalog_folder")
+    scanned = with_archive_keys(scan_feed_archive_files(spark, folder))
+    cat, unreadable = write_catalog(scanned, out)
+    absent = (manifest.select("series_id", "gtfs_file").join(scanned.select("series_id", "gtfs_file"), ["series_id", "gtfs_file"], "left_anti")
+              .select("series_id", "gtfs_file", F.lit("missing_or_empty").alias("reason"), F.lit(0).cast("long").alias("length")))
+    return cat, write_table(unreadable.unionByName(absent), f"{out}/quarantine")
+
+
 def feed_catalog_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archives refused by the catalogue with the first reason that applies; written with the catalogue."""
     _, rejects = build_catalog(spark, data_dir, output_dir(spark, "feed_catalog_rejects"))

@@ -28,27 +28,28 @@ def clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.complete_trips(apc(spark, data_dir))
 
 
-def store_clean_ridership(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
-    """Clean the counts and store them by year, month, day and route, replacing the stored data set."""
-    ops.write_partitioned(clean(spark, data_dir), path, only_present=False)
-    return ops.read_partitioned(spark, path)
+def clean_ridership(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Complete passenger-count records, stored by year, month, day and route; returns the whole store.
 
-
-def clean_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Complete passenger-count records, stored by year, month, day and route and read back."""
-    stored = store_clean_ridership(spark, data_dir, f"{output_dir(spark, 'clean_ridership')}/ridership")
-    return stored.select(*ops.APC_COLUMNS, "year", "month", "day")
+    Give ``store`` to update an existing one: the days and routes in ``data_dir``
+    replace those stored, all others stay.
+    """
+    path = store or f"{output_dir(spark, 'clean_ridership')}/ridership"
+    ops.write_partitioned(clean(spark, data_dir), path)
+    return ops.read_partitioned(spark, path).select(*ops.APC_COLUMNS, "year", "month", "day")
 
 
 def ridership_slice(spark: SparkSession, data_dir: str, year: int = 2023, month: int = 9, day: int = 12,
                     route_id: int = 18, store: str | None = None) -> DataFrame:
     """One day and route of the clean ridership stored at ``store``; only that partition is read.
 
-    Without ``store`` the counts in ``data_dir`` are cleaned and stored first.
+    Without ``store`` the counts of that day are cleaned and stored first.  A
+    trip lies within one service day, so no other day can change the result.
     """
     if store is None:
         store = f"{output_dir(spark, 'ridership_slice')}/ridership"
-        ops.write_partitioned(clean(spark, data_dir), store, only_present=False)
+        of_day = apc(spark, data_dir).where(F.col("transit_date") == F.make_date(F.lit(year), F.lit(month), F.lit(day)))
+        ops.write_partitioned(ops.complete_trips(of_day), store)
     sliced = ops.read_partitioned(spark, store, year=year, month=month, day=day, route_id=route_id)
     return sliced.select(*ops.APC_COLUMNS, "year", "month", "day")
 

@@ -168,13 +168,17 @@ def _existing_exports(spark: SparkSession, path: str) -> list[str]:
     return names
 
 
-def export_weather_csv(spark: SparkSession, data_dir: str, overwrite: bool = True) -> DataFrame:
-    """Write each request's series as a CSV export and report export names and row counts."""
+def export_weather_csv(spark: SparkSession, data_dir: str, overwrite: bool = True, store: str | None = None) -> DataFrame:
+    """Write each request's series as a CSV export and report export names and row counts.
+
+    Exports go to ``store`` if given.  Those of the same name that lie there are
+    replaced, or kept with ``overwrite=False``; others always stay.
+    """
     m, chosen, series = _series(spark, data_dir)
     out = output_dir(spark, "export_weather_csv")
     stored = write_table(series, f"{out}/series")
     names = write_table(ops.export_names(m, chosen, stored), f"{out}/exports")
-    write_exports(stored, names, f"{out}/csv", overwrite=overwrite)
+    write_exports(stored, names, store or f"{out}/csv", overwrite=overwrite)
     return names
 
 
