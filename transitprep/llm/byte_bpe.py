@@ -1,28 +1,33 @@
 """Byte-level BPE encoding and decoding of texts of any length.
 
-A long text is encoded in halves, down to leaves of ``LEAF_CHARS``.  Two
+A text is encoded in halves, down to leaves of ``LEAF_CHARS``.  Two
 neighbours are joined by encoding a window around their border anew.  The window
 grows until both of its ends lie where the split pattern always cuts, whatever
 stands on the other side: after the last of a run of letters or digits, or
 before the white space that follows a visible character.  Tokens outside such a
 window cannot change, so the result equals that of encoding the whole text.
+Decoding joins the bytes of halves in the same way.
 """
 
 from __future__ import annotations
 
 import base64
+import ctypes
+import gc
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 import tiktoken
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-LEAF_CHARS = 8192
+LEAF_CHARS = 2048
+LEAF_TOKENS = 4096
 FIRST_WINDOW = 64
 _CUT = regex.compile(r"(?<=\S)(?=\s)|(?<=\p{L})(?=\P{L})|(?<=\p{N})(?=\P{N})")
 
@@ -33,7 +38,7 @@ class ByteBpe:
     def __init__(self, rank_lines: bytes, leaf_chars: int = LEAF_CHARS):
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_lines.splitlines())}
         self._leaf = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self._token = {rank: token for token, rank in ranks.items()}
+        self._token = self._leaf.decode_single_token_bytes
         self._leaf_chars = leaf_chars
 
     def encode(self, text: str) -> list[int]:
@@ -61,17 +66,25 @@ class ByteBpe:
         """How many tokens make up ``n_bytes``."""
         count = 0
         while n_bytes > 0:
-            n_bytes -= len(self._token[next(tokens)])
+            n_bytes -= len(self._token(next(tokens)))
             count += 1
         return count
 
-    def decode(self, tokens) -> bytes:
-        """The bytes of the tokens; joining is associative, so halves may be decoded apart."""
-        return b"".join(map(self._token.__getitem__, tokens))
+    def decode(self, tokens: list[int]) -> bytes:
+        if len(tokens) <= LEAF_TOKENS:
+            return self._leaf.decode_bytes(tokens)
+        middle = len(tokens) // 2
+        return self.decode(tokens[:middle]) + self.decode(tokens[middle:])
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _encoder(rank_lines: bytes) -> ByteBpe:
+    """The encoder of this worker process.  A worker that served other steps first gives back the memory they freed."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
     return ByteBpe(rank_lines)
 
 
@@ -101,3 +114,16 @@ def decode(tokens: Column, ranks) -> Column:
             yield pd.Series([bpe.decode(row.tolist()) for row in rows], dtype=object)
 
     return decoded(F.coalesce(tokens, F.array().cast("array<int>")))
+
+
+def encode_and_decode(text: Column, ranks) -> Column:
+    """``tokens`` of ``text`` and the bytes ``decoded`` from them, with one encoder for both; null counts as empty."""
+    @F.pandas_udf("tokens array<int>, decoded binary")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        bpe = _encoder(ranks.value)
+        for texts in batches:
+            tokens = [bpe.encode(t) for t in texts]
+            decoded = [bpe.decode(t) for t in tokens]
+            yield pd.DataFrame({"tokens": pd.Series([np.array(t, np.int32) for t in tokens], dtype=object), "decoded": pd.Series(decoded, dtype=object)})
+
+    return both(F.coalesce(text, F.lit("")))
