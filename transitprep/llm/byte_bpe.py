@@ -22,12 +22,14 @@ import pandas as pd
 import pyarrow as pa
 import regex
 import tiktoken
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LEAF_CHARS = 2048
 LEAF_TOKENS = 4096
+GROUP_ROWS = 128
 FIRST_WINDOW = 64
 _CUT = regex.compile(r"(?<=\S)(?=\s)|(?<=\p{L})(?=\P{L})|(?<=\p{N})(?=\P{N})")
 
@@ -94,15 +96,28 @@ def rank_file(spark: SparkSession, path: str):
         return spark.sparkContext.broadcast(lines.read())
 
 
-def encode(text: Column, ranks) -> Column:
-    """Token ids of ``text``; null counts as empty."""
-    @F.pandas_udf("array<int>")
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+def with_tokens(docs: DataFrame, ranks, text: str = "text", tokens: str = "token_ids", decoded: str | None = None) -> DataFrame:
+    """Add the token ids of every text and, if ``decoded`` names a column, the bytes that they stand for.
+
+    A null text counts as empty.  Columns that already have these names are
+    replaced.  Rows leave a task in small groups, so it never holds the tokens of
+    many texts.
+    """
+    added = [T.StructField(tokens, T.ArrayType(T.IntegerType())), *([T.StructField(decoded, T.BinaryType())] if decoded else [])]
+    new = [field.name for field in added]
+    kept = docs.drop(*(name for name in new if name != text))
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _encoder(ranks.value)
-        for texts in batches:
-            yield pd.Series([np.array(bpe.encode(t), np.int32) for t in texts], dtype=object)
+        for batch in batches:
+            for start in range(0, batch.num_rows, GROUP_ROWS):
+                rows = batch.slice(start, GROUP_ROWS)
+                ids = [np.array(bpe.encode(t or ""), np.int32) for t in rows.column(text).to_pylist()]
+                columns = [pa.array(ids, pa.list_(pa.int32()))] + ([pa.array([bpe.decode(i.tolist()) for i in ids], pa.binary())] if decoded else [])
+                yield pa.RecordBatch.from_arrays([*(rows.column(n) for n in rows.schema.names if n not in new), *columns],
+                                                 [*(n for n in rows.schema.names if n not in new), *new])
 
-    return encoded(F.coalesce(text, F.lit("")))
+    return kept.mapInArrow(encoded, T.StructType([f for f in kept.schema.fields if f.name not in new] + added))
 
 
 def decode(tokens: Column, ranks) -> Column:
@@ -114,16 +129,3 @@ def decode(tokens: Column, ranks) -> Column:
             yield pd.Series([bpe.decode(row.tolist()) for row in rows], dtype=object)
 
     return decoded(F.coalesce(tokens, F.array().cast("array<int>")))
-
-
-def encode_and_decode(text: Column, ranks) -> Column:
-    """``tokens`` of ``text`` and the bytes ``decoded`` from them, with one encoder for both; null counts as empty."""
-    @F.pandas_udf("tokens array<int>, decoded binary")
-    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        bpe = _encoder(ranks.value)
-        for texts in batches:
-            tokens = [bpe.encode(t) for t in texts]
-            decoded = [bpe.decode(t) for t in tokens]
-            yield pd.DataFrame({"tokens": pd.Series([np.array(t, np.int32) for t in tokens], dtype=object), "decoded": pd.Series(decoded, dtype=object)})
-
-    return both(F.coalesce(text, F.lit("")))

@@ -57,11 +57,10 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of every document and digests of its token ids and of what they decode to."""
     ranks = byte_bpe.rank_file(spark, rank_path())
-    coded = load(spark, data_dir, "documents").select("doc_id", byte_bpe.encode_and_decode(F.col("text"), ranks).alias("coded"))
-    tokens = F.col("coded.tokens")
-    return coded.select("doc_id", F.size(tokens).cast("long").alias("n_tokens"),
-                        F.sha2(F.array_join(tokens.cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
-                        F.sha2("coded.decoded", 256).alias("decoded_sha256"))
+    coded = byte_bpe.with_tokens(load(spark, data_dir, "documents").select("doc_id", "text"), ranks, decoded="decoded")
+    return coded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def license_statements(spark: SparkSession, data_dir: str) -> DataFrame:
