@@ -53,8 +53,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Add the token ids of every text."""
-    return docs.withColumn("token_ids", byte_bpe.encode(F.col("text"), byte_bpe.rank_file(spark, rank_path())))
+    """Add the token ids of every text as ``token_ids``; a column of that name is replaced."""
+    return byte_bpe.with_tokens(docs, byte_bpe.rank_file(spark, rank_path()))
 
 
 STAGES = [
