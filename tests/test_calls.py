@@ -1,8 +1,10 @@
 """Calls and riders between stops, against a plain-Python walk along each trip."""
 
 import datetime as dt
+import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from transitprep.operators import calls as ops
@@ -73,3 +75,53 @@ def test_flows_of_stored_counts(spark, data_root):
     folder = f"{data_root}/sf0.01"
     expected = plain_flows(ridership.clean(spark, folder).collect())
     assert flows(ridership.stop_to_stop_flows(spark, folder)) == expected and len(expected) > 1000
+
+
+def least_change(calls):
+    """Least total correction by trying every number of riders on board after each step."""
+    most = sum(ons + offs for _, ons, offs in calls) + 1
+    costs = {0: 0}
+    for _, ons, offs in calls:
+        alighted = {}
+        for riders, cost in costs.items():
+            for left in range(riders + 1):
+                alighted[left] = min(alighted.get(left, 10**9), cost + abs(riders - left - offs))
+        costs = {}
+        for riders, cost in alighted.items():
+            for now in range(riders, most):
+                costs[now] = min(costs.get(now, 10**9), cost + abs(now - riders - ons))
+    return costs[0]
+
+
+def test_corrected_counts_change_as_little_as_possible(spark):
+    draw = random.Random(5)
+    trips = {t: [(f"S{i}", draw.randint(0, 4), draw.randint(0, 4)) for i in range(draw.randint(1, 5))] for t in range(150)}
+    trips[900] = [("A", 3, 0), ("B", 1, 2), ("C", 0, 2)]  # right as it is
+    rows = [("x", DAY, t, 1, i, stop, ons, offs, None, None) for t, calls in trips.items() for i, (stop, ons, offs) in enumerate(calls)]
+    got = defaultdict(list)
+    for r in ops.balanced_counts(ops.trip_calls(spark.createDataFrame(rows, ROWS))).orderBy("stop_sequence").collect():
+        got[r.trip_id].append(r)
+    for trip, calls in trips.items():
+        riders = 0
+        for r, (stop, ons, offs) in zip(got[trip], calls, strict=True):
+            assert (r.stop, r.ons, r.offs) == (stop, ons, offs) and 0 <= r.new_offs <= riders and r.new_ons >= 0
+            riders += r.new_ons - r.new_offs
+            assert r.riders == riders
+        change = sum(abs(r.new_ons - r.ons) + abs(r.new_offs - r.offs) for r in got[trip])
+        assert riders == 0 and {r.trip_change for r in got[trip]} == {change} and change == least_change(calls)
+    assert got[900][0].trip_change == 0
+
+
+def test_running_times_of_stored_counts(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    times = defaultdict(list)
+    trips = defaultdict(list)
+    for r in ops.trip_calls(ridership.clean(spark, folder)).collect():
+        trips[r.agency, r.transit_date, r.trip_id].append(r)
+    for calls in trips.values():
+        calls.sort(key=lambda r: r.call)
+        for a, b in zip(calls, calls[1:]):
+            if a.departure and b.arrival and b.arrival >= a.departure:
+                times[a.agency, a.route_id, a.stop, b.stop, a.departure.hour].append((b.arrival - a.departure).total_seconds())
+    got = {tuple(r)[:5]: tuple(r)[5:] for r in ridership.segment_running_times(spark, folder).collect()}
+    assert got == {k: (len(v), pytest.approx(np.percentile(v, 50)), pytest.approx(np.percentile(v, 90))) for k, v in times.items()} and len(got) > 1000

@@ -146,3 +146,15 @@ def test_station_gaps_match_brute_force(spark, data_root):
             want.add((loc, m, run[0], run[-1], len(run)))
     got = {tuple(r) for r in jobs.weather_station_gaps(spark, d).collect()}
     assert got == want
+
+
+def test_hours_without_holes(spark):
+    hour = 1_700_000_000 // 3600 * 3600
+    at = lambda n, minute, pos, temp, rain, place="K:1:US": (place, dt.date(2023, 11, 1), pos, hour + n * 3600 + minute * 60, temp, rain)
+    obs = [at(0, 5, 3, 50.0, 0.2), at(0, 50, 1, 40.0, None), at(1, 0, 2, 44.0, 0.3), at(1, 0, 4, 46.0, 0.6), at(4, 10, 5, 52.0, 0.0), at(5, 1, 6, None, 1.0),
+           at(0, 0, 0, 30.0, 0.1, "L:1:US"), ("L:1:US", dt.date(2023, 11, 1), 1, None, 5.0, 5.0)]
+    schema = "location_id string, month_start date, pos int, valid_time_gmt long, temp double, precip_total double"
+    got = ops.hours_without_holes(spark.createDataFrame(obs, schema)).orderBy("location_id", "hour_gmt").collect()
+    rounded = [(r.location_id[0], (r.hour_gmt - hour) // 3600, *(None if v is None else round(v, 6) for v in tuple(r)[2:])) for r in got]
+    assert rounded == [("K", 0, 40.0, 0.0, 46.0, 0.6), ("K", 1, 46.0, 0.6, 43.0, 0.0), ("K", 2, None, None, 48.0, 0.4), ("K", 3, None, None, 50.0, 0.2),
+                       ("K", 4, 52.0, 0.0, 46.0, 0.6), ("L", 0, 30.0, 0.1, None, None)]

@@ -1,4 +1,4 @@
-"""Calls of passenger-count trips, and how riders travel between them.
+"""Calls of passenger-count trips: riders between stops, corrected counts and running times.
 
 A call is one stop of one trip: its records are added up, and calls follow each
 other by ``stop_sequence``.  Everything here is windows over a trip's calls, so
@@ -62,3 +62,45 @@ def stop_flows(calls: DataFrame) -> DataFrame:
     per_trip = (met.groupBy(*TRIP, "route_id", F.col("from_stop").alias("origin"), "destination").agg(F.sum(riders).alias("riders")))
     return (per_trip.groupBy("agency", "route_id", "origin", "destination")
             .agg(F.sum("riders").alias("riders"), F.count("*").alias("trips")).where("riders > 0"))
+
+
+def balanced_counts(calls: DataFrame) -> DataFrame:
+    """Boardings and alightings corrected as little as possible, so that a trip starts and ends empty and never has fewer than no riders.
+
+    Follow the number on board along the trip as counted.  A correction lifts or
+    lowers it from one call on, and costs as much as it moves it.  It has to lift
+    the lowest point to zero and bring the end to zero, and costs least if it
+    first only rises and then only falls: up to the largest shortage so far, and
+    down to the largest shortage still to come.  ``trip_change`` is that cost.
+    """
+    trip = Window.partitionBy(*TRIP)
+    so_far = trip.orderBy("call").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    to_come = trip.orderBy("call").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    order = trip.orderBy("call")
+    # Shortages are the numbers on board as counted, with the sign turned: after alighting at a call, and at the trip's end.
+    short = calls.withColumn("short", F.sum(F.col("offs") - F.col("ons")).over(so_far) + F.col("ons"))
+    bounds = (short.withColumns({"short_at_end": F.sum(F.col("offs") - F.col("ons")).over(trip), "risen": F.greatest(F.lit(0), F.max("short").over(so_far)),
+                                 "fallen": F.max("short").over(to_come)})
+              .withColumn("fallen", F.greatest("fallen", "short_at_end")))
+    lift_alighting = F.least("risen", "fallen")
+    lift_boarding = F.least("risen", F.coalesce(F.lead("fallen").over(order), F.col("short_at_end")))
+    lifted = bounds.withColumns({"at_alighting": lift_alighting, "at_boarding": lift_boarding})
+    before = F.coalesce(F.lag("at_boarding").over(order), F.lit(0))
+    fixed = (lifted.withColumns({"new_ons": F.col("ons") + F.col("at_boarding") - F.col("at_alighting"),
+                                 "new_offs": F.col("offs") + before - F.col("at_alighting"),
+                                 "riders": F.col("ons") - F.col("short") + F.col("at_boarding")})
+             .withColumn("trip_change", F.sum(F.abs(F.col("new_ons") - F.col("ons")) + F.abs(F.col("new_offs") - F.col("offs"))).over(trip)))
+    return fixed.select(*TRIP, "stop_sequence", "stop", "ons", "offs", "new_ons", "new_offs", "riders", "trip_change")
+
+
+def running_times(calls: DataFrame) -> DataFrame:
+    """Median and 90th percentile of the seconds from each call's departure to the next call's arrival, by route, stops and hour.
+
+    Calls without the time needed, or with an arrival before the departure, give no run; no call is passed over.
+    """
+    order = Window.partitionBy(*TRIP).orderBy("call")
+    runs = calls.withColumns({"destination": F.lead("stop").over(order), "reached": F.lead("arrival").over(order)}).where("reached >= departure")
+    seconds = F.timestamp_diff("MICROSECOND", F.col("departure"), F.col("reached")) / 1e6
+    return (runs.groupBy("agency", "route_id", F.col("stop").alias("origin"), "destination", F.hour("departure").alias("hour"))
+            .agg(F.count("*").alias("runs"), F.percentile(seconds, [0.5, 0.9]).alias("p"))
+            .select("agency", "route_id", "origin", "destination", "hour", "runs", F.col("p")[0].alias("median_s"), F.col("p")[1].alias("p90_s")))

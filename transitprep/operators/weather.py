@@ -7,7 +7,7 @@ whole month whose last day lies inside its range.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitprep.functions.dates import compact_date
@@ -176,3 +176,34 @@ def coverage(months: DataFrame, chosen: DataFrame) -> DataFrame:
                     F.coalesce("reports", F.lit(0)).cast("long").alias("reports"),
                     F.coalesce("hours_covered", F.lit(0)).cast("long").alias("hours_covered"),
                     (F.dayofmonth(F.last_day("month_start")) * 24).cast("int").alias("hours_in_month")))
+
+
+def hours_without_holes(obs: DataFrame) -> DataFrame:
+    """Temperature and precipitation of every hour from a location's first report to its last, with estimates for all hours.
+
+    An hour's own values are those of its last report.  Its estimates lie on a
+    straight line between the nearest other hours with reports, or equal the
+    nearest one at either end; the hour's own reports never count.  So the
+    difference between values and estimates shows how far to trust the estimates
+    of hours without a report.
+    """
+    hour = F.floor(F.col("valid_time_gmt") / 3600) * 3600
+    latest = F.max(F.struct("valid_time_gmt", "month_start", "pos", "temp", F.coalesce("precip_total", F.lit(0.0)).alias("precip")))
+    known = (obs.where("valid_time_gmt IS NOT NULL AND temp IS NOT NULL").groupBy("location_id", hour.alias("hour_gmt"))
+             .agg(latest.alias("r")).select("location_id", "hour_gmt", F.struct("hour_gmt", "r.temp", "r.precip").alias("here")))
+    order = Window.partitionBy("location_id").orderBy("hour_gmt")
+    # Each hour with reports also stands for the empty hours up to the next one, which lie between the same two neighbours.
+    spans = known.withColumns({"before": F.lag("here").over(order), "after": F.lead("here").over(order)})
+    until = F.coalesce(F.col("after.hour_gmt") - 3600, F.col("hour_gmt"))
+    hours = (spans.withColumn("at", F.explode(F.sequence("hour_gmt", until, F.lit(3600).cast("long"))))
+             .withColumn("reported", F.col("at") == F.col("hour_gmt"))
+             .withColumn("before", F.when(F.col("reported"), F.col("before")).otherwise(F.col("here"))))
+    share = (F.col("at") - F.col("before.hour_gmt")) / (F.col("after.hour_gmt") - F.col("before.hour_gmt"))
+
+    def estimate(name: str) -> Column:
+        left, right = F.col(f"before.{name}"), F.col(f"after.{name}")
+        return F.coalesce(left + share * (right - left), left, right).alias(f"{name}_estimate")
+
+    own = lambda name: F.when(F.col("reported"), F.col(f"here.{name}"))
+    return hours.select("location_id", F.col("at").alias("hour_gmt"), own("temp").alias("tempf"), own("precip").alias("precip"),
+                        estimate("temp").alias("tempf_estimate"), estimate("precip"))

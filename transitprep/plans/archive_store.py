@@ -1,4 +1,4 @@
-"""Jobs that take in fetched schedule archives and bring the timelines up to date."""
+"""Jobs that take in, compare and merge whole schedule archives."""
 
 from __future__ import annotations
 
@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from transitprep import tables
 from transitprep.io import write_table
 from transitprep.operators import archive_store as ops
+from transitprep.operators import feeds as feed_ops
+from transitprep.operators import version_contents
 from transitprep.plans import feeds, links
-from transitprep.session import output_dir
+from transitprep.session import output_dir, shared_dir
 
 # The range of publication dates that is taken in by default.
 START_DATE, END_DATE = "2023-10-01", "2024-09-30"
@@ -45,3 +47,28 @@ def refresh_feed_timelines(spark: SparkSession, data_dir: str, companies: list[s
     _, timeline = feeds.write_oldest_first(catalog, out)
     return (timeline.join(names.withColumn("refreshed", F.lit(True)), ops.NAME, "left")
             .select(*timeline.columns, F.coalesce("refreshed", F.lit(False)).alias("refreshed")))
+
+
+def reposted_feed_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Downloads whose service days or routes differ from the stored archive that they would replace."""
+    shared_dir(spark)
+    fetched = (tables.load(spark, data_dir, "archive_downloads").where("http_status = 200 AND content IS NOT NULL")
+               .select("download_id", "download_url", F.col("content").alias("downloaded")))
+    stored = feeds.archives(spark, data_dir).select(*ops.NAME, F.col("content").alias("stored"))
+    pairs = links.manifest(spark, data_dir).select(*ops.NAME, "download_url").join(fetched, "download_url").join(stored, ops.NAME)
+    return version_contents.content_changes(pairs)
+
+
+def merge_feed_versions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """One continuous schedule per agency: for every day the services of the version in force.
+
+    The schedule is also written as one archive per agency, in the layout of the
+    stored archives, to ``{out}/feed_archives.parquet``.
+    """
+    shared_dir(spark)
+    out = out or output_dir(spark, "merge_feed_versions")
+    catalog, running, routes = version_contents.version_contents(feeds.archives(spark, data_dir))
+    timeline = feed_ops.oldest_first_resolved(feed_ops.oldest_first_raw(catalog))
+    services = write_table(version_contents.merged_services(feed_ops.oldest_first_days(timeline), running), f"{out}/services")
+    write_table(version_contents.merged_archives(services, routes), f"{out}/feed_archives.parquet")
+    return services

@@ -262,3 +262,13 @@ def stop_boardings_by_feed_version(spark: SparkSession, data_dir: str) -> DataFr
 def stop_to_stop_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many riders travel between each pair of stops of a route, estimated from boardings and alightings."""
     return call_ops.stop_flows(call_ops.trip_calls(clean(spark, data_dir)))
+
+
+def balance_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boardings and alightings of every call, corrected so that each trip's riders add up."""
+    return call_ops.balanced_counts(call_ops.trip_calls(clean(spark, data_dir)))
+
+
+def segment_running_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical and slow running times between neighbouring stops of each route by hour of day."""
+    return call_ops.running_times(call_ops.trip_calls(clean(spark, data_dir)))

@@ -119,6 +119,11 @@ def weather_station_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
             .drop("_run"))
 
 
+def complete_weather_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly temperature and precipitation of every station without holes, with estimates to fill and to test them."""
+    return ops.hours_without_holes(observations(spark, data_dir))
+
+
 def _series(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     m = months(spark, data_dir)
     chosen = ops.chosen_month_responses(parsed_responses(spark, data_dir))
