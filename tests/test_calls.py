@@ -11,7 +11,8 @@ from transitprep.operators import calls as ops
 from transitprep.plans import ridership
 
 DAY = dt.date(2023, 5, 1)
-ROWS = "agency string, transit_date date, trip_id long, route_id int, stop_sequence int, stop_id string, ons int, offs int, arrival_time timestamp_ntz, departure_time timestamp_ntz"
+ROWS = ("agency string, transit_date date, trip_id long, route_id int, stop_sequence int, stop_id string, "
+        "ons int, offs int, arrival_time timestamp_ntz, departure_time timestamp_ntz")
 
 
 def plain_calls(rows):

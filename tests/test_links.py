@@ -1,7 +1,6 @@
 """Anchor extraction, version links and archive naming on a page built in the test."""
 
 import datetime as dt
-import os
 
 import pytest
 
