@@ -11,8 +11,10 @@ on sorted runs, cut by ranges of parents; one task merges a range.  All n-grams
 kept, unless a ``min_count`` is asked for; the weight of those under it goes to the
 back-off.
 
-Levels are written to the shared folder and handed to the executors as files.
-An executor unpacks a level once and maps it into memory.
+The task that builds a range writes it to the shared folder as it will be mapped into
+memory, so a level exists once.  Executors read the pages that they look words up in.
+Only where the shared folder can't be mapped, as with an object store, does each
+executor fetch a copy.
 
 Null texts count as empty; they consist of the end token alone.  With no training
 texts at all, every word is unknown.
@@ -21,6 +23,7 @@ texts at all, every word is unknown.
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -28,13 +31,12 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.parquet as pq
 import xxhash
+from pyarrow.fs import FileSystem, LocalFileSystem, copy_files
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transitprep.io import write_table
 from transitprep.llm import monotone
 from transitprep.llm.words import hashed, texts_of, words_of
 from transitprep.session import scratch_dir
@@ -49,8 +51,7 @@ STEPS = 32
 END = np.uint64(xxhash.xxh3_64_intdigest(b"\n"))  # no word holds a line break
 _RUNS = "shard int, keys binary, counts binary"
 _SEQUENCE = ("steps", "zeros", "low")
-_LEVEL = ("shard int, first_parent long, n long, total long, low_bytes int, lengths array<long>, "
-          "sequence binary, node_values binary, backoff binary")
+_RANGE = "first_parent long, n long, total long, low_bytes int, lengths array<long>, path string"
 
 
 def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -76,48 +77,46 @@ def _quantised(probability: np.ndarray) -> np.ndarray:
     return np.clip(np.rint(-np.log10(np.maximum(probability, 1e-30)) * STEPS), 0, 255).astype(np.uint8)
 
 
-def _unpacked(names: tuple[str, ...], n_parents: int) -> dict[str, str]:
-    """The arrays of a level as plain files beside those from Spark, made by the first task that needs them."""
-    base = SparkFiles.get(names[0])
-    paths = {part: f"{base}.{part}" for part in ("sequence", "values", "backoff")}
-    if not all(map(os.path.exists, paths.values())):
-        own = {part: f"{path}.{os.getpid()}" for part, path in paths.items()}
-        with open(own["sequence"], "wb") as sequence, open(own["values"], "wb") as values, open(own["backoff"], "wb") as backoff:
-            for name in names:
-                for row in pq.ParquetFile(SparkFiles.get(name)).iter_batches(1):
-                    row = row.to_pylist()[0]
-                    sequence.write(row["sequence"])
-                    values.write(row["node_values"])
-                    # Parents without any children have no range of their own; a zero stands for the full weight.
-                    if row["backoff"]:
-                        backoff.write(bytes(row["first_parent"] - backoff.tell()) + row["backoff"])
-            backoff.write(bytes(n_parents - backoff.tell()))
-        for part, path in paths.items():
-            os.replace(own[part], path)
-    return paths
+@dataclass(frozen=True)
+class _Range:
+    """Where the children of neighbouring parents are stored; ``lengths`` are the bytes of each array in the file."""
+
+    first_parent: int
+    n: int
+    low_bytes: int
+    lengths: tuple[int, ...]
+    path: str
 
 
-def _mapped(path: str, kind: type) -> np.ndarray:
-    return np.memmap(path, kind, "r") if os.path.getsize(path) else np.zeros(0, kind)
+def _mapped(uri: str) -> np.ndarray:
+    """The bytes of a file in the shared folder."""
+    files, path = FileSystem.from_uri(uri)
+    if not isinstance(files, LocalFileSystem):
+        path = os.path.join(SparkFiles.getRootDirectory(), os.path.basename(uri))
+        if not os.path.exists(path):
+            own = f"{path}.{os.getpid()}"
+            copy_files(uri, own)
+            os.replace(own, path)
+    return np.memmap(path, np.uint8, "r")
 
 
 class _Level:
     """A level of the trie, mapped into memory; ``unit`` is the distance of the keys of neighbouring parents."""
 
-    def __init__(self, names: tuple[str, ...], unit: int, n_parents: int, kind: type):
-        rows = [row for n in names for row in pq.read_table(SparkFiles.get(n), columns=["first_parent", "n", "low_bytes", "lengths"]).to_pylist()]
-        paths = _unpacked(names, n_parents)
-        self.values, self.backoff = _mapped(paths["values"], kind), _mapped(paths["backoff"], np.uint8)
-        data, at, self.shards = _mapped(paths["sequence"], np.uint8), 0, []
-        for row in rows:
-            coded = {}
-            for part, length in zip(_SEQUENCE, row["lengths"]):
-                piece = data[at:at + length]
-                coded[part] = piece.reshape(row["low_bytes"], -1) if part == "low" else piece.view(np.uint64)
-                at += -(-length // 8) * 8
-            self.shards.append(coded)
-        self.edges = np.array([r["first_parent"] for r in rows], np.uint64) * np.uint64(unit)
-        self.offsets = np.cumsum([0, *(r["n"] for r in rows)])
+    def __init__(self, ranges: tuple[_Range, ...], unit: int, kind: type):
+        self.shards, self.values, self.backoff = [], [], []
+        for part in ranges:
+            data, at, arrays = _mapped(part.path), 0, []
+            for length in part.lengths:
+                arrays.append(data[at:at + length])
+                at += _padded(length)
+            steps, zeros, low, values, backoff = arrays
+            self.shards.append({"steps": steps.view(np.uint64), "zeros": zeros.view(np.uint64), "low": low.reshape(part.low_bytes, -1)})
+            self.values.append(values.view(kind))
+            self.backoff.append(backoff)
+        self.parents = np.array([r.first_parent for r in ranges], np.int64)
+        self.edges = self.parents.astype(np.uint64) * np.uint64(unit)
+        self.offsets = np.cumsum([0, *(r.n for r in ranges)])
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The numbers of the nodes with the given rising keys, -1 where there is none."""
@@ -130,22 +129,48 @@ class _Level:
 
     def keys(self, nodes: np.ndarray) -> np.ndarray:
         """The keys of the given nodes."""
-        found, shard = np.zeros(len(nodes), np.uint64), np.searchsorted(self.offsets, nodes, "right") - 1
-        for s in np.unique(shard):
-            here = np.flatnonzero(shard == s)
+        found = np.zeros(len(nodes), np.uint64)
+        for s, here in _by_range(nodes, self.offsets[:-1]):
             found[here] = monotone.take(self.shards[s], nodes[here] - self.offsets[s]) + self.edges[s]
         return found
 
+    def values_of(self, nodes: np.ndarray) -> np.ndarray:
+        found = np.zeros(len(nodes))
+        for s, here in _by_range(nodes, self.offsets[:-1]):
+            found[here] = self.values[s][nodes[here] - self.offsets[s]]
+        return found
+
+    def backoff_of(self, parents: np.ndarray) -> np.ndarray:
+        """The weight left to shorter contexts; all of it, a zero, for parents without children."""
+        found = np.zeros(len(parents))
+        for s, here in _by_range(parents, self.parents):
+            if s >= 0:
+                place = parents[here] - self.parents[s]
+                stored = place < len(self.backoff[s])
+                found[here[stored]] = self.backoff[s][place[stored]]
+        return found
+
+
+def _padded(length: int) -> int:
+    """Arrays start at whole 64-bit words."""
+    return -(-length // 8) * 8
+
+
+def _by_range(numbers: np.ndarray, firsts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each range, given by its first number, with the places of the ``numbers`` in it; -1 comes before all ranges."""
+    order = np.argsort(numbers)
+    cuts = [0, *np.searchsorted(numbers[order], firsts).tolist(), len(numbers)]
+    for s, (a, b) in enumerate(zip(cuts, cuts[1:]), -1):
+        if a < b:
+            yield s, order[a:b]
+
 
 class Trie:
     """Looks up n-grams in the levels.  Words are numbered in the order of their hashes."""
 
-    def __init__(self, levels: tuple[tuple[str, ...], ...], n_tokens: int, n_words: int):
+    def __init__(self, levels: tuple[tuple[_Range, ...], ...], n_tokens: int, n_words: int):
         self.n_tokens, self.n_words = n_tokens, n_words
-        self.levels: list[_Level] = []
-        for names in levels:
-            above = self.levels[-1].offsets[-1] if self.levels else 0
-            self.levels.append(_Level(names, n_words if self.levels else 1 << 32, int(above), np.uint8 if self.levels else np.uint32))
+        self.levels = [_Level(ranges, n_words if i else 1 << 32, np.uint8 if i else np.uint32) for i, ranges in enumerate(levels)]
 
     def words(self, hashes: np.ndarray) -> np.ndarray:
         """The number of each word, -1 for unknown ones."""
@@ -164,7 +189,7 @@ class Trie:
         """log10 probabilities of single words, half an occurrence being added to each and to one unknown word."""
         counts = np.zeros(len(words))
         known = words >= 0
-        counts[known] = self.levels[0].values[words[known]]
+        counts[known] = self.levels[0].values_of(words[known])
         return np.log10((counts + 0.5) / (self.n_tokens + 0.5 * (self.n_words + 1)))
 
     def follow(self, words: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
@@ -180,9 +205,9 @@ class Trie:
         for level in range(1, len(self.levels)):
             context, node = _before(nodes[level - 1], starts), nodes[level]
             inside = context >= 0
-            total[inside] -= self.levels[level].backoff[context[inside]] / STEPS
+            total[inside] -= self.levels[level].backoff_of(context[inside]) / STEPS
             there = node >= 0
-            total[there] = -(self.levels[level].values[node[there]] / STEPS)
+            total[there] = -self.levels[level].values_of(node[there]) / STEPS
         return total
 
     def last_words(self, level: int, nodes: np.ndarray) -> np.ndarray:
@@ -207,14 +232,21 @@ def _trie(levels: tuple, n_tokens: int, n_words: int) -> Trie:
     return Trie(levels, n_tokens, n_words)
 
 
-def _packed(shard: int, first_parent: int, keys: np.ndarray, values: np.ndarray, backoff: np.ndarray, total: int) -> pd.DataFrame:
-    """A range of parents as one row of a level; ``keys`` count from its first parent."""
+def _written(folder: str, first_parent: int, keys: np.ndarray, values: np.ndarray, backoff: np.ndarray, total: int) -> pd.DataFrame:
+    """Write a range of parents and return its row; ``keys`` count from its first parent.
+
+    A task that runs twice writes two files, of which only the one in its result is used.
+    """
     coded = monotone.encode(keys)
-    parts = [np.ascontiguousarray(coded[s]).tobytes() for s in _SEQUENCE]
-    return pd.DataFrame({"shard": [shard], "first_parent": [first_parent], "n": [len(keys)], "total": [total],
-                         "low_bytes": [len(coded["low"])], "lengths": [[len(p) for p in parts]],
-                         "sequence": [b"".join(p + bytes(-len(p) % 8) for p in parts)],
-                         "node_values": [values.tobytes()], "backoff": [backoff.tobytes()]})
+    arrays = [np.ascontiguousarray(a).tobytes() for a in (coded["steps"], coded["zeros"], coded["low"], values, backoff)]
+    uri = f"{folder}/{uuid.uuid4().hex}"
+    files, path = FileSystem.from_uri(uri)
+    files.create_dir(os.path.dirname(path), recursive=True)
+    with files.open_output_stream(path) as out:
+        for array in arrays:
+            out.write(array + bytes(_padded(len(array)) - len(array)))
+    return pd.DataFrame({"first_parent": [first_parent], "n": [len(keys)], "total": [total], "low_bytes": [len(coded["low"])],
+                         "lengths": [[len(a) for a in arrays]], "path": [uri]})
 
 
 def _merged(runs: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -244,9 +276,9 @@ def _counted(docs: DataFrame, keys_of: Callable[[list[bytes]], np.ndarray], edge
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Names of the level files, training tokens and distinct training words."""
+    """The stored ranges of each level, training tokens and distinct training words."""
 
-    levels: tuple[tuple[str, ...], ...]
+    levels: tuple[tuple[_Range, ...], ...]
     n_tokens: int
     n_words: int
 
@@ -272,23 +304,18 @@ class LanguageModel:
                 .withColumnRenamed("id", id_column))
 
 
-def _stored(level: DataFrame, shards: int) -> tuple[tuple[str, ...], int, int]:
-    """Write a level, hand its files to the executors, and return their names, the number of nodes and the count total."""
-    spark = level.sparkSession
-    files = level.repartitionByRange(max(1, shards // 16), "shard").sortWithinPartitions("shard")
-    table = write_table(files, scratch_dir(spark, "ngram-level"))
-    names = []
-    for uri in sorted(table.inputFiles()):
-        spark.sparkContext.addFile(uri)
-        names.append(uri.rsplit("/", 1)[1])
-    size = table.agg(F.sum("n"), F.sum("total")).first()
-    return tuple(names), size[0] or 0, size[1] or 0
+def _built(ranges: DataFrame) -> tuple[tuple[_Range, ...], int, int]:
+    """Build a level, one row for each shuffle partition, and return its ranges, the number of nodes and the count total."""
+    rows = sorted(ranges.collect(), key=lambda r: r["first_parent"])
+    return (tuple(_Range(r["first_parent"], r["n"], r["low_bytes"], tuple(r["lengths"]), r["path"]) for r in rows),
+            sum(r["n"] for r in rows), sum(r["total"] for r in rows))
 
 
 def fit_language_model(docs: DataFrame, text: str = "text", order: int = ORDER, min_count: int = 1) -> LanguageModel:
     """Count the n-grams of all ``docs`` and build the trie, level by level."""
     docs = docs.select(F.col(f"`{text}`").alias("text"))
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    folder = scratch_dir(docs.sparkSession, "ngrams")
 
     # Word hashes are spread evenly, so equal ranges of their upper half are equal shares.
     upper = [(s << 32) // shards for s in range(shards)]
@@ -296,21 +323,21 @@ def fit_language_model(docs: DataFrame, text: str = "text", order: int = ORDER,
     def vocabulary(runs: pd.DataFrame) -> pd.DataFrame:
         shard = int(runs["shard"].iloc[0])
         keys, counts = _merged(runs)
-        return _packed(shard, upper[shard], keys - np.uint64(upper[shard] << 32), counts.astype(np.uint32), np.zeros(0, np.uint8), int(counts.sum()))
+        return _written(folder, upper[shard], keys - np.uint64(upper[shard] << 32), counts.astype(np.uint32), np.zeros(0, np.uint8), int(counts.sum()))
 
     runs = _counted(docs, lambda texts: _tokens(texts)[0], np.array(upper, np.uint64) << np.uint64(32))
-    names, n_words, n_tokens = _stored(runs.groupBy("shard").applyInPandas(vocabulary, _LEVEL), shards)
-    levels, n_parents = (names,), n_words
+    words, n_words, n_tokens = _built(runs.groupBy("shard").applyInPandas(vocabulary, _RANGE))
+    levels, n_parents = (words,), n_words
 
     for _ in range(1, order):
         if not n_parents:
             break
-        levels, n_parents = _next_level(docs, levels, n_tokens, n_words, n_parents, min_count, shards)
+        levels, n_parents = _next_level(docs, levels, n_tokens, n_words, n_parents, min_count, shards, folder)
     return LanguageModel(levels, n_tokens, n_words)
 
 
 def _next_level(docs: DataFrame, levels: tuple, n_tokens: int, n_words: int, n_parents: int, min_count: int,
-                shards: int) -> tuple[tuple, int]:
+                shards: int, folder: str) -> tuple[tuple, int]:
     firsts = sorted({s * n_parents // shards for s in range(shards)})
     size = np.uint64(n_words)
 
@@ -334,11 +361,11 @@ def _next_level(docs: DataFrame, levels: tuple, n_tokens: int, n_words: int, n_p
         share = (counts[kept] - DISCOUNT) / total[parent[kept]]
         rest = 1 - np.bincount(parent[kept], share, high - low)
         shorter = 10 ** _shorter(trie, parent[kept] + low, word[kept])
-        return _packed(shard, low, keys[kept] - np.uint64(low) * size, _quantised(share + rest[parent[kept]] * shorter), _quantised(rest), int(counts.sum()))
+        return _written(folder, low, keys[kept] - np.uint64(low) * size, _quantised(share + rest[parent[kept]] * shorter), _quantised(rest), int(counts.sum()))
 
     runs = _counted(docs, keys_of, np.array(firsts, np.uint64) * size)
-    names, n_nodes, _ = _stored(runs.groupBy("shard").applyInPandas(built, _LEVEL), shards)
-    return (*levels, names), n_nodes
+    ranges, n_nodes, _ = _built(runs.groupBy("shard").applyInPandas(built, _RANGE))
+    return (*levels, ranges), n_nodes
 
 
 def _shorter(trie: Trie, parents: np.ndarray, words: np.ndarray) -> np.ndarray:
