@@ -46,6 +46,7 @@ DISCOUNT = 0.75
 # Texts taken at a time bound a task's memory.
 COUNTED_TEXTS = 4096
 SCORED_TEXTS = 1024
+SMOOTHED_NGRAMS = 1 << 18
 # One byte holds log10 values from 0 down to -255 / 32.
 STEPS = 32
 END = np.uint64(xxhash.xxh3_64_intdigest(b"\n"))  # no word holds a line break
@@ -97,7 +98,7 @@ def _mapped(uri: str) -> np.ndarray:
             own = f"{path}.{os.getpid()}"
             copy_files(uri, own)
             os.replace(own, path)
-    return np.memmap(path, np.uint8, "r")
+    return np.asarray(np.memmap(path, np.uint8, "r"))
 
 
 class _Level:
@@ -118,36 +119,32 @@ class _Level:
         self.edges = self.parents.astype(np.uint64) * np.uint64(unit)
         self.offsets = np.cumsum([0, *(r.n for r in ranges)])
 
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """The numbers of the nodes with the given rising keys, -1 where there is none."""
-        found, cuts = np.full(len(keys), -1, np.int64), np.append(np.searchsorted(keys, self.edges), len(keys))
-        for shard, edge, offset, a, b in zip(self.shards, self.edges, self.offsets, cuts[:-1], cuts[1:]):
-            if a < b:
-                place = monotone.find(shard, keys[a:b] - edge)
-                found[a:b] = np.where(place < 0, -1, place + offset)
-        return found
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers and values of the nodes with the given rising keys, -1 and 0 where there is none."""
+        found, values = np.full(len(keys), -1, np.int64), np.zeros(len(keys))
+        for s, here in _by_range(keys, self.edges):
+            if s >= 0:
+                place = monotone.find(self.shards[s], keys[here] - self.edges[s])
+                there = place >= 0
+                found[here] = np.where(there, place + self.offsets[s], -1)
+                values[here][there] = self.values[s][place[there]]
+        return found, values
 
     def keys(self, nodes: np.ndarray) -> np.ndarray:
-        """The keys of the given nodes."""
+        """The keys of the given nodes, which must rise."""
         found = np.zeros(len(nodes), np.uint64)
         for s, here in _by_range(nodes, self.offsets[:-1]):
             found[here] = monotone.take(self.shards[s], nodes[here] - self.offsets[s]) + self.edges[s]
         return found
 
-    def values_of(self, nodes: np.ndarray) -> np.ndarray:
-        found = np.zeros(len(nodes))
-        for s, here in _by_range(nodes, self.offsets[:-1]):
-            found[here] = self.values[s][nodes[here] - self.offsets[s]]
-        return found
-
     def backoff_of(self, parents: np.ndarray) -> np.ndarray:
-        """The weight left to shorter contexts; all of it, a zero, for parents without children."""
+        """The weight that rising parents leave to shorter contexts; all of it, a zero, for those without children."""
         found = np.zeros(len(parents))
         for s, here in _by_range(parents, self.parents):
             if s >= 0:
                 place = parents[here] - self.parents[s]
                 stored = place < len(self.backoff[s])
-                found[here[stored]] = self.backoff[s][place[stored]]
+                found[here][stored] = self.backoff[s][place[stored]]
         return found
 
 
@@ -156,13 +153,21 @@ def _padded(length: int) -> int:
     return -(-length // 8) * 8
 
 
-def _by_range(numbers: np.ndarray, firsts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each range, given by its first number, with the places of the ``numbers`` in it; -1 comes before all ranges."""
-    order = np.argsort(numbers)
-    cuts = [0, *np.searchsorted(numbers[order], firsts).tolist(), len(numbers)]
+def _by_range(numbers: np.ndarray, firsts: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """Each range, given by its first number, with its part of the rising ``numbers``; -1 comes before all ranges."""
+    cuts = [0, *np.searchsorted(numbers, firsts).tolist(), len(numbers)]
     for s, (a, b) in enumerate(zip(cuts, cuts[1:]), -1):
         if a < b:
-            yield s, order[a:b]
+            yield s, slice(a, b)
+
+
+@dataclass
+class _Found:
+    """For each word of some texts the n-gram of one length that ends there: its node (or -1), its value and what it leaves to others as a context."""
+
+    nodes: np.ndarray
+    values: np.ndarray
+    backoff: np.ndarray
 
 
 class Trie:
@@ -172,42 +177,45 @@ class Trie:
         self.n_tokens, self.n_words = n_tokens, n_words
         self.levels = [_Level(ranges, n_words if i else 1 << 32, np.uint8 if i else np.uint32) for i, ranges in enumerate(levels)]
 
-    def words(self, hashes: np.ndarray) -> np.ndarray:
-        """The number of each word, -1 for unknown ones."""
-        distinct, place = np.unique(hashes, return_inverse=True)
-        return self.levels[0].find(distinct)[place]
-
-    def extend(self, level: int, nodes: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """The nodes one level down from ``nodes`` by ``words``, -1 where there is none."""
-        found, known = np.full(len(nodes), -1, np.int64), np.flatnonzero((nodes >= 0) & (words >= 0))
-        keys = nodes[known].astype(np.uint64) * np.uint64(self.n_words) + words[known].astype(np.uint64)
-        keys, place = np.unique(keys, return_inverse=True)
-        found[known] = self.levels[level].find(keys)[place]
+    def _look_up(self, level: int, keys: np.ndarray) -> _Found:
+        distinct, place = np.unique(keys, return_inverse=True)
+        nodes, values = self.levels[level].find(distinct)
+        backoff = np.zeros(len(nodes))
+        if level + 1 < len(self.levels):
+            there = nodes >= 0
+            backoff[there] = self.levels[level + 1].backoff_of(nodes[there])
+        return _Found(nodes[place], values[place], backoff[place])
+
+    def words(self, hashes: np.ndarray) -> _Found:
+        return self._look_up(0, hashes)
+
+    def numbered(self, words: np.ndarray) -> _Found:
+        """``words`` by known numbers instead of hashes."""
+        distinct, place = np.unique(words, return_inverse=True)
+        return self._look_up(0, self.levels[0].keys(distinct)[place])
+
+    def longer(self, level: int, shorter: _Found, words: np.ndarray, starts: np.ndarray) -> _Found:
+        """The n-grams that end at each word and go on from the ``shorter`` one before it."""
+        before = _before(shorter.nodes, starts)
+        known = np.flatnonzero((before >= 0) & (words >= 0))
+        part = self._look_up(level, before[known].astype(np.uint64) * np.uint64(self.n_words) + words[known].astype(np.uint64))
+        found = _Found(np.full(len(words), -1, np.int64), np.zeros(len(words)), np.zeros(len(words)))
+        found.nodes[known], found.values[known], found.backoff[known] = part.nodes, part.values, part.backoff
         return found
 
-    def base(self, words: np.ndarray) -> np.ndarray:
+    def base(self, words: _Found) -> np.ndarray:
         """log10 probabilities of single words, half an occurrence being added to each and to one unknown word."""
-        counts = np.zeros(len(words))
-        known = words >= 0
-        counts[known] = self.levels[0].values_of(words[known])
-        return np.log10((counts + 0.5) / (self.n_tokens + 0.5 * (self.n_words + 1)))
-
-    def follow(self, words: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
-        """For each order, the node of the n-gram that ends at each word."""
-        nodes = [words]
-        for level in range(1, len(self.levels)):
-            nodes.append(self.extend(level, _before(nodes[-1], starts), words))
-        return nodes
+        return np.log10((words.values + 0.5) / (self.n_tokens + 0.5 * (self.n_words + 1)))
 
-    def log_probabilities(self, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    def log_probabilities(self, words: _Found, starts: np.ndarray) -> np.ndarray:
         """log10 of each word's probability after the words before it in its text."""
-        nodes, total = self.follow(words, starts), self.base(words)
+        shorter, total = words, self.base(words)
         for level in range(1, len(self.levels)):
-            context, node = _before(nodes[level - 1], starts), nodes[level]
-            inside = context >= 0
-            total[inside] -= self.levels[level].backoff_of(context[inside]) / STEPS
-            there = node >= 0
-            total[there] = -self.levels[level].values_of(node[there]) / STEPS
+            longer = self.longer(level, shorter, words.nodes, starts)
+            left = np.append(0, shorter.backoff[:-1])
+            left[starts] = 0
+            total = np.where(longer.nodes >= 0, -longer.values, total * STEPS - left) / STEPS
+            shorter = longer
         return total
 
     def last_words(self, level: int, nodes: np.ndarray) -> np.ndarray:
@@ -263,7 +271,9 @@ def _counted(docs: DataFrame, keys_of: Callable[[list[bytes]], np.ndarray], edge
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(0, batch.num_rows, COUNTED_TEXTS):
-                keys, counts = np.unique(keys_of(texts_of(batch["text"].slice(i, COUNTED_TEXTS))), return_counts=True)
+                texts = batch["text"].slice(i, COUNTED_TEXTS)
+                parts = [keys_of(texts_of(texts.slice(j, SCORED_TEXTS))) for j in range(0, len(texts), SCORED_TEXTS)]
+                keys, counts = np.unique(np.concatenate(parts), return_counts=True)
                 cuts = np.append(np.searchsorted(keys, edges), len(keys))
                 rows = [(s, _planes(keys[a:b]), _planes(counts[a:b].astype(np.uint32)))
                         for s, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
@@ -295,7 +305,7 @@ class LanguageModel:
                     hashes, starts = _tokens(texts_of(part["text"]))
                     words = trie.words(hashes)
                     sums = [np.add.reduceat(v, starts) for v in (
-                        np.ones(len(words), np.int64), (words >= 0).astype(np.int64), trie.base(words), trie.log_probabilities(words, starts))]
+                        np.ones(len(hashes), np.int64), (words.nodes >= 0).astype(np.int64), trie.base(words), trie.log_probabilities(words, starts))]
                     yield pa.RecordBatch.from_arrays([part["id"], *map(pa.array, sums)], ["id", "n_tokens", "n_known", "base_score", "score"])
 
         kind = docs.schema[id_column].dataType.simpleString()
@@ -344,11 +354,12 @@ def _next_level(docs: DataFrame, levels: tuple, n_tokens: int, n_words: int, n_p
     def keys_of(texts: list[bytes]) -> np.ndarray:
         trie = _trie(levels, n_tokens, n_words)
         hashes, starts = _tokens(texts)
-        words = trie.words(hashes)
-        parents = np.append(-1, trie.follow(words, starts)[-1][:-1])
-        parents[starts] = -1
+        words = context = trie.words(hashes)
+        for level in range(1, len(levels)):
+            context = trie.longer(level, context, words.nodes, starts)
+        parents = _before(context.nodes, starts)
         known = parents >= 0
-        return parents[known].astype(np.uint64) * size + words[known].astype(np.uint64)
+        return parents[known].astype(np.uint64) * size + words.nodes[known].astype(np.uint64)
 
     def built(runs: pd.DataFrame) -> pd.DataFrame:
         trie = _trie(levels, n_tokens, n_words)
@@ -369,7 +380,11 @@ def _next_level(docs: DataFrame, levels: tuple, n_tokens: int, n_words: int, n_p
 
 
 def _shorter(trie: Trie, parents: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """log10 probability of each word after its context without the first word."""
-    text = np.column_stack([trie.last_words(len(trie.levels) - 1, parents), words])
-    starts = np.arange(len(words)) * text.shape[1]
-    return trie.log_probabilities(text.ravel(), starts)[text.shape[1] - 1::text.shape[1]]
+    """log10 probability of each word after its context without the first word, for rising parents."""
+    found = []
+    for i in range(0, len(words), SMOOTHED_NGRAMS):
+        part = slice(i, i + SMOOTHED_NGRAMS)
+        text = np.column_stack([trie.last_words(len(trie.levels) - 1, parents[part]), words[part]])
+        starts = np.arange(len(text)) * text.shape[1]
+        found.append(trie.log_probabilities(trie.numbered(text.ravel()), starts)[text.shape[1] - 1::text.shape[1]])
+    return np.concatenate([*found, np.zeros(0)])
