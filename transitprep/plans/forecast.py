@@ -21,7 +21,10 @@ from pyspark.sql import functions as F
 
 from transitprep import tables
 from transitprep.io import write_table
+from transitprep.operators import feeds as feed_ops
 from transitprep.operators import ridership as apc_ops
+from transitprep.operators.schedule_effects import change_effects
+from transitprep.plans import feeds as feed_plans
 from transitprep.plans import weather as weather_plans
 from transitprep.session import output_dir
 
@@ -120,3 +123,11 @@ def forecast_future_boardings(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = apc_ops.complete_trips(tables.load(spark, data_dir, "apc_events"))
     daily = write_table(apc_ops.daily_route_boardings(clean), f"{output_dir(spark, 'forecast_future_boardings')}/daily")
     return future_and_backtest(daily)
+
+
+def schedule_change_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each new timetable changed the daily boardings of each route, apart from weekday, season and weather."""
+    events = tables.load(spark, data_dir, "apc_events")
+    by_day = feed_ops.oldest_first_days(feed_plans.resolved_oldest(spark, data_dir), feed_ops.date_bounds(events))
+    daily = feed_ops.attach_version(apc_ops.daily_route_boardings(apc_ops.complete_trips(events)), by_day)
+    return change_effects(daily, daily_weather(weather_plans.boardings_with_weather(spark, data_dir)))
