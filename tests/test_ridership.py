@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -135,3 +136,29 @@ def test_slice_reads_an_existing_store(spark, scratch):
     got = jobs.ridership_slice(spark, f"{scratch}/none", store=f"{scratch}/store")
     assert sorted(r.trip_id for r in got.collect()) == [1, 2]
     assert jobs.ridership_slice(spark, f"{scratch}/none", day=13, store=f"{scratch}/store").count() == 0
+
+
+def test_store_holds_one_file_for_each_day_and_route_and_nothing_else(spark, scratch):
+    rows = []
+    for trip, (day, route) in enumerate([(12, 18), (12, 18), (12, 19), (13, 18)]):
+        row = list(_row(trip, 1, 0, False))
+        row[0], row[2] = dt.date(2023, 9, day), route
+        rows.append(tuple(row))
+    # Spread over several tasks, as a large table would be.
+    ops.write_partitioned(ops.complete_trips(spark.createDataFrame(rows, SCHEMA)).repartition(4), f"{scratch}/r", only_present=False)
+    files = [(os.path.relpath(folder, f"{scratch}/r"), name) for folder, _, names in os.walk(f"{scratch}/r") for name in names if "_SUCCESS" not in name]
+    assert sorted(folder for folder, _ in files) == [f"year=2023/month=9/day={d}/route_id={r}" for d, r in ((12, 18), (12, 19), (13, 18))]
+    assert all(name.endswith(".parquet") for _, name in files)
+
+
+def test_a_store_without_records_gives_no_rows(spark, scratch):
+    disrupted = ops.complete_trips(spark.createDataFrame([_row(1, 1, 0, True)], SCHEMA))
+    ops.write_partitioned(disrupted, f"{scratch}/r", only_present=False)
+    got = ops.read_partitioned(spark, f"{scratch}/r", year=2023, schema=disrupted.schema)
+    assert got.columns == disrupted.columns and got.count() == 0
+
+
+def test_every_stored_table_of_a_day_without_trips_is_empty(spark, scratch):
+    spark.createDataFrame([_row(1, 1, 0, True)], SCHEMA).write.parquet(f"{scratch}/apc_events.parquet")
+    assert jobs.clean_ridership(spark, scratch).count() == 0
+    assert jobs.ridership_slice(spark, scratch).count() == 0

@@ -8,8 +8,10 @@ and route-level keys spread the largest agency over many tasks.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from transitprep.functions.dates import strip_space, utc_date
 
@@ -40,22 +42,41 @@ def complete_trips(apc: DataFrame) -> DataFrame:
 def write_partitioned(df: DataFrame, path: str, mode: str = "overwrite", only_present: bool = True) -> None:
     """Store by year, month, day and route.
 
+# On a local or mounted disk Hadoop's default file system starts two processes for every new file, to set its permissions
+# and those of a checksum file beside it, which takes longer than writing a small file.  The plain one starts one and adds
+# no second file; Parquet pages carry checksums of their own.  Other storage systems ignore these options.
+PLAIN_LOCAL_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
+
     With ``only_present`` an overwrite replaces just the partitions present in
     ``df`` and keeps the others; without it the whole data set is replaced.
-    Rows are rebalanced on the partition columns: adaptive execution merges
-    small day-and-route groups into one writer and splits a hot route-day over
-    several, so files come out near the advisory size instead of one task per
-    skewed partition.
+    A service day is written by one task.  So the number of files and folders
+    made follows the days and routes, not the number of records or tasks, and a
+    finished day is moved into place as one folder.  Making files takes the time
+    here, not their size, so the number of tasks is fixed: adaptive execution
+    would merge small days into too few.
     """
-    (df.hint("rebalance", *PARTITION_COLUMNS)
-     .write.mode(mode).option("partitionOverwriteMode", "dynamic" if only_present else "static")
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (df.repartition(tasks, "year", "month", "day")
+     .write.mode(mode).option("partitionOverwriteMode", "dynamic" if only_present else "static").options(**PLAIN_LOCAL_FILES)
      .partitionBy(*PARTITION_COLUMNS).parquet(path))
 
 
 def read_partitioned(spark, path: str, year: int | None = None, month: int | None = None,
-                     day: int | None = None, route_id: int | None = None) -> DataFrame:
-    """Read stored ridership, whole or one slice; partition columns are kept and pruned on."""
-    df = spark.read.option("basePath", path).parquet(path)
+                     day: int | None = None, route_id: int | None = None, schema: StructType | None = None) -> DataFrame:
+    """Read stored ridership, whole or one slice; partition columns are kept and pruned on.
+
+    The folders of the days are named one by one, so that Spark lists them all
+    in one distributed job.  With ``schema`` a store without any record gives no
+    rows instead of an error.
+    """
+    reader = spark.read.option("basePath", path)
+    try:
+        df = (reader.schema(schema) if schema else reader).parquet(f"{path}/year=*/month=*/day=*")
+    except AnalysisException as error:
+        if schema is None or error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        df = spark.createDataFrame([], schema)
     for name, value in (("year", year), ("month", month), ("day", day), ("route_id", route_id)):
         if value is not None:
             df = df.where(F.col(name) == F.lit(value))

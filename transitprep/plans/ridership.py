@@ -35,8 +35,9 @@ def clean_ridership(spark: SparkSession, data_dir: str, store: str | None = None
     replace those stored, all others stay.
     """
     path = store or f"{output_dir(spark, 'clean_ridership')}/ridership"
-    ops.write_partitioned(clean(spark, data_dir), path, only_present=store is not None)
-    return ops.read_partitioned(spark, path).select(*ops.APC_COLUMNS, "year", "month", "day")
+    cleaned = clean(spark, data_dir)
+    ops.write_partitioned(cleaned, path, only_present=store is not None)
+    return ops.read_partitioned(spark, path, schema=cleaned.schema).select(*ops.APC_COLUMNS, "year", "month", "day")
 
 
 def ridership_slice(spark: SparkSession, data_dir: str, year: int = 2023, month: int = 9, day: int = 12,
@@ -49,8 +50,11 @@ def ridership_slice(spark: SparkSession, data_dir: str, year: int = 2023, month:
     if store is None:
         store = f"{output_dir(spark, 'ridership_slice')}/ridership"
         of_day = apc(spark, data_dir).where(F.col("transit_date") == F.make_date(F.lit(year), F.lit(month), F.lit(day)))
-        ops.write_partitioned(ops.complete_trips(of_day), store, only_present=False)
-    sliced = ops.read_partitioned(spark, store, year=year, month=month, day=day, route_id=route_id)
+    schema = None
+        cleaned = ops.complete_trips(of_day)
+        ops.write_partitioned(cleaned, store, only_present=False)
+        schema = cleaned.schema
+    sliced = ops.read_partitioned(spark, store, year=year, month=month, day=day, route_id=route_id, schema=schema)
     return sliced.select(*ops.APC_COLUMNS, "year", "month", "day")
 
 
