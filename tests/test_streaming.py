@@ -261,3 +261,18 @@ def test_upsert_finishes_a_run_that_stopped_between_removing_and_writing(spark,
     incremental.update_clean_ridership(apc, store)
     got = incremental.read_clean_ridership(spark, store).select(*ops.APC_COLUMNS)
     assert sorted(map(repr, got.collect())) == sorted(map(repr, ops.complete_trips(apc).select(*got.columns).collect()))
+
+
+def test_upsert_reads_only_the_stored_days_that_new_rows_touch(spark, scratch):
+    row = lambda day, trip, ingested: (dt.date(2024, 2, day), "a", 9, trip, 0, 7, "S", 0, None, None, 3, 1, 5, 0, False, None, ingested)
+    apc = spark.createDataFrame([row(1, 500, dt.datetime(2024, 2, 3, 3)), row(2, 600, dt.datetime(2024, 2, 3, 3)),
+                                 row(2, 700, dt.datetime(2024, 2, 4, 3))], APC)
+    store = f"{scratch}/store"
+    incremental.update_clean_ridership(apc, store, until=dt.datetime(2024, 2, 3, 12))
+    # Deliberately corrupted for the test: reading the day that gets no new rows would fail.
+    for path in glob.glob(f"{store}/ridership/year=2024/month=2/day=1/**/*.parquet", recursive=True):
+        with open(path, "wb") as file:
+            file.write(b"not a table")
+    incremental.update_clean_ridership(apc, store)
+    got = incremental.read_clean_ridership(spark, store).where("day = 2")
+    assert sorted(r.trip_id for r in got.collect()) == [600, 700]

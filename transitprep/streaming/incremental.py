@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from transitprep.io import write_table
 from transitprep.operators import feeds as feed_ops
 from transitprep.operators import ridership as apc_ops
 from transitprep.sources.archives import unpack_members, with_archive_keys
@@ -94,20 +95,21 @@ def update_clean_ridership(apc: DataFrame, store: str, until=None) -> int:
     new_mark = new.agg(F.max("ingested_at")).collect()[0][0]
     if new_mark is None:
         return version
-    days = new.select("agency", "transit_date").distinct()
-    recomputed = apc_ops.complete_trips(
-        received.where(F.col("ingested_at") <= F.lit(new_mark)).join(days, ["agency", "transit_date"], "left_semi"))
     data = f"{store}/ridership"
     staged_path = f"{store}/_staging/v={version + 1}"
-    if _exists(spark, data):
-        stored = spark.read.option("basePath", data).parquet(data)
-        parts = recomputed.select(*apc_ops.PARTITION_COLUMNS).unionByName(
-            stored.join(days, ["agency", "transit_date"], "left_semi").select(*apc_ops.PARTITION_COLUMNS)).distinct()
-        carried = (stored.join(parts, apc_ops.PARTITION_COLUMNS, "left_semi")
-                   .join(days, ["agency", "transit_date"], "left_anti"))
+    days = write_table(new.select("agency", "transit_date").distinct(), f"{staged_path}-days")
+    recomputed = apc_ops.complete_trips(
+        received.where(F.col("ingested_at") <= F.lit(new_mark)).join(days, ["agency", "transit_date"], "left_semi"))
+    if version > 0:
+        recomputed = write_table(recomputed, f"{staged_path}-recomputed")
+        # Only the folders of touched dates are read, and their many small files only once.  Dates are bounded by the calendar.
+        dates = [row.transit_date for row in days.select("transit_date").distinct().collect()]
+        stored = apc_ops.read_partitioned(spark, data, schema=recomputed.schema).where(F.make_date("year", "month", "day").isin(dates))
+        stored = write_table(stored.join(days.withColumn("_replaced", F.lit(True)), ["agency", "transit_date"], "left"), f"{staged_path}-stored")
+        parts = write_table(recomputed.select(*apc_ops.PARTITION_COLUMNS).unionByName(
+            stored.where("_replaced").select(*apc_ops.PARTITION_COLUMNS)).distinct(), f"{staged_path}-partitions")
+        carried = stored.where("_replaced IS NULL").join(parts, apc_ops.PARTITION_COLUMNS, "left_semi")
         staged = recomputed.unionByName(carried.select(*recomputed.columns))
-        # The affected partition keys are read from the store, so they are staged before it is rewritten.
-        parts.write.mode("overwrite").parquet(f"{staged_path}-partitions")
     else:
         staged = recomputed
     staged.write.mode("overwrite").parquet(staged_path)
@@ -120,7 +122,10 @@ def _place_staged(spark: SparkSession, store: str, version: int, mark) -> None:
     """Put the staged partitions of ``version`` in place and commit it; repeating this changes nothing."""
     data, staged_path = f"{store}/ridership", f"{store}/_staging/v={version}"
     staged = spark.read.parquet(staged_path)
-    apc_ops.write_partitioned(staged, data)
+    if version == 1:  # nothing is committed yet, so whole days can be put in place at once
+        apc_ops.write_partitioned(staged, data, only_present=False)
+    else:
+        apc_ops.write_partitioned(staged, data)
     if _exists(spark, f"{staged_path}-partitions"):
         _clear_emptied_partitions(spark, data, spark.read.parquet(f"{staged_path}-partitions"), staged)
     _commit(spark, store, version, mark)
@@ -138,7 +143,7 @@ def _clear_emptied_partitions(spark: SparkSession, data: str, parts: DataFrame,
                          "left_anti").collect()
     if not emptied:
         return
-    data_schema = spark.read.option("basePath", data).parquet(data).drop(*apc_ops.PARTITION_COLUMNS).schema
+    data_schema = staged.drop(*apc_ops.PARTITION_COLUMNS).schema
     for row in emptied:
         leaf = "/".join(f"{c}={row[c]}" for c in apc_ops.PARTITION_COLUMNS)
         spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(f"{data}/{leaf}")
@@ -146,4 +151,6 @@ def _clear_emptied_partitions(spark: SparkSession, data: str, parts: DataFrame,
 
 def read_clean_ridership(spark: SparkSession, store: str) -> DataFrame:
     """The stored clean ridership kept by ``update_clean_ridership``."""
-    return spark.read.option("basePath", f"{store}/ridership").parquet(f"{store}/ridership")
+    version, _ = committed(spark, store)
+    staged = spark.read.parquet(f"{store}/_staging/v={version}")
+    return apc_ops.read_partitioned(spark, f"{store}/ridership", schema=staged.schema)
