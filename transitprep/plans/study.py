@@ -113,6 +113,6 @@ def build_study_table(spark: SparkSession, data_dir: str, store: str | None = No
     merged = weather_plans.attach_weather(named, tables.load(spark, data_dir, "feed_sources"), weather_plans.observations(spark, data_dir))
     path = store or f"{output_dir(spark, 'build_study_table')}/trips"
     day = F.col("transit_date")
-    apc_ops.write_partitioned(merged.select(*STUDY_COLUMNS, F.year(day).alias("year"), F.month(day).alias("month"), F.dayofmonth(day).alias("day")), path,
-                              only_present=store is not None)
-    return apc_ops.read_partitioned(spark, path).select(*STUDY_COLUMNS)
+    table = merged.select(*STUDY_COLUMNS, F.year(day).alias("year"), F.month(day).alias("month"), F.dayofmonth(day).alias("day"))
+    apc_ops.write_partitioned(table, path, only_present=store is not None)
+    return apc_ops.read_partitioned(spark, path, schema=table.schema).select(*STUDY_COLUMNS)
