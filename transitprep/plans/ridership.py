@@ -80,7 +80,7 @@ def ridership_with_feed_version(spark: SparkSession, data_dir: str) -> DataFrame
     stored = labelled.withColumn("year", F.year("transit_date")).withColumn("month", F.month("transit_date")) \
         .withColumn("day", F.dayofmonth("transit_date"))
     ops.write_partitioned(stored, path, only_present=False)
-    return ops.read_partitioned(spark, path).select(*LABELLED_COLUMNS)
+    return ops.read_partitioned(spark, path, schema=stored.schema).select(*LABELLED_COLUMNS)
 
 
 def ridership_with_feed_version_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
