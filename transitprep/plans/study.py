@@ -84,8 +84,9 @@ def prepare_study_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     apc = tables.load(spark, data_dir, "apc_events")
     _, failed = apc_ops.validate(apc)
     write_table(failed, f"{out}/apc_quarantine")
-    apc_ops.write_partitioned(apc_ops.complete_trips(apc), f"{out}/clean_ridership", only_present=False)
-    counts.append(("clean_ridership", apc_ops.read_partitioned(spark, f"{out}/clean_ridership").count()))
+    clean = apc_ops.complete_trips(apc)
+    apc_ops.write_partitioned(clean, f"{out}/clean_ridership", only_present=False)
+    counts.append(("clean_ridership", apc_ops.read_partitioned(spark, f"{out}/clean_ridership", schema=clean.schema).count()))
 
     return spark.createDataFrame(counts, "output_name string, rows long")
 
