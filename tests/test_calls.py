@@ -126,3 +126,13 @@ def test_running_times_of_stored_counts(spark, data_root):
                 times[a.agency, a.route_id, a.stop, b.stop, a.departure.hour].append((b.arrival - a.departure).total_seconds())
     got = {tuple(r)[:5]: tuple(r)[5:] for r in ridership.segment_running_times(spark, folder).collect()}
     assert got == {k: (len(v), pytest.approx(np.percentile(v, 50)), pytest.approx(np.percentile(v, 90))) for k, v in times.items()} and len(got) > 1000
+
+
+@pytest.mark.parametrize("job", ["stop_to_stop_flows"])
+def test_tasks_that_follow_trips_grow_in_number_and_not_in_size(spark, data_root, monkeypatch, job):
+    monkeypatch.setattr(ridership, "RECORDS_PER_TASK", 500)
+    records = ridership.apc(spark, f"{data_root}/sf0.001").count()
+    plan = getattr(ridership, job)(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    tasks = -(-records // 500)
+    assert tasks > 4
+    assert f"{tasks}), REPARTITION_BY_NUM" in plan

@@ -22,15 +22,18 @@ APC_COLUMNS = ["transit_date", "agency", "route_id", "trip_id", "direction_id",
                "disrupted", "remark", "ingested_at"]
 
 
-def complete_trips(apc: DataFrame) -> DataFrame:
+def complete_trips(apc: DataFrame, tasks: int | None = None) -> DataFrame:
     """Normal records of trips with no disruption, each distinct record once, with partition columns.
 
     Rows are shuffled once, by trip, which serves the trip window and the
     de-duplication; no task holds more than its share of trips, however busy an
-    agency's day is.  Later summaries shuffle partial results only.
+    agency's day is.  Later summaries shuffle partial results only.  Give
+    ``tasks`` to fix the number of shares where each trip needs much memory.
     """
     trip = Window.partitionBy(*TRIP)
     normal = (apc.select(*APC_COLUMNS).where(F.col("overload_id") == 0))
+    if tasks:
+        normal = normal.repartition(tasks, *TRIP)
     flagged = normal.withColumn("_trip_disrupted", F.bool_or(F.coalesce("disrupted", F.lit(False))).over(trip))
     return (flagged.where(~F.col("_trip_disrupted")).drop("_trip_disrupted")
             .dropDuplicates()
@@ -39,15 +42,15 @@ def complete_trips(apc: DataFrame) -> DataFrame:
             .withColumn("day", F.dayofmonth("transit_date")))
 
 
-def write_partitioned(df: DataFrame, path: str, mode: str = "overwrite", only_present: bool = True) -> None:
-    """Store by year, month, day and route.
-
 # On a local or mounted disk Hadoop's default file system starts two processes for every new file, to set its permissions
 # and those of a checksum file beside it, which takes longer than writing a small file.  The plain one starts one and adds
 # no second file; Parquet pages carry checksums of their own.  Other storage systems ignore these options.
 PLAIN_LOCAL_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 
+def write_partitioned(df: DataFrame, path: str, mode: str = "overwrite", only_present: bool = True) -> None:
+    """Store by year, month, day and route, one file for each.
+
     With ``only_present`` an overwrite replaces just the partitions present in
     ``df`` and keeps the others; without it the whole data set is replaced.
     A service day is written by one task.  So the number of files and folders

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from transitprep.session import output_dir
 
 LABELLED_COLUMNS = ["transit_date", "agency", "route_id", "trip_id", "stop_id", "stop_sequence", "ons", "offs",
                     "gtfs_file", "in_service_span"]
+RECORDS_PER_TASK = 50_000  # a trip's calls, their windows and its pairs of stops take far more memory than its records
 
 
 def apc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,10 +50,10 @@ def ridership_slice(spark: SparkSession, data_dir: str, year: int = 2023, month:
     Without ``store`` the counts of that day are cleaned and stored first.  A
     trip lies within one service day, so no other day can change the result.
     """
+    schema = None
     if store is None:
         store = f"{output_dir(spark, 'ridership_slice')}/ridership"
         of_day = apc(spark, data_dir).where(F.col("transit_date") == F.make_date(F.lit(year), F.lit(month), F.lit(day)))
-    schema = None
         cleaned = ops.complete_trips(of_day)
         ops.write_partitioned(cleaned, store, only_present=False)
         schema = cleaned.schema
@@ -263,9 +266,16 @@ def stop_boardings_by_feed_version(spark: SparkSession, data_dir: str) -> DataFr
                  F.count_distinct("transit_date", "trip_id").alias("trips")))
 
 
+def calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calls of all clean trips, in tasks of about as many records each, however large the table is."""
+    records = apc(spark, data_dir)
+    tasks = max(math.ceil(records.count() / RECORDS_PER_TASK), spark.sparkContext.defaultParallelism)
+    return call_ops.trip_calls(ops.complete_trips(records, tasks))
+
+
 def stop_to_stop_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many riders travel between each pair of stops of a route, estimated from boardings and alightings."""
-    return call_ops.stop_flows(call_ops.trip_calls(clean(spark, data_dir)))
+    return call_ops.stop_flows(calls(spark, data_dir))
 
 
 def balance_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
