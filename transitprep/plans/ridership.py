@@ -285,4 +285,4 @@ def balance_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_running_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and slow running times between neighbouring stops of each route by hour of day."""
-    return call_ops.running_times(call_ops.trip_calls(clean(spark, data_dir)))
+    return call_ops.running_times(calls(spark, data_dir))
