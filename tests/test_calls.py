@@ -128,7 +128,7 @@ def test_running_times_of_stored_counts(spark, data_root):
     assert got == {k: (len(v), pytest.approx(np.percentile(v, 50)), pytest.approx(np.percentile(v, 90))) for k, v in times.items()} and len(got) > 1000
 
 
-@pytest.mark.parametrize("job", ["stop_to_stop_flows", "segment_running_times"])
+@pytest.mark.parametrize("job", ["stop_to_stop_flows", "segment_running_times", "balance_trip_counts"])
 def test_tasks_that_follow_trips_grow_in_number_and_not_in_size(spark, data_root, monkeypatch, job):
     monkeypatch.setattr(ridership, "RECORDS_PER_TASK", 500)
     records = ridership.apc(spark, f"{data_root}/sf0.001").count()

@@ -280,7 +280,7 @@ def stop_to_stop_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balance_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boardings and alightings of every call, corrected so that each trip's riders add up."""
-    return call_ops.balanced_counts(call_ops.trip_calls(clean(spark, data_dir)))
+    return call_ops.balanced_counts(calls(spark, data_dir))
 
 
 def segment_running_times(spark: SparkSession, data_dir: str) -> DataFrame:
