@@ -38,6 +38,8 @@ MAX_ROUNDS = 60
 # Residuals, relative to the largest eigenvalue: what to reach, and what to accept when rounding allows no more.
 TARGET, ACCEPTED = 2e-15, 1e-12
 NO_VARIANCE = 1e-11
+# Sums of up to so many tasks go straight to the driver; a shuffle in every pass would take longer than the products.
+DIRECT_SUMS = 64
 OUTPUT = ("id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
 
 
@@ -62,7 +64,9 @@ def whiten(vectors: DataFrame, k: int = 32) -> DataFrame:
     """
     rows = vectors.filter("vector IS NOT NULL").select("id", F.lit(0).cast("long").alias("label"), "vector")
     blocks, width = store_blocks(rows, scratch_dir(vectors.sparkSession, "whitening"))
-    stored = blocks.select("matrix").rdd.map(lambda row: np.frombuffer(row[0], np.int64).reshape(-1, max(width, 1)))
+    # Each of the many passes has a task for every core, however many files hold the blocks.
+    passes = blocks.select("matrix").coalesce(vectors.sparkSession.sparkContext.defaultParallelism)
+    stored = passes.rdd.map(lambda row: np.frombuffer(row[0], np.int64).reshape(-1, max(width, 1)))
     n, *total = _sum(stored.map(lambda x: np.array([len(x), *x.sum(0)])), np.zeros(max(width, 1) + 1, np.int64)).tolist()
     if n == 0 or width == 0:
         return vectors.sparkSession.createDataFrame([], OUTPUT)
@@ -76,8 +80,8 @@ def _centred(x: np.ndarray, n: int, total: np.ndarray) -> np.ndarray:
 
 
 def _sum(parts: RDD, zero: np.ndarray) -> np.ndarray:
-    """Sum of equally large arrays; tasks add up their own, then groups of tasks, so the driver gets few."""
-    return parts.treeAggregate(zero, np.add, np.add)
+    """Sum of equally large arrays; tasks add up their own, then groups of many tasks, so the driver gets few."""
+    return parts.treeAggregate(zero, np.add, np.add, depth=1 if parts.getNumPartitions() <= DIRECT_SUMS else 2)
 
 
 def _fit(stored: RDD, n: int, total: np.ndarray, width: int, k: int) -> Components:
