@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from transitprep.llm import byte_bpe, monotone, pii, toxicity
+from transitprep.llm import byte_bpe, jaccard_join, monotone, pii, toxicity
 from transitprep.llm.chat_format import preference_examples
 from transitprep.llm.decontamination import best_match, find_benchmark_passages
 from transitprep.llm.html_extraction import content_path, extract, extract_main_text, infer_wrapper
@@ -66,6 +66,22 @@ def test_near_duplicates_when_different_texts_share_an_id(spark):
     assert got == [(1, 1), (1, 1), (2, 1), (3, 1), (4, 4)]
 
 
+def test_close_texts_meet_in_few_lists(spark, monkeypatch):
+    tables, write = {}, jaccard_join.write_table
+
+    def written(df, path):
+        table = write(df, path)
+        tables[path.rsplit("/", 1)[1].rsplit("-", 1)[0]] = table
+        return table
+
+    monkeypatch.setattr(jaccard_join, "write_table", written)
+    base = prose(1, 1000)
+    rows = [(1, base), (2, edited(base, [500])), (2, edited(base, [500])), (3, prose(2, 1000))]
+    got = similar_documents(spark.createDataFrame(rows, DOCS).repartition(4))
+    assert sorted((r.doc_id, r.component_id) for r in got.collect()) == [(1, 1), (2, 1), (2, 1), (3, 3)]
+    assert 2 <= tables["lists"].count() <= 20  # both texts have about 200 rare shingles in common
+
+
 def test_passages_are_found_under_edits(spark):
     items = [(1, prose(11, 40)), (2, prose(12, 16)), (3, "too short"), (4, None)]
     texts = [None, "", prose(5, 300), f"{prose(6, 33)} {items[0][1]} {prose(7, 50)}", items[1][1].upper() + "!",

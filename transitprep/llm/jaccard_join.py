@@ -13,7 +13,8 @@ Texts with equal sets form a class, and only classes are compared.
 A list is not expanded into all pairs.  Each list first holds its members
 against its most typical one, which links most of a group of copies.  Members
 that are still apart afterwards are then compared with all others of the list,
-so no link is lost.
+so no link is lost.  Close texts share many shingles and so many lists; lists
+with the same members are merged into one before anything is compared.
 
 A null text and one without words have an empty set and link with nothing.
 Every input row gives one output row.
@@ -146,12 +147,19 @@ def _postings(levels: np.ndarray, boundary: int):
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(signature, tokens) of the texts that have the signature asked for; others may share their id."""
+    """(head, signature, tokens) of the texts that have the signature asked for; others may share their id."""
     for batch in batches:
-        sets = [(s, shingles(t)) for s, t in zip(batch["signature"].to_pylist(), texts_of(batch["text"]))]
-        sets = [(s, tokens.astype(np.int64)) for s, tokens in sets if _signature(tokens) == s]
-        yield pa.RecordBatch.from_arrays([pa.array([s for s, _ in sets], pa.int64()),
-                                          pa.array([t for _, t in sets], pa.list_(pa.int64()))], ["signature", "tokens"])
+        sets = [(h, s, shingles(t)) for h, s, t in zip(batch["head"].to_pylist(), batch["signature"].to_pylist(), texts_of(batch["text"]))]
+        sets = [(h, s, tokens.astype(np.int64)) for h, s, tokens in sets if _signature(tokens) == s]
+        yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in sets], kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.list_(pa.int64())))],
+                                         ["head", "signature", "tokens"])
+
+
+def _sets_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The sets of the ``wanted`` (id, signature, head), each with the class that it is compared with."""
+    if wanted.count() <= MAX_SENT_IDS:
+        wanted = F.broadcast(wanted)
+    return docs.join(wanted, "id").select("head", "signature", "text").mapInArrow(_sets, "head long, signature long, tokens array<long>")
 
 
 def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
@@ -164,16 +172,15 @@ def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFram
              .filter(9 * differing <= F.col("a_class.n") + F.col("b_class.n"))
              .select("a", "b", F.col("a_class.id").alias("a_id"), F.col("b_class.id").alias("b_id")))
     close = write_table(close, scratch_dir(spark, "close-pairs"))
-    wanted = close.select(F.col("a").alias("signature"), F.col("a_id").alias("id")).union(close.select("b", "b_id")).distinct()
-    wanted = write_table(wanted, scratch_dir(spark, "compared-texts"))
-    if wanted.count() <= MAX_SENT_IDS:
-        wanted = F.broadcast(wanted)
-    sets = write_table(docs.join(wanted, "id").select("signature", "text").mapInArrow(_sets, "signature long, tokens array<long>")
-                       .dropDuplicates(["signature"]), scratch_dir(spark, "compared-sets"))
-    sides = [sets.select(F.col("signature").alias(x), F.col("tokens").alias(f"{x}_tokens")) for x in "ab"]
-    shared = F.size(F.array_intersect("a_tokens", "b_tokens"))
-    return (close.select("a", "b").join(sides[0], "a").join(sides[1], "b")
-            .filter(9 * shared >= 4 * (F.size("a_tokens") + F.size("b_tokens"))).select("a", "b"))
+    # Many texts are compared with few heads.  A text's set travels once, to its head.
+    heads = _sets_of(docs, close.select(F.col("a_id").alias("id"), F.col("a").alias("signature"), F.col("a").alias("head")).distinct())
+    heads = write_table(heads.select(F.col("head").alias("a"), F.col("tokens").alias("a_tokens")), scratch_dir(spark, "head-sets"))
+    if not heads.groupBy("a").count().filter("count > 1").isEmpty():  # rows share an id and a text
+        heads = write_table(heads.dropDuplicates(["a"]), scratch_dir(spark, "distinct-head-sets"))
+    members = _sets_of(docs, close.select(F.col("b_id").alias("id"), F.col("b").alias("signature"), F.col("a").alias("head")))
+    shared = F.size(F.array_intersect("a_tokens", "tokens"))
+    return (members.join(heads, members["head"] == heads["a"])
+            .filter(9 * shared >= 4 * (F.size("a_tokens") + F.size("tokens"))).select("a", F.col("signature").alias("b")))
 
 
 def _similar_classes(docs: DataFrame, texts: DataFrame, common: DataFrame) -> DataFrame:
@@ -186,11 +193,14 @@ def _similar_classes(docs: DataFrame, texts: DataFrame, common: DataFrame) -> Da
 
     postings = docs.select("text").mapInArrow(_postings(levels, boundary), "key long, signature long, n int, room int")
     listed = Window.partitionBy("key")
-    lists = keep(postings.withColumns({"low": F.min("signature").over(listed), "high": F.max("signature").over(listed)})
-                 .filter("low < high").select("key", "signature", "n", "room").distinct(), "lists")
+    members = {"low": F.min("signature"), "high": F.max("signature"), "mixed": F.bit_xor("signature"), "members": F.count("*")}
+    shared = postings.withColumns({name: value.over(listed) for name, value in members.items()}).filter("low < high")
+    # Should different lists ever get the same number, their members are compared as well; nothing is left out.
+    lists = keep(shared.groupBy(F.xxhash64(*members).alias("key"), "signature")
+                 .agg(F.max("n").alias("n"), F.max("room").alias("room"), F.count("*").alias("merged")), "lists")
 
     # The original of a group of copies has no shingles of its own, so it stands in the most lists for its size.
-    typical = lists.groupBy("signature").agg((F.count("*") / F.max("n")).alias("typical"))
+    typical = lists.groupBy("signature").agg((F.sum("merged") / F.max("n")).alias("typical"))
     classes = keep(texts.join(typical.select("signature"), "signature").groupBy("signature")
                    .agg(F.min_by(F.struct("id", "n", "sketch"), "id").alias("first")).select("signature", "first.*"), "classes")
 
