@@ -44,14 +44,27 @@ def _low(low: np.ndarray, places: np.ndarray) -> np.ndarray:
 def _select(words: np.ndarray, before: np.ndarray, k: np.ndarray) -> np.ndarray:
     """Where the ``k``-th one of ``words`` stands, counted from 0; ``before`` counts the ones before each word."""
     word = np.searchsorted(before, k, "right") - 1
-    rest, left, place = words[word], k - before[word], word.astype(np.uint64) << np.uint64(6)
+    # Within a word all counts fit in a byte.
+    rest, left, place = words[word], (k - before[word]).astype(np.uint8), np.zeros(len(k), np.uint8)
     for width, mask in _HALVES:
-        below = np.bitwise_count(rest & mask).astype(np.uint64)
+        below = np.bitwise_count(rest & mask)
         beyond = left >= below
-        left = left - below * beyond
-        rest = np.where(beyond, rest >> width, rest)
-        place = place + width * beyond
-    return place
+        left -= below * beyond
+        step = beyond * np.uint8(width)
+        rest >>= step
+        place += step
+    return (word.astype(np.uint64) << np.uint64(6)) + place
+
+
+def _zero_before(steps: np.ndarray, zeros: np.ndarray, place: np.ndarray, k: np.ndarray) -> np.ndarray:
+    """Where the zero before the one at ``place`` stands; ``k`` is its number."""
+    word = place >> np.uint64(6)
+    rest = ~steps[word] & ((np.uint64(1) << (place & np.uint64(63))) - np.uint64(1))
+    # Without the bit below the highest one, rounding to a double keeps the exponent.
+    found = (word << np.uint64(6)) + np.frexp((rest & ~(rest >> np.uint64(1))).astype(float))[1].astype(np.uint64) - np.uint64(1)
+    earlier = np.flatnonzero(rest == 0)
+    found[earlier] = _select(_Flipped(steps), zeros, k[earlier])
+    return found
 
 
 class _Flipped:
@@ -104,19 +117,21 @@ def _search(coded: dict[str, np.ndarray], values: np.ndarray) -> np.ndarray:
     high, part = high[asked], values[asked]
     if len(low) < 8:
         part = part & np.uint64((1 << (8 * len(low))) - 1)
-    flipped = _Flipped(steps)
-    end = (_select(flipped, zeros, high) - high).astype(np.int64)
+    place = _select(_Flipped(steps), zeros, high)
+    end = (place - high).astype(np.int64)
     start = np.zeros(len(high), np.int64)
     later = np.flatnonzero(high)
-    start[later] = _select(flipped, zeros, high[later] - np.uint64(1)) + np.uint64(1) - high[later]
-    # The successor of the value among the numbers with the same high bits.
-    stop, active = end.copy(), np.flatnonzero(start < end)
+    start[later] = _zero_before(steps, zeros, place[later], high[later] - np.uint64(1)) + np.uint64(1) - high[later]
+    # Among the numbers with the same high bits, the last one that is not above the value; most often there is one at most.
+    active = np.flatnonzero(end - start > 1)
+    first, stop, sought = start[active], end[active], part[active]
     while len(active):
-        middle = (start[active] + stop[active]) // 2
-        less = _low(low, middle) < part[active]
-        start[active[less]] = middle[less] + 1
-        stop[active[~less]] = middle[~less]
-        active = active[start[active] < stop[active]]
+        middle = (first + stop) >> 1
+        above = _low(low, middle) > sought
+        first, stop = np.where(above, first, middle), np.where(above, middle, stop)
+        start[active] = first
+        more = stop - first > 1
+        active, first, stop, sought = active[more], first[more], stop[more], sought[more]
     there = np.flatnonzero(start < end)
     there = there[_low(low, start[there]) == part[there]]
     found[asked[there]] = start[there]
