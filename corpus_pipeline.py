@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitprep.io import write_table
+from transitprep.io import sent_if_few, write_table
 from transitprep.llm import byte_bpe, pii
 from transitprep.llm.decontamination import find_benchmark_passages
 from transitprep.llm.jaccard_join import similar_documents
@@ -30,9 +30,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates, and one row of each id."""
     groups = write_table(similar_documents(docs), scratch_dir(spark, "near-duplicates"))
-    kept = docs.join(groups.filter("component_id != doc_id").select("doc_id"), "doc_id", "left_anti")
-    repeated = groups.groupBy("doc_id").count().filter("count > 1").select("doc_id")
+    kept = docs.join(sent_if_few(groups.filter("component_id != doc_id").select("doc_id")), "doc_id", "left_anti")
+    repeated = write_table(groups.groupBy("doc_id").count().filter("count > 1").select("doc_id"), scratch_dir(spark, "repeated-ids"))
     if not repeated.isEmpty():
+        repeated = sent_if_few(repeated)
         kept = (kept.join(repeated, "doc_id", "left_anti")
                 .union(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])))
     return kept.select(docs.columns)
@@ -42,7 +43,7 @@ def drop_leaked(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     """Leave out documents that hold a benchmark item."""
     leaks = find_benchmark_passages(docs, load(spark, data_dir, "benchmark")).select("doc_id").distinct()
     leaks = write_table(leaks, scratch_dir(spark, "leaks"))
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(sent_if_few(leaks), "doc_id", "left_anti").select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

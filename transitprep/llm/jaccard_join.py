@@ -32,7 +32,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from transitprep.io import write_table
+from transitprep.io import sent_if_few, write_table
 from transitprep.llm.components import connected_components
 from transitprep.llm.words import combined, hashed, texts_of, words_of
 from transitprep.session import scratch_dir
@@ -44,8 +44,6 @@ FREQUENCY_BUCKETS = 1 << 22
 STEPS_PER_DOUBLING = 8
 LARGEST_SMALL = 16
 SKETCH_BITS = 2048
-# Up to so many ids are sent to every task to pick out texts; beyond that the texts are shuffled.
-MAX_SENT_IDS = 1_000_000
 
 
 def shingles(text: bytes) -> np.ndarray:
@@ -157,9 +155,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _sets_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The sets of the ``wanted`` (id, signature, head), each with the class that it is compared with."""
-    if wanted.count() <= MAX_SENT_IDS:
-        wanted = F.broadcast(wanted)
-    return docs.join(wanted, "id").select("head", "signature", "text").mapInArrow(_sets, "head long, signature long, tokens array<long>")
+    return docs.join(sent_if_few(wanted), "id").select("head", "signature", "text").mapInArrow(_sets, "head long, signature long, tokens array<long>")
 
 
 def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
